@@ -226,3 +226,26 @@ def dim_operator(operators: DataFrame) -> DataFrame:
     staged = operators.select(F.col("ingested_at").alias("_ingested"), *[make().alias(n) for n, make in OPERATOR_OUTPUTS])
     order = [F.col("_ingested").desc_nulls_last(), *_tie_break(names)]
     return keep_first(staged, ["id"], order).select(*names)
+
+
+def with_rank_columns(snapshots: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """Conformed rows that keep the ingestion time they need to be ranked again later."""
+    return spec.conformed(snapshots).select(*spec.names, F.col("_ingested").alias("ingested_at"))
+
+
+def merge_latest(held: DataFrame | None, incoming: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """Merge conformed rows (with ingested_at) into a held latest-version table.
+
+    For each key, the incoming rows and the held row compete under the same
+    rule as :func:`latest_version`: a winning incoming row updates the key in
+    place, a new key is inserted, and keys absent from the input keep their
+    row.  Merging is idempotent, so replaying a batch changes nothing.
+    """
+    rows = incoming if held is None else held.unionByName(incoming)
+    order = [
+        F.col("version").desc_nulls_last(),
+        F.col("last_changed").desc_nulls_last(),
+        F.col("ingested_at").desc_nulls_last(),
+        *_tie_break(spec.names),
+    ]
+    return keep_first(rows, ["id"], order)

@@ -1,0 +1,29 @@
+"""DuckDB SQL stating the expected result of jobs, used to test them.
+
+Each statement lives in its own .sql file beside this module, named for what
+it computes, and reads the landing tables registered as views by name.  A
+statement may include another with ``{{name}}``, which expands to the named
+statement in parentheses.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+INCLUDE = re.compile(r"\{\{(\w+)\}\}")
+
+# Job name -> file of the statement stating its result.
+STATEMENTS: dict[str, str] = {}
+
+
+def sql_text(name: str) -> str:
+    """The statement in ``sql/<name>.sql`` with its includes expanded."""
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    return INCLUDE.sub(lambda m: "(" + sql_text(m.group(1)) + ")", text)
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> DuckDB SQL of its expected result."""
+    return {job: sql_text(stmt) for job, stmt in STATEMENTS.items()}

@@ -143,3 +143,36 @@ def line_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
 def register_change_log(spark: SparkSession, folder: str) -> DataFrame:
     per_snapshot = register.latest_version(Layers(spark, folder).table("stop_snapshots"), register.STOP, per_snapshot=True)
     return history.snapshot_changes(per_snapshot, "id", history.STOP_TRACKED)
+
+
+def approx_distinct_keys_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    from transitlake.operators import approx
+
+    return approx.approx_distinct_keys_monthly(Layers(spark, folder).fact_daily)
+
+
+def approx_daily_total_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from transitlake.operators import approx
+
+    return approx.approx_daily_total_quantiles(Layers(spark, folder).fact_daily)
+
+
+def approx_top_line_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from transitlake.operators import approx
+
+    return approx.approx_top_line_groups(Layers(spark, folder).fact_daily)
+
+
+def cluster_hourly_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    from transitlake.operators import cluster
+
+    layers = Layers(spark, folder)
+    return cluster.kmeans(cluster.profile_vectors(layers.rail_profile, layers.surface_profile))
+
+
+def deduplicate_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Conformed rail counts with lines repeated within one file counted once (file_id kept)."""
+    layers = Layers(spark, folder)
+    distinct_raw = feeds.with_file_lineage(layers.raw(V.NB_FER).distinct(), layers.landed)
+    out = feeds.conform_rail_counts(distinct_raw, carry=("file_id",))
+    return out.select("file_id", *feeds.RAIL_COUNT_COLUMNS)

@@ -10,10 +10,16 @@ from pyspark.sql import SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "transitlake") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "transitlake",
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
     """A session tuned for these jobs: adaptive execution, UTC time, no web UI."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_KEY, checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -38,9 +44,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running jobs that write tables")
-        folder = tempfile.mkdtemp(prefix="transitlake-")
-        spark.conf.set(CHECKPOINT_KEY, folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="transitlake-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 

@@ -1,0 +1,50 @@
+"""Table writes: full replacement, partitioned facts, single-partition backfill, views."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Replace the data and schema of the table at ``path``; returns the rows written.
+
+    Rows are counted while they are written (an observed metric), so the
+    table is not scanned a second time to report its size.
+    """
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return int(obs.get["rows"])
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
+    """Overwrite only the partitions present in ``df``; every other partition stays as it is."""
+    obs = Observation()
+    (
+        df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
+    return int(obs.get["rows"])
+
+
+def read_stored(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame | None:
+    """A stored table with its columns in the given order, or None when it does not exist."""
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    return df.select(*columns) if columns else df
+
+
+def publish_view(df: DataFrame, name: str) -> None:
+    """Expose a DataFrame to SQL under ``name`` for the session (a view evaluated on read)."""
+    df.createOrReplaceTempView(name)
