@@ -91,3 +91,11 @@ DEFAULT_FILE_YEAR = 2025
 # Working-day hourly profile day type and its 24 hour bands.
 WORKING_DAY = "JOHV"
 HOUR_BANDS = tuple(f"{h}H-{h + 1}H" for h in range(24))
+
+# Every column any raw feed has carried, in the order raw tables list them.
+RAW_FEED_COLUMNS = (
+    "jour", "code_stif_trns", "code_stif_res", "code_stif_arret", "libelle_arret", "code_stif_ligne",
+    "libelle_ligne", "id_refa_lda", "lda", "id_zdc", "ida", "id_groupoflines", "id_groupofligne",
+    "categorie_titre", "nb_vald", "cat_jour", "trnc_horr_60", "pourc_validations", "pourcentage_validations",
+    "code_tlb_trns", "code_tlb_res", "code_tlb_lign",
+)
