@@ -84,3 +84,79 @@ def dim_fare_category(spark: SparkSession) -> DataFrame:
     """The seven fare categories with their descriptions."""
     return spark.createDataFrame(list(V.FARE_DESCRIPTIONS), "fare_category string, description string")
 
+
+
+# Fixed-date public holidays in France, as (month, day, name).
+FIXED_HOLIDAYS = (
+    (1, 1, "Jour de l'an"), (5, 1, "Fête du travail"), (5, 8, "Victoire 1945"), (7, 14, "Fête nationale"),
+    (8, 15, "Assomption"), (11, 1, "Toussaint"), (11, 11, "Armistice 1918"), (12, 25, "Noël"),
+)
+# Public holidays set relative to Easter Sunday, as (days after Easter, name).
+EASTER_HOLIDAYS = ((1, "Lundi de Pâques"), (39, "Ascension"), (50, "Lundi de Pentecôte"))
+
+
+def easter_sunday(year):
+    """Gregorian Easter Sunday of an integer year column (anonymous Gregorian algorithm)."""
+    y = year
+    a = y % 19
+    b = F.floor(y / 100)
+    c = y % 100
+    d = F.floor(b / 4)
+    e = b % 4
+    f = F.floor((b + 8) / 25)
+    g = F.floor((b - f + 1) / 3)
+    h = (19 * a + b - d - g + 15) % 30
+    i = F.floor(c / 4)
+    k = c % 4
+    l_ = (32 + 2 * e + 2 * i - h - k) % 7
+    m = F.floor((a + 11 * h + 22 * l_) / 451)
+    month = F.floor((h + l_ - 7 * m + 114) / 31)
+    day = ((h + l_ - 7 * m + 114) % 31) + 1
+    return F.make_date(y.cast("int"), month.cast("int"), day.cast("int"))
+
+
+def public_holidays(days: DataFrame) -> DataFrame:
+    """(day, holiday_name) of the French public holidays among the years of ``days``."""
+    years = days.select(F.year("day").alias("year")).distinct()
+    fixed = years.select(
+        F.explode(F.array(*[
+            F.struct(F.make_date("year", F.lit(m), F.lit(d)).alias("day"), F.lit(name).alias("holiday_name"))
+            for m, d, name in FIXED_HOLIDAYS
+        ])).alias("h")
+    )
+    easter = years.select(easter_sunday(F.col("year")).alias("easter")).select(
+        F.explode(F.array(*[
+            F.struct(F.date_add("easter", offset).alias("day"), F.lit(name).alias("holiday_name"))
+            for offset, name in EASTER_HOLIDAYS
+        ])).alias("h")
+    )
+    return fixed.unionByName(easter).select("h.day", "h.holiday_name")
+
+
+def day_type_calendar(days: DataFrame, school_holidays: DataFrame | None = None) -> DataFrame:
+    """Tag each day with its ridership day type.
+
+    JOHV working day outside school holidays, SAHV Saturday outside school
+    holidays, JOVS and SAVS the same within school holidays, DIJFP Sundays
+    and public holidays.  ``school_holidays`` holds (start, end) date ranges,
+    both inclusive; without it no day is in school holidays.
+    """
+    cal = calendar_attributes(days.select("day").distinct())
+    holidays = public_holidays(cal)
+    tagged = cal.join(F.broadcast(holidays), "day", "left")
+    if school_holidays is not None:
+        vacation_days = school_holidays.select(F.explode(F.sequence("start", "end")).alias("day")).distinct()
+        tagged = tagged.join(F.broadcast(vacation_days.withColumn("_school", F.lit(True))), "day", "left")
+    else:
+        tagged = tagged.withColumn("_school", F.lit(None).cast("boolean"))
+    school = F.coalesce(F.col("_school"), F.lit(False))
+    public = F.col("holiday_name").isNotNull()
+    day_type = (
+        F.when(public | (F.col("weekday") == 1), F.lit("DIJFP"))
+        .when(F.col("weekday") == 7, F.when(school, F.lit("SAVS")).otherwise(F.lit("SAHV")))
+        .otherwise(F.when(school, F.lit("JOVS")).otherwise(F.lit("JOHV")))
+    )
+    return tagged.select(
+        "day", "year", "weekday", "weekday_name", day_type.alias("day_type"), public.alias("is_public_holiday"),
+        "holiday_name", school.alias("is_school_holiday"),
+    )

@@ -135,7 +135,7 @@ def kpi_weekday_weekend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
         .groupBy("day", "network_mode")
         .agg(total_validations())
     )
-    tagged = lookup_join(daily, calendar.select("day", "year", "is_weekend"), "day", "inner")
+    tagged = daily.join(calendar.select("day", "year", "is_weekend"), "day", "inner")
     out = tagged.groupBy("year", "network_mode", "is_weekend").agg(
         F.sum("total_validations").cast("bigint").alias("total_validations"),
         F.count(F.lit(1)).alias("days"),

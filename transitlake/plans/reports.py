@@ -176,3 +176,33 @@ def deduplicate_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     distinct_raw = feeds.with_file_lineage(layers.raw(V.NB_FER).distinct(), layers.landed)
     out = feeds.conform_rail_counts(distinct_raw, carry=("file_id",))
     return out.select("file_id", *feeds.RAIL_COUNT_COLUMNS)
+
+
+def impute_suppressed_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated values of suppressed counts from similar keys, fares and day classes."""
+    from transitlake.operators import impute
+
+    return impute.impute_suppressed_counts(Layers(spark, folder).fact_daily)
+
+
+def forecast_daily_validations(spark: SparkSession, folder: str) -> DataFrame:
+    """Next quarter's daily validations per rail stop key and line group."""
+    from transitlake.operators import forecast
+
+    return forecast.forecast_daily_validations(Layers(spark, folder).fact_daily)
+
+
+def day_type_calendar(spark: SparkSession, folder: str, school_holidays: DataFrame | None = None) -> DataFrame:
+    """Day type of every day the ridership feeds cover, from public holidays and school holidays."""
+    from transitlake.operators import dims
+
+    layers = Layers(spark, folder)
+    return dims.day_type_calendar(dims.calendar_between(layers.fact_daily.select("day")), school_holidays)
+
+
+def service_vs_ridership(spark: SparkSession, folder: str, scheduled_trips: DataFrame | None = None) -> DataFrame:
+    """Surface validations per line and period against the line's service days in the register."""
+    from transitlake.operators import service
+
+    layers = Layers(spark, folder)
+    return service.service_vs_ridership(layers.surface_counts, layers.table("line_snapshots"), scheduled_trips)
