@@ -38,7 +38,7 @@ def clean_count(col: Column | str) -> tuple[Column, Column]:
     raw = _col(col)
     compact = strip_number_spaces(raw)
     suppressed = F.lower(compact).contains(V.SUPPRESSED_MARKER)
-    value = read_decimal(compact).cast("bigint")
+    value = read_decimal(compact).try_cast("bigint")
     validations = F.when(raw.isNull() | suppressed, F.lit(None).cast("bigint")).otherwise(value)
     is_suppressed = F.when(raw.isNull(), F.lit(None).cast("boolean")).otherwise(suppressed)
     return validations, is_suppressed
@@ -56,7 +56,7 @@ def clean_numeric_id(col: Column | str) -> Column:
     '100468.0' gives '100468' and '1.6777217E7' gives '16777217'; the value is
     parsed as a double, never by stripping a suffix.
     """
-    return read_decimal(trim_spaces(col)).cast("bigint").cast("string")
+    return read_decimal(trim_spaces(col)).try_cast("bigint").cast("string")
 
 
 def lenient_int(col: Column | str) -> Column:

@@ -11,11 +11,25 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-SQL_DIR = Path(__file__).with_name("sql")
+SQL_DIR = Path(__file__).parent
 INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 # Job name -> file of the statement stating its result.
-STATEMENTS: dict[str, str] = {}
+STATEMENTS: dict[str, str] = {
+    "classify_landed_files": "landed_file_classes",
+    "conform_rail_counts": "rail_counts_conformed",
+    "conform_surface_counts": "surface_counts_conformed",
+    "conform_rail_profile": "rail_profile_conformed",
+    "conform_surface_profile": "surface_profile_conformed",
+    "fact_daily_validations": "daily_validations_fact",
+    "fact_hourly_profile": "hourly_profile_fact",
+    "kpi_monthly_by_mode": "monthly_validations_by_mode",
+    "stream_monthly_kpi": "monthly_validations_by_mode",
+    "kpi_hourly_profile": "mean_hourly_share",
+    "kpi_monthly_by_fare": "monthly_validations_by_fare",
+    "suppressed_bounds_monthly": "monthly_validation_bounds",
+    "kpi_monthly_by_operator": "monthly_validations_by_operator",
+}
 
 
 def sql_text(name: str) -> str:
