@@ -55,7 +55,9 @@ def rail_validations_with_stop(fact: DataFrame, points: DataFrame) -> DataFrame:
         & F.col("key_origin").isin(V.ORIGIN_STOP, V.ORIGIN_INTERCHANGE)
     ).select("day", "point_id", "key_origin", "fare_category", "validations", "is_suppressed")
     dim = points.select(F.col("id").alias("point_id"), "granularity", "name", "town")
-    return lookup_join(rail, dim, "point_id", "inner")
+    return lookup_join(rail, dim, "point_id", "inner").select(
+        "day", "point_id", "key_origin", "fare_category", "validations", "is_suppressed", "granularity", "name", "town"
+    )
 
 
 def kpi_rail_stop_totals(with_stop: DataFrame) -> DataFrame:
@@ -108,7 +110,9 @@ def kpi_line_group_monthly(fact: DataFrame, line_groups: DataFrame) -> DataFrame
         .agg(total_validations(), suppressed_rows())
     )
     labels = line_groups.select("line_group_id", "name", "mode", "operator_id")
-    return lookup_join(monthly, labels, "line_group_id", "left")
+    return lookup_join(monthly, labels, "line_group_id", "left").select(
+        "month", "line_group_id", "total_validations", "suppressed_rows", "name", "mode", "operator_id"
+    )
 
 
 def suppressed_bounds_monthly(fact: DataFrame) -> DataFrame:

@@ -29,6 +29,29 @@ STATEMENTS: dict[str, str] = {
     "kpi_monthly_by_fare": "monthly_validations_by_fare",
     "suppressed_bounds_monthly": "monthly_validation_bounds",
     "kpi_monthly_by_operator": "monthly_validations_by_operator",
+    "conform_operator_stops": "operator_stops_latest",
+    "conform_stops": "stops_latest",
+    "upsert_register_latest": "stops_latest",
+    "stream_register_latest": "stops_latest",
+    "conform_stop_areas": "stop_areas_latest",
+    "conform_interchanges": "interchanges_latest",
+    "conform_lines": "lines_preferred",
+    "dim_operator": "operators_latest",
+    "dim_line_group": "line_groups_represented",
+    "dim_stop_or_interchange": "stop_or_interchange_points",
+    "rail_validations_with_stop": "rail_validations_at_points",
+    "kpi_rail_stop_totals": "rail_stop_totals",
+    "top_rail_stops": "rail_stop_ranking",
+    "kpi_line_group_monthly": "line_group_monthly_validations",
+    "audit_freshness": "snapshot_freshness",
+    "audit_null_keys": "null_join_keys",
+    "audit_period_coverage": "period_coverage",
+    "ingest_landed_files": "rows_per_loaded_file",
+    "stream_landed_files": "rows_per_loaded_file",
+    "rerun_after_stop": "rows_per_feed",
+    "unknown_fare_labels": "fare_label_inventory",
+    "late_delivery_report": "delivery_timeliness",
+    "reconcile_layer_totals": "layer_reconciliation",
 }
 
 
