@@ -52,6 +52,21 @@ STATEMENTS: dict[str, str] = {
     "unknown_fare_labels": "fare_label_inventory",
     "late_delivery_report": "delivery_timeliness",
     "reconcile_layer_totals": "layer_reconciliation",
+    "stop_activity_span": "stop_key_activity",
+    "fare_mix_by_stop": "fare_shares_by_stop",
+    "top_stops_per_month": "busiest_stops_per_month",
+    "rolling_7day_validations": "trailing_week_validations",
+    "detect_ridership_anomalies": "deviating_stop_days",
+    "kpi_yearly_change_by_stop": "yearly_stop_change",
+    "kpi_weekday_weekend": "weekday_weekend_averages",
+    "estimated_hourly_validations": "hourly_estimates",
+    "peak_hour_band": "peak_bands",
+    "hierarchy_resolution": "quay_hierarchy",
+    "hierarchy_integrity": "broken_parent_links",
+    "orphan_keys_report": "orphan_ridership_keys",
+    "zdc_granularity_match": "key_granularity_matches",
+    "kpi_hierarchy_rollup": "hierarchy_rollup",
+    "grain_conflicts": "conflicting_grain_rows",
 }
 
 
