@@ -67,6 +67,18 @@ STATEMENTS: dict[str, str] = {
     "zdc_granularity_match": "key_granularity_matches",
     "kpi_hierarchy_rollup": "hierarchy_rollup",
     "grain_conflicts": "conflicting_grain_rows",
+    "duplicate_rows_report": "repeated_rows_per_file",
+    "validate_count_rows": "failed_count_rows",
+    "deduplicate_repeated_rows": "distinct_rail_counts_conformed",
+    "backfill_period": "latest_period_rail_counts",
+    "ingest_register_snapshots": "appended_snapshots",
+    "refresh_ridership": "ridership_refresh_counts",
+    "refresh_register": "register_refresh_counts",
+    "approx_top_line_groups": "heavy_line_groups",
+    "reload_corrected_file": "current_delivery_rows",
+    "stop_history_scd2": "stop_validity_ranges",
+    "register_change_log": "stop_changes_between_snapshots",
+    "line_history_scd2": "line_validity_ranges",
 }
 
 

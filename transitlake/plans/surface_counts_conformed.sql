@@ -1,28 +1,3 @@
 -- Bus and tram daily counts with clean day, count, fare label and line-group key.
-SELECT
-  CASE
-    WHEN regexp_full_match(j, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN CAST(try_strptime(j, '%d/%m/%Y') AS DATE)
-    WHEN regexp_full_match(j, '[0-9]{2}/[0-9]{2}/[0-9]{2}')
-      THEN CAST(try_strptime(substr(j, 1, 6) || '20' || substr(j, 7, 2), '%d/%m/%Y') AS DATE)
-    WHEN regexp_full_match(j, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN CAST(try_strptime(j, '%Y-%m-%d') AS DATE)
-  END AS day,
-  code_stif_trns AS operator_id,
-  code_stif_res AS network_id,
-  trim(code_stif_ligne, ' ') AS line_code,
-  trim(libelle_ligne, ' ') AS line_label,
-  trim(id_groupoflines, ' ') AS line_group_id,
-  CASE WHEN upper(trim(categorie_titre, ' ')) = 'AUTRES TITRES' THEN 'AUTRE TITRE'
-       ELSE upper(trim(categorie_titre, ' ')) END AS fare_category,
-  CASE WHEN nb_vald IS NULL OR contains(lower(c), 'moinsde5') THEN NULL
-       WHEN regexp_full_match(c, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
-         THEN CAST(trunc(CAST(c AS DOUBLE)) AS BIGINT) END AS validations,
-  CASE WHEN nb_vald IS NULL THEN NULL ELSE contains(lower(c), 'moinsde5') END AS is_suppressed,
-  'SURFACE' AS network_mode,
-  source_file,
-  period_label
-FROM (
-  SELECT r.*, trim(r.jour, ' ') AS j,
-         replace(replace(replace(r.nb_vald, ' ', ''), chr(160), ''), chr(8239), '') AS c,
-         f.source_file, f.period_label
-  FROM surface_day_counts r JOIN {{accepted_file_lineage}} f ON r.file_id = f.file_id
-)
+SELECT day, operator_id, network_id, line_code, line_label, line_group_id, fare_category, validations, is_suppressed, network_mode, source_file, period_label
+FROM {{surface_counts_cleaned}}
