@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.sources.tables import read_table
-
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Read the Parquet files of table ``name`` in ``folder`` as a stream, a few files per micro-batch.
 
-    The schema is taken from the table once, so the stream never infers it.
+    The table may be one file or several (``name*.parquet``); its schema is
+    read from their footers once, so the stream never infers it.
     """
-    schema = read_table(spark, folder, name).schema
+    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
     return (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", f"{name}*.parquet")
