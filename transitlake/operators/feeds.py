@@ -40,13 +40,15 @@ def col_or_null(df: DataFrame, name: str) -> Column:
     return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
 
-def with_file_lineage(raw: DataFrame, landed: DataFrame) -> DataFrame:
+def with_file_lineage(raw: DataFrame, landed: DataFrame, landed_rows: int | None = None) -> DataFrame:
     """Attach source_file and period_label of each row's file; rows of rejected files drop out.
 
-    The catalogue holds one row per file, so its size is checked and it is
-    broadcast to the feed rows without shuffling them.
+    The catalogue holds one row per file: its row count (from Parquet metadata,
+    or ``landed_rows`` when known) bounds the lookup, which is then broadcast
+    to the feed rows without shuffling them.
     """
-    return lookup_join(raw, accepted_files(landed), "file_id", "inner")
+    bound = landed_rows if landed_rows is not None else landed.count()
+    return lookup_join(raw, accepted_files(landed), "file_id", "inner", row_bound=bound)
 
 
 def _counts(df: DataFrame) -> tuple[Column, Column, Column]:

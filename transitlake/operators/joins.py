@@ -11,22 +11,25 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, row_bound: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap however large
-    the input; beyond the bound the plan falls back to a shuffled join that
-    adaptive execution may still convert at run time.
+    ``row_bound`` is a known upper bound on its rows (for example the row count
+    of the table it is filtered from, which Parquet answers from metadata);
+    without it the check reads at most ``max_rows + 1`` rows.  Beyond the bound
+    the plan falls back to a shuffled join that adaptive execution may still
+    convert at run time.
     """
-    n = df.limit(max_rows + 1).count()
+    n = row_bound if row_bound is not None else df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
 def lookup_join(
-    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS
+    big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS,
+    row_bound: int | None = None,
 ) -> DataFrame:
     """Join a large table to a lookup, broadcasting the lookup when its size allows."""
-    return big.join(broadcast_if_small(small, max_rows), on, how)
+    return big.join(broadcast_if_small(small, max_rows, row_bound), on, how)
 
 
 def asc_nulls_last(cols: Sequence[str]) -> list[Column]:

@@ -35,6 +35,11 @@ class Layers:
     def landed(self) -> DataFrame:
         return self.table("landed_files")
 
+    @cached_property
+    def landed_rows(self) -> int:
+        """Rows of the landed-file catalogue, answered from Parquet metadata."""
+        return self.landed.count()
+
     @cached_property
     def classified(self) -> DataFrame:
         return manifest.classify_landed_files(self.landed)
@@ -45,7 +50,7 @@ class Layers:
 
     def raw_with_lineage(self, feed: str) -> DataFrame:
         """Raw rows of accepted files with their source file and period label."""
-        return feeds.with_file_lineage(self.raw(feed), self.landed)
+        return feeds.with_file_lineage(self.raw(feed), self.landed, self.landed_rows)
 
     # conformed feeds
     @cached_property

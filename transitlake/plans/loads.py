@@ -63,8 +63,9 @@ def load_landed_files(
     if new_files.isEmpty():
         return empty
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    bound = landed.count()
     frames = {
-        feed: _as_text(lookup_join(raw, new_files, "file_id", "inner").withColumn("ingested_at", F.lit(stamp)))
+        feed: _as_text(lookup_join(raw, new_files, "file_id", "inner", row_bound=bound).withColumn("ingested_at", F.lit(stamp)))
         for feed, raw in feed_tables.items()
     }
     run_id = store.append(frames, run_id=run_id)
@@ -119,8 +120,9 @@ def reload_current_deliveries(store: LedgerStore, landed: DataFrame, feed_tables
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         run_id = store.new_run_id()
         counts = []
+        bound = landed.count()
         for feed, raw in feed_tables.items():
-            rows = _as_text(lookup_join(raw, todo, "file_id", "inner").withColumn("ingested_at", F.lit(stamp)))
+            rows = _as_text(lookup_join(raw, todo, "file_id", "inner", row_bound=bound).withColumn("ingested_at", F.lit(stamp)))
             store.stage(feed, rows, run_id)
             counts.append(store.staged_counts(feed, run_id))
         staged = counts[0]
@@ -275,7 +277,7 @@ def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None)
     raw = {f: store.read(f) for f in V.FEEDS}
     counts = {}
     for feed, name in zip(V.FEEDS, RIDERSHIP_OUTPUTS[:4]):
-        counts[name] = raw[feed].count() if raw[feed] is not None else 0
+        counts[name] = store.committed_rows(feed)
     conformed_names = dict(zip(V.FEEDS, RIDERSHIP_OUTPUTS[4:8]))
     for feed, name in conformed_names.items():
         counts[name] = replace_table(feeds.CONFORMERS[feed](raw[feed]), f"{root}/conformed/{name}", ["period_label"])
@@ -284,9 +286,11 @@ def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None)
     profile = facts.fact_hourly_profile(stored["rail_profile"], stored["surface_profile"])
     counts["fact_daily_validations"] = replace_table(daily, f"{root}/facts/fact_daily_validations", ["network_mode"])
     counts["fact_hourly_profile"] = replace_table(profile, f"{root}/facts/fact_hourly_profile", ["network_mode"])
-    if register_store(spark, root).ledger().isEmpty():
-        refresh_register(spark, folder, root)
-    points = read_stored(spark, f"{root}/dims/dim_stop_or_interchange")
+    points_path = f"{root}/dims/dim_stop_or_interchange"
+    # the register refresh writes this dimension; on a root it has not run on
+    # yet, the same dimension is built from the snapshot tables (and kept)
+    dims.dim_stop_or_interchange(layers.stops, layers.interchanges).write.mode("ignore").parquet(points_path)
+    points = read_stored(spark, points_path)
     fact_daily = read_stored(spark, f"{root}/facts/fact_daily_validations")
     fact_profile = read_stored(spark, f"{root}/facts/fact_hourly_profile")
     views = {
