@@ -235,3 +235,37 @@ def zdc_granularity_match(rail_counts: DataFrame, stops: DataFrame, interchanges
         F.sum(F.when(s & i, n).otherwise(0)).cast("bigint").alias("as_both"),
         F.sum(F.when(~s & ~i, n).otherwise(0)).cast("bigint").alias("as_neither"),
     )
+
+
+def kpi_stop_area_monthly(fact: DataFrame, stops: DataFrame, stop_areas: DataFrame) -> DataFrame:
+    """Monthly rail validations per stop area (and its interchange), for stop-level keys.
+
+    Facts are reduced to one row per (month, stop) before the register joins,
+    so only stop-level partial sums meet the two small dimensions.
+    """
+    per_stop = (
+        fact.where((F.col("network_mode") == F.lit(V.RAIL)) & (F.col("key_origin") == F.lit(V.ORIGIN_STOP)))
+        .groupBy(month_start("day").alias("month"), F.col("point_id").alias("stop_id"))
+        .agg(total_validations(), suppressed_rows())
+    )
+    located = lookup_join(per_stop, stops.select(F.col("id").alias("stop_id"), "stop_area_id"), "stop_id", "inner")
+    areas = stop_areas.select(F.col("id").alias("stop_area_id"), F.col("name").alias("stop_area_name"), "interchange_id")
+    located = lookup_join(located, areas, "stop_area_id", "left")
+    return located.groupBy("month", "stop_area_id", "stop_area_name", "interchange_id").agg(
+        F.sum("total_validations").cast("bigint").alias("total_validations"),
+        F.sum("suppressed_rows").cast("bigint").alias("suppressed_rows"),
+        F.count(F.lit(1)).alias("stops"),
+    )
+
+
+def suppression_rate_by_stop(rail_counts: DataFrame) -> DataFrame:
+    """Share of count rows withheld below five per stop key and fare category.
+
+    A high rate marks where published totals understate ridership most.
+    """
+    return (
+        rail_counts.where(F.col("point_id").isNotNull())
+        .groupBy("point_id", "fare_category")
+        .agg(F.count(F.lit(1)).alias("rows"), suppressed_rows(), total_validations())
+        .withColumn("suppressed_share", (F.col("suppressed_rows") / F.col("rows")).cast("double"))
+    )

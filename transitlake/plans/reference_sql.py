@@ -79,6 +79,9 @@ STATEMENTS: dict[str, str] = {
     "stop_history_scd2": "stop_validity_ranges",
     "register_change_log": "stop_changes_between_snapshots",
     "line_history_scd2": "line_validity_ranges",
+    "rejected_landed_files": "refused_landed_files",
+    "kpi_stop_area_monthly": "stop_area_monthly_validations",
+    "suppression_rate_by_stop": "withheld_share_by_stop",
 }
 
 

@@ -206,3 +206,21 @@ def service_vs_ridership(spark: SparkSession, folder: str, scheduled_trips: Data
 
     layers = Layers(spark, folder)
     return service.service_vs_ridership(layers.surface_counts, layers.table("line_snapshots"), scheduled_trips)
+
+
+def rejected_landed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files the ridership load refuses, with the reason."""
+    from transitlake.plans.loads import rejected_files
+
+    return rejected_files(Layers(spark, folder).landed)
+
+
+def kpi_stop_area_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rail validations per stop area, from stop-level keys and the register hierarchy."""
+    layers = Layers(spark, folder)
+    return analytics.kpi_stop_area_monthly(layers.fact_daily, layers.stops, layers.stop_areas)
+
+
+def suppression_rate_by_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of withheld counts per stop key and fare category."""
+    return analytics.suppression_rate_by_stop(Layers(spark, folder).rail_counts)
