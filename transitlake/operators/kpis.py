@@ -128,17 +128,22 @@ def suppressed_bounds_monthly(fact: DataFrame) -> DataFrame:
     )
 
 
-def kpi_weekday_weekend(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+def kpi_weekday_weekend(fact: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
     """Average daily validations on weekdays and weekends, per year and mode.
 
     Facts are first reduced to one row per (day, mode); only those meet the
-    calendar dimension.
+    calendar dimension.  Without a calendar, one is generated over the span of
+    those days, from the same reduced rows (the shuffle is reused).
     """
+    from transitlake.operators.dims import calendar_between
+
     daily = (
         fact.where(F.col("day").isNotNull())
         .groupBy("day", "network_mode")
         .agg(total_validations())
     )
+    if calendar is None:
+        calendar = calendar_between(daily.select("day"))
     tagged = daily.join(calendar.select("day", "year", "is_weekend"), "day", "inner")
     out = tagged.groupBy("year", "network_mode", "is_weekend").agg(
         F.sum("total_validations").cast("bigint").alias("total_validations"),

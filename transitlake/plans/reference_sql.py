@@ -82,6 +82,8 @@ STATEMENTS: dict[str, str] = {
     "rejected_landed_files": "refused_landed_files",
     "kpi_stop_area_monthly": "stop_area_monthly_validations",
     "suppression_rate_by_stop": "withheld_share_by_stop",
+    "schema_drift_report": "filled_columns_by_period",
+    "label_mismatch_report": "stop_label_agreement",
 }
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.operators import dims, kpis, manifest
+from transitlake.operators import kpis, manifest
 from transitlake.plans.inputs import Layers
 
 
@@ -82,9 +82,7 @@ def kpi_line_group_monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kpi_weekday_weekend(spark: SparkSession, folder: str) -> DataFrame:
-    layers = Layers(spark, folder)
-    calendar = dims.calendar_between(layers.fact_daily.select("day"))
-    return kpis.kpi_weekday_weekend(layers.fact_daily, calendar)
+    return kpis.kpi_weekday_weekend(Layers(spark, folder).fact_daily)
 
 
 def suppressed_bounds_monthly(spark: SparkSession, folder: str) -> DataFrame:
