@@ -44,6 +44,20 @@ def test_restart_after_stop_inside_a_write(spark, sf0001, scratch):
     assert feed_totals(store) == accepted_totals(layers)
 
 
+def test_restart_keeps_committed_feeds(spark, sf0001, scratch):
+    layers = Layers(spark, sf0001)
+    tables = {f: layers.raw(f) for f in V.FEEDS}
+    store = loads.feed_store(spark, scratch)
+    pending = accepted_files(layers.landed)
+    store.append({V.NB_FER: lookup_join(tables[V.NB_FER], pending, "file_id")}, run_id="first-nb_fer")
+    committed = feed_totals(store)
+    assert committed[V.NB_FER] == accepted_totals(layers)[V.NB_FER] and committed[V.NB_SURFACE] == 0
+    report = loads.load_landed_files(store, layers.landed, tables)
+    assert report.where(F.col("feed") == V.NB_FER).count() == 0
+    assert feed_totals(store) == accepted_totals(layers)
+    assert loads.load_landed_files(store, layers.landed, tables).count() == 0
+
+
 def test_redelivered_file_replaces_older_rows(spark, scratch):
     # two deliveries of one file name, made up for the test
     landed = spark.createDataFrame(

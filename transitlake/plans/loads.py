@@ -52,9 +52,11 @@ def load_landed_files(
     """Append rows of accepted files whose name is not loaded yet; returns rows per (feed, source_file).
 
     Files sharing a new name load together.  Every value stays text, and each
-    row gains source_file, period_label and one ingested_at for the run.  All
-    four feeds commit together, so a stopped run leaves nothing behind and a
-    rerun with no new file returns no rows and changes nothing.
+    row gains source_file, period_label and one ingested_at for the run.  Each
+    feed commits on its own, so a run stopped partway keeps the feeds it
+    committed and leaves nothing of the one it was writing; the next run loads
+    only what is missing.  A rerun with no new file returns no rows and
+    changes nothing.
     """
     spark = store.spark
     loaded = store.committed_units().select(F.col("unit").alias("source_file")).distinct()
@@ -64,12 +66,13 @@ def load_landed_files(
         return empty
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     bound = landed.count()
-    frames = {
-        feed: _as_text(lookup_join(raw, new_files, "file_id", "inner", row_bound=bound).withColumn("ingested_at", F.lit(stamp)))
-        for feed, raw in feed_tables.items()
-    }
-    run_id = store.append(frames, run_id=run_id)
-    return _report(store.run_entries(run_id))
+    run_id = run_id or store.new_run_id()
+    runs = []
+    for feed, raw in feed_tables.items():
+        rows = _as_text(lookup_join(raw, new_files, "file_id", "inner", row_bound=bound).withColumn("ingested_at", F.lit(stamp)))
+        runs.append(store.append({feed: rows}, run_id=f"{run_id}-{feed.lower()}"))
+    entries = store.ledger().where(F.col("run_id").isin(runs))
+    return _report(entries)
 
 
 def rejected_files(landed: DataFrame) -> DataFrame:
