@@ -184,26 +184,39 @@ def backfill_period(spark: SparkSession, folder: str, period_label: str | None =
 def load_register_snapshots(store: LedgerStore, snapshots: Mapping[str, DataFrame]) -> DataFrame:
     """Append every snapshot (rows sharing one ingested_at) not yet in its raw table.
 
-    Rows are appended whole, types intact and repeats included.  Returns one
-    row per appended snapshot: table_name, ingested_at and its row count.
+    Rows are appended whole, types intact and repeats included.  The snapshot
+    times of all tables come back in one small aggregate (one row per load);
+    new snapshots are selected with a literal IN list, which reaches the scan.
+    Returns one row per appended snapshot: table_name, ingested_at, rows.
     """
-    frames = {}
+    spark = store.spark
+    empty = spark.createDataFrame([], "table_name string, ingested_at timestamp_ntz, rows bigint")
+    times = None
     for table, rows in snapshots.items():
-        done = store.committed_units(table).select(F.col("unit").cast("timestamp_ntz").alias("ingested_at"))
-        new = rows.select("ingested_at").distinct().join(done, "ingested_at", "left_anti")
-        frames[table] = rows.join(F.broadcast(new), "ingested_at", "left_semi")
-    pending = None
-    for table, f in frames.items():
-        c = f.select(F.lit(table).alias("t")).limit(1)
-        pending = c if pending is None else pending.unionByName(c)
-    if pending is None or pending.isEmpty():
-        return store.spark.createDataFrame([], "table_name string, ingested_at timestamp_ntz, rows bigint")
+        t = rows.select(F.lit(table).alias("table"), "ingested_at").distinct()
+        times = t if times is None else times.unionByName(t)
+    if times is None:
+        return empty
+    done = store.unit_keys()
+    pending: dict[str, list] = {}
+    for r in times.collect():
+        if (r["table"], str(r["ingested_at"])) not in done and (r["table"], _ntz_text(r["ingested_at"])) not in done:
+            pending.setdefault(r["table"], []).append(r["ingested_at"])
+    if not pending:
+        return empty
+    frames = {table: snapshots[table].where(F.col("ingested_at").isin(*stamps)) for table, stamps in pending.items()}
     run_id = store.append(frames)
     return store.run_entries(run_id).select(
         F.col("table").alias("table_name"), F.col("unit").cast("timestamp_ntz").alias("ingested_at"), "rows"
     )
 
 
+def _ntz_text(value) -> str:
+    """A snapshot time as Spark writes a timestamp without time zone as text."""
+    text = value.isoformat(sep=" ")
+    return text.rstrip("0").rstrip(".") if "." in text else text
+
+
 def ingest_register_snapshots(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append the register snapshots of ``folder`` not yet loaded into the raw tables under ``root``."""
     layers = Layers(spark, folder)
