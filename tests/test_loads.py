@@ -120,3 +120,28 @@ def test_refreshes_are_idempotent(spark, sf0001, scratch):
     assert counts["fact_daily_validations"] == counts["rail_counts"] + counts["surface_counts"]
     assert os.path.isdir(os.path.join(scratch, "facts", "fact_daily_validations", "network_mode=FER"))
     assert spark.read.parquet(os.path.join(scratch, "reports", "rejected_files")).where(F.col("reason").isNull()).count() == 0
+
+
+def test_strict_load_refuses_unloadable_files(spark, sf0001, scratch):
+    import pytest
+
+    layers = Layers(spark, sf0001)
+    if layers.classified.where("NOT accepted").count() == 0:
+        pytest.skip("every landed file is loadable in this sample")
+    store = loads.feed_store(spark, scratch)
+    with pytest.raises(loads.RejectedFiles):
+        loads.load_landed_files(store, layers.landed, {f: layers.raw(f) for f in V.FEEDS}, strict=True)
+    assert feed_totals(store) == {feed: 0 for feed in V.FEEDS}
+
+
+def test_null_key_audit_can_fail(spark, sf0001):
+    import pytest
+
+    from transitlake.operators import reports as report_ops
+
+    layers = Layers(spark, sf0001)
+    tables = {"rail_counts": (layers.rail_counts, "point_id")}
+    if layers.rail_counts.where("point_id IS NULL").count() == 0:
+        pytest.skip("no NULL key in this sample")
+    with pytest.raises(report_ops.NullKeysFound):
+        report_ops.audit_null_keys(tables, fail=True)

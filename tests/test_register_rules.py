@@ -117,3 +117,18 @@ def test_global_positions_are_consecutive(spark):
     assert totals == sorted(totals, reverse=True)
     top = kpis.top_rail_stops(df, k=3).collect()
     assert [r.name for r in top] == [r.name for r in ranked[:3]]
+
+
+def test_granularity_match_option_matches_once(spark):
+    fact = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), "7", "ARRET", None, "NAVIGO", 10, False, "FER")],
+        "day date, point_id string, key_origin string, line_group_id string, fare_category string, validations bigint, "
+        "is_suppressed boolean, network_mode string",
+    )
+    points = spark.createDataFrame(
+        [("7", "Stop", "T", None, None, None, 1.0, 2.0, "ARRET"), ("7", "Hub", "T", None, None, None, 1.0, 2.0, "ZDC_A_CONFIRMER")],
+        "id string, name string, town string, town_code string, mode string, fare_zone string, x_lambert93 double, "
+        "y_lambert93 double, granularity string",
+    )
+    out = kpis.rail_validations_with_stop(fact, points, match_granularity=True).collect()
+    assert [(r.granularity, r.name) for r in out] == [("ARRET", "Stop")]

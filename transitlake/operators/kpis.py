@@ -43,11 +43,13 @@ def kpi_monthly_by_fare(fact: DataFrame) -> DataFrame:
     )
 
 
-def rail_validations_with_stop(fact: DataFrame, points: DataFrame) -> DataFrame:
+def rail_validations_with_stop(fact: DataFrame, points: DataFrame, match_granularity: bool = False) -> DataFrame:
     """Rail validations with the name and town of the stop or interchange their key names.
 
-    Only keys tagged as stop or interchange are joined, on the id alone: an id
-    present at both granularities matches twice.  The point dimension is
+    Only keys tagged as stop or interchange are joined, on the id alone as the
+    published ranking does: an id present at both granularities matches
+    twice.  With ``match_granularity`` the key origin must also equal the
+    granularity, so each row matches at most once.  The point dimension is
     bounded by the register, checked, and broadcast.
     """
     rail = fact.where(
@@ -55,7 +57,12 @@ def rail_validations_with_stop(fact: DataFrame, points: DataFrame) -> DataFrame:
         & F.col("key_origin").isin(V.ORIGIN_STOP, V.ORIGIN_INTERCHANGE)
     ).select("day", "point_id", "key_origin", "fare_category", "validations", "is_suppressed")
     dim = points.select(F.col("id").alias("point_id"), "granularity", "name", "town")
-    return lookup_join(rail, dim, "point_id", "inner").select(
+    if match_granularity:
+        dim = dim.withColumn("key_origin", F.col("granularity"))
+        joined = lookup_join(rail, dim, ["point_id", "key_origin"], "inner")
+    else:
+        joined = lookup_join(rail, dim, "point_id", "inner")
+    return joined.select(
         "day", "point_id", "key_origin", "fare_category", "validations", "is_suppressed", "granularity", "name", "town"
     )
 

@@ -34,11 +34,16 @@ def audit_freshness(snapshots: Mapping[str, DataFrame]) -> DataFrame:
     ])
 
 
-def audit_null_keys(conformed: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+class NullKeysFound(RuntimeError):
+    """Raised by :func:`audit_null_keys` when asked to fail on NULL keys."""
+
+
+def audit_null_keys(conformed: Mapping[str, tuple[DataFrame, str]], fail: bool = False) -> DataFrame:
     """NULL join keys per conformed feed; a non-zero count reveals an alias the load does not know.
 
     ``conformed`` maps a table name to (DataFrame, key column).  Status is
-    'OK' at zero, else 'A INVESTIGUER'; the report never fails the job.
+    'OK' at zero, else 'A INVESTIGUER'.  The report does not fail the job
+    unless ``fail`` is set, in which case it is evaluated and any NULL key raises.
     """
     frames = []
     for name, (df, key) in conformed.items():
@@ -48,7 +53,12 @@ def audit_null_keys(conformed: Mapping[str, tuple[DataFrame, str]]) -> DataFrame
                 F.when(F.col("null_keys") == 0, F.lit(V.STATUS_OK)).otherwise(F.lit(V.STATUS_INVESTIGATE)).alias("status"),
             )
         )
-    return _union_all(frames)
+    report = _union_all(frames)
+    if fail:
+        bad = [tuple(r) for r in report.where(F.col("null_keys") > 0).collect()]
+        if bad:
+            raise NullKeysFound(f"NULL join keys found: {bad}")
+    return report
 
 
 def audit_period_coverage(raw_feeds: Mapping[str, DataFrame]) -> DataFrame:

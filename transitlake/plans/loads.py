@@ -46,8 +46,13 @@ def _report(entries: DataFrame) -> DataFrame:
     return entries.select(F.col("table").alias("feed"), F.col("unit").alias("source_file"), "rows")
 
 
+class RejectedFiles(RuntimeError):
+    """Raised by a strict load when landed files cannot be loaded."""
+
+
 def load_landed_files(
-    store: LedgerStore, landed: DataFrame, feed_tables: Mapping[str, DataFrame], run_id: str | None = None
+    store: LedgerStore, landed: DataFrame, feed_tables: Mapping[str, DataFrame], run_id: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Append rows of accepted files whose name is not loaded yet; returns rows per (feed, source_file).
 
@@ -56,9 +61,15 @@ def load_landed_files(
     feed commits on its own, so a run stopped partway keeps the feeds it
     committed and leaves nothing of the one it was writing; the next run loads
     only what is missing.  A rerun with no new file returns no rows and
-    changes nothing.
+    changes nothing.  Files that cannot be loaded are skipped (see
+    :func:`rejected_files`); with ``strict`` any such file stops the load
+    before it writes anything.
     """
     spark = store.spark
+    if strict:
+        refused = [r.file_name for r in rejected_files(landed).select("file_name").collect()]
+        if refused:
+            raise RejectedFiles(f"files that cannot be loaded: {refused}")
     loaded = store.committed_units().select(F.col("unit").alias("source_file")).distinct()
     new_files = accepted_files(landed).join(loaded, "source_file", "left_anti")
     empty = spark.createDataFrame([], "feed string, source_file string, rows bigint")

@@ -224,3 +224,10 @@ def kpi_stop_area_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def suppression_rate_by_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Share of withheld counts per stop key and fare category."""
     return analytics.suppression_rate_by_stop(Layers(spark, folder).rail_counts)
+
+
+def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files found directly in ``folder``: path, name, size and modification time."""
+    from transitlake.sources.files import landing_manifest as listing
+
+    return listing(spark, folder)
