@@ -29,8 +29,8 @@ def test_clean_day_formats(spark):
 
 
 def test_clean_count(spark):
-    df = spark.createDataFrame([(v,) for v in ["2 093", "71324.0", "12.9", "Moins de 5", "moins de 5 ", None, "ND",
-                                               "2 093", "2 093", "", "-3.7"]], "v string")
+    values = ["2 093", "71324.0", "12.9", "Moins de 5", "moins de 5 ", None, "ND", "2\u00a0093", "2\u202f093", "", "-3.7"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
     v, s = clean_count(F.col("v"))
     got = [tuple(r) for r in df.select(v, s).collect()]
     assert got == [(2093, False), (71324, False), (12, False), (None, True), (None, True), (None, None),

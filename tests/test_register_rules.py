@@ -132,3 +132,10 @@ def test_granularity_match_option_matches_once(spark):
     )
     out = kpis.rail_validations_with_stop(fact, points, match_granularity=True).collect()
     assert [(r.granularity, r.name) for r in out] == [("ARRET", "Stop")]
+
+
+def test_text_version_order_is_available(spark):
+    rows = [stop("A", "9", T1, "nine", T1), stop("A", "10", T1, "ten", T1)]
+    snaps = spark.createDataFrame(rows, STOP_SCHEMA)
+    assert [r.name for r in register.latest_version(snaps, register.STOP, version_as_text=True).collect()] == ["nine"]
+    assert [r.name for r in register.latest_version(snaps, register.STOP).collect()] == ["ten"]

@@ -42,6 +42,7 @@ class SnapshotSpec:
         return df.select(
             F.col(self.key).alias("_key"),
             lenient_int(self.version).alias("_version"),
+            F.col(self.version).alias("_version_text"),
             F.col(self.changed).alias("_changed"),
             F.col("ingested_at").alias("_ingested"),
             *cols,
@@ -51,9 +52,15 @@ class SnapshotSpec:
     def names(self) -> list[str]:
         return [name for name, _ in self.outputs]
 
-    def order(self) -> list[Column]:
+    def order(self, version_as_text: bool = False) -> list[Column]:
+        """Version, change time, ingestion time (descending, NULLs last), then the outputs.
+
+        ``version_as_text`` ranks the raw version text instead of its integer
+        value, where '9' beats '10'; it exists to reproduce loads ranked that way.
+        """
+        first = F.col("_version_text").desc_nulls_last() if version_as_text else F.col("_version").desc_nulls_last()
         return [
-            F.col("_version").desc_nulls_last(),
+            first,
             F.col("_changed").desc_nulls_last(),
             F.col("_ingested").desc_nulls_last(),
             *_tie_break(self.names),
@@ -132,7 +139,9 @@ INTERCHANGE = SnapshotSpec(
 )
 
 
-def latest_version(snapshots: DataFrame, spec: SnapshotSpec, per_snapshot: bool = False) -> DataFrame:
+def latest_version(
+    snapshots: DataFrame, spec: SnapshotSpec, per_snapshot: bool = False, version_as_text: bool = False
+) -> DataFrame:
     """Type 1 slowly changing dimension: the latest version of each key.
 
     Ranked by version read as an integer, then change time, then ingestion
@@ -144,7 +153,7 @@ def latest_version(snapshots: DataFrame, spec: SnapshotSpec, per_snapshot: bool
     """
     staged = spec.conformed(snapshots)
     keys = ["_key", "_ingested"] if per_snapshot else ["_key"]
-    best = keep_first(staged, keys, spec.order())
+    best = keep_first(staged, keys, spec.order(version_as_text))
     if per_snapshot:
         return best.select(*spec.names, F.col("_ingested").alias("ingested_at"))
     return best.select(*spec.names)
