@@ -1,4 +1,7 @@
-"""Cleaning rules on small rows built here, including the odd cases the feeds carry."""
+"""Cleaning rules on small rows built here, including the odd cases the feeds carry.
+
+File names, labels, keys and counts below are made up for the tests.
+"""
 
 from __future__ import annotations
 
