@@ -57,13 +57,15 @@ def _counts(df: DataFrame) -> tuple[Column, Column, Column]:
 
 
 def _carried(raw: DataFrame, carry) -> list[Column]:
-    return [col_or_null(raw, c).alias(f"raw_{c}") if not c.startswith("file_id") else F.col(c) for c in carry]
+    """Raw columns kept beside the conformed ones: file_id as it is, others as raw_<name>."""
+    return [F.col(c) if c == "file_id" else col_or_null(raw, c).alias(f"raw_{c}") for c in carry]
 
 
 def conform_rail_counts(raw: DataFrame, carry=()) -> DataFrame:
     """Rail daily counts: one stop key from drifting aliases, clean day, count and fare.
 
-    ``carry`` names raw columns to keep beside the conformed ones (as raw_<name>).
+    ``carry`` names raw columns to keep beside the conformed ones (as
+    raw_<name>, except file_id, which keeps its name).
     """
     day, validations, suppressed = _counts(raw)
     point_id, origin = rail_key(raw, V.RAIL_COUNT_KEY_ALIASES)
