@@ -13,6 +13,7 @@ from transitlake.operators.joins import lookup_join
 from transitlake.operators.manifest import accepted_files
 from transitlake.plans import loads, ridership
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
+from transitlake.sources.store import TableCatalog
 
 
 def feed_totals(store):
@@ -118,8 +119,9 @@ def test_refreshes_are_idempotent(spark, sf0001, scratch):
         assert spark.table(view).count() > 0
     counts = dict(rid1)
     assert counts["fact_daily_validations"] == counts["rail_counts"] + counts["surface_counts"]
-    assert os.path.isdir(os.path.join(scratch, "facts", "fact_daily_validations", "network_mode=FER"))
-    assert spark.read.parquet(os.path.join(scratch, "reports", "rejected_files")).where(F.col("reason").isNull()).count() == 0
+    catalog = TableCatalog(spark, scratch)
+    assert os.path.isdir(os.path.join(catalog.path("facts/fact_daily_validations"), "network_mode=FER"))
+    assert catalog.read("reports/rejected_files").where(F.col("reason").isNull()).count() == 0
 
 
 def test_strict_load_refuses_unloadable_files(spark, sf0001, scratch):
@@ -163,3 +165,14 @@ def test_compaction_keeps_rows_and_units(spark, sf0001, scratch):
     live_runs = {e[4] for e in store._current if e[0] == V.NB_FER and e[5] is not None}
     assert live_runs == {run}
     assert store.committed_rows(V.NB_FER) == sum(rows_before.values())
+
+
+def test_table_versions_replace_without_deleting(spark, scratch):
+    catalog = TableCatalog(spark, scratch)
+    assert catalog.read("t") is None
+    assert catalog.replace("t", spark.range(3)) == 3
+    first = catalog.path("t")
+    assert catalog.replace("t", spark.range(5)) == 5
+    assert catalog.read("t").count() == 5
+    assert os.path.isdir(first) and catalog.path("t") != first
+    assert TableCatalog(spark, scratch).read("t").count() == 5

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import contextlib
 import io
-import os
 import re
 
 from pyspark.sql import functions as F
 
 from transitlake.plans import loads, register, ridership
+from transitlake.sources.store import TableCatalog
 
 
 def plan_text(df) -> str:
@@ -49,7 +49,7 @@ def test_aggregates_combine_before_the_shuffle(spark, sf001):
 
 def test_stored_fact_prunes_mode_partitions(spark, sf0001, scratch):
     loads.refresh_ridership(spark, sf0001, scratch)
-    fact = spark.read.parquet(os.path.join(scratch, "facts", "fact_daily_validations"))
+    fact = TableCatalog(spark, scratch).read("facts/fact_daily_validations")
     rail = fact.where(F.col("network_mode") == "FER")
     assert re.search(r"PartitionFilters: \[[^\]]*network_mode[^\]]*FER", plan_text(rail))
     assert rail.count() == fact.where("network_mode = 'FER'").count() > 0

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from transitlake import values as V
 from transitlake.plans import loads, register, ridership
-from transitlake.sources.store import LedgerStore
+from transitlake.sources.store import LedgerStore, TableCatalog
 from transitlake.streaming import kpi, landed
 from transitlake.streaming import register as stream_register
 from transitlake.streaming.sources import table_stream
@@ -71,18 +71,18 @@ def test_monthly_kpi_counts_late_rows(spark, sf0001, scratch):
     os.makedirs(surface)
     shutil.copy(f"{sf0001}/surface_day_counts.parquet", surface)
     lf = spark.read.parquet(f"{src}/landed_files.parquet")
-    path, check = f"{scratch}/kpi", f"{scratch}/kpi_checkpoint"
+    catalog, check = TableCatalog(spark, f"{scratch}/kpi"), f"{scratch}/kpi_checkpoint"
 
     def run():
         kpi.start_monthly_kpi(
-            table_stream(spark, src, "rail_day_counts"), table_stream(spark, surface, "surface_day_counts"), lf, path, check
+            table_stream(spark, src, "rail_day_counts"), table_stream(spark, surface, "surface_day_counts"), lf, catalog, check
         ).awaitTermination()
 
     run()
     for f in files[1:]:
         shutil.copy(f, src)
     run()
-    got = Counter(tuple(r) for r in spark.read.parquet(path).collect())
+    got = Counter(tuple(r) for r in catalog.read("kpi_monthly_by_mode").collect())
     want = Counter(tuple(r) for r in ridership.kpi_monthly_by_mode(spark, sf0001).collect())
     assert got == want
 

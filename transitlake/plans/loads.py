@@ -20,8 +20,8 @@ from transitlake.operators.joins import lookup_join
 from transitlake.operators.manifest import accepted_files, classify_landed_files
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
 from transitlake.session import run_folder
-from transitlake.sources.sinks import read_stored, replace_partitions, replace_table
-from transitlake.sources.store import REPLACE, LedgerStore
+from transitlake.sources.sinks import read_stored, replace_partitions
+from transitlake.sources.store import REPLACE, LedgerStore, TableCatalog
 
 RAW_FEEDS = "raw_feeds"
 RAW_REGISTER = "raw_register"
@@ -262,10 +262,11 @@ def refresh_register(spark: SparkSession, folder: str, root: str | None = None)
         "lines": register.conform_lines(raw["line_snapshots"]),
         "operators": register.dim_operator(raw["operator_snapshots"]),
     }
+    catalog = TableCatalog(spark, root)
     counts = {}
     for name, df in built.items():
-        counts[name] = replace_table(df, f"{root}/conformed/{name}")
-    stored = {name: read_stored(spark, f"{root}/conformed/{name}") for name in built}
+        counts[name] = catalog.replace(f"conformed/{name}", df)
+    stored = {name: catalog.read(f"conformed/{name}") for name in built}
     dimensions = {
         "dim_stop_or_interchange": dims.dim_stop_or_interchange(stored["stops"], stored["interchanges"]),
         "dim_line_group": dims.dim_line_group(stored["lines"]),
@@ -274,8 +275,8 @@ def refresh_register(spark: SparkSession, folder: str, root: str | None = None)
         "dim_fare_category": dims.dim_fare_category(spark),
     }
     for name, df in dimensions.items():
-        counts[name] = replace_table(df, f"{root}/dims/{name}")
-    replace_table(reports.audit_freshness(raw), f"{root}/reports/audit_freshness")
+        counts[name] = catalog.replace(f"dims/{name}", df)
+    catalog.replace("reports/audit_freshness", reports.audit_freshness(raw))
     return spark.createDataFrame([(n, counts[n]) for n in REGISTER_OUTPUTS], "table_name string, rows bigint")
 
 
@@ -305,21 +306,22 @@ def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None)
     counts = {}
     for feed, name in zip(V.FEEDS, RIDERSHIP_OUTPUTS[:4]):
         counts[name] = store.committed_rows(feed)
+    catalog = TableCatalog(spark, root)
     conformed_names = dict(zip(V.FEEDS, RIDERSHIP_OUTPUTS[4:8]))
     for feed, name in conformed_names.items():
-        counts[name] = replace_table(feeds.CONFORMERS[feed](raw[feed]), f"{root}/conformed/{name}", ["period_label"])
-    stored = {name: read_stored(spark, f"{root}/conformed/{name}") for name in conformed_names.values()}
+        counts[name] = catalog.replace(f"conformed/{name}", feeds.CONFORMERS[feed](raw[feed]), ["period_label"])
+    stored = {name: catalog.read(f"conformed/{name}") for name in conformed_names.values()}
     daily = facts.fact_daily_validations(stored["rail_counts"], stored["surface_counts"])
     profile = facts.fact_hourly_profile(stored["rail_profile"], stored["surface_profile"])
-    counts["fact_daily_validations"] = replace_table(daily, f"{root}/facts/fact_daily_validations", ["network_mode"])
-    counts["fact_hourly_profile"] = replace_table(profile, f"{root}/facts/fact_hourly_profile", ["network_mode"])
-    points_path = f"{root}/dims/dim_stop_or_interchange"
+    counts["fact_daily_validations"] = catalog.replace("facts/fact_daily_validations", daily, ["network_mode"])
+    counts["fact_hourly_profile"] = catalog.replace("facts/fact_hourly_profile", profile, ["network_mode"])
     # the register refresh writes this dimension; on a root it has not run on
     # yet, the same dimension is built from the snapshot tables (and kept)
-    dims.dim_stop_or_interchange(layers.stops, layers.interchanges).write.mode("ignore").parquet(points_path)
-    points = read_stored(spark, points_path)
-    fact_daily = read_stored(spark, f"{root}/facts/fact_daily_validations")
-    fact_profile = read_stored(spark, f"{root}/facts/fact_hourly_profile")
+    if catalog.path("dims/dim_stop_or_interchange") is None:
+        catalog.replace("dims/dim_stop_or_interchange", dims.dim_stop_or_interchange(layers.stops, layers.interchanges))
+    points = catalog.read("dims/dim_stop_or_interchange")
+    fact_daily = catalog.read("facts/fact_daily_validations")
+    fact_profile = catalog.read("facts/fact_hourly_profile")
     views = {
         "kpi_monthly_by_mode": kpis.kpi_monthly_by_mode(fact_daily),
         "kpi_rail_stop_totals": kpis.kpi_rail_stop_totals(kpis.rail_validations_with_stop(fact_daily, points)),
@@ -327,16 +329,16 @@ def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None)
     }
     for name, view in views.items():
         view.createOrReplaceTempView(name)
-    replace_table(
+    catalog.replace(
+        "reports/audit_null_keys",
         reports.audit_null_keys({
             "rail_counts": (stored["rail_counts"], "point_id"),
             "surface_counts": (stored["surface_counts"], "line_group_id"),
             "rail_profile": (stored["rail_profile"], "point_id"),
             "surface_profile": (stored["surface_profile"], "line_group_id"),
         }),
-        f"{root}/reports/audit_null_keys",
     )
-    replace_table(reports.audit_period_coverage({f: raw[f] for f in V.FEEDS if raw[f] is not None}),
-                  f"{root}/reports/audit_period_coverage")
-    replace_table(rejected_files(layers.landed), f"{root}/reports/rejected_files")
+    catalog.replace("reports/audit_period_coverage",
+                    reports.audit_period_coverage({f: raw[f] for f in V.FEEDS if raw[f] is not None}))
+    catalog.replace("reports/rejected_files", rejected_files(layers.landed))
     return spark.createDataFrame([(n, int(counts[n])) for n in RIDERSHIP_OUTPUTS], "table_name string, rows bigint")

@@ -1,4 +1,8 @@
-"""Table writes: full replacement, partitioned facts, single-partition backfill, views."""
+"""Table writes: single-partition backfill, stored-table reads and session views.
+
+Whole-table replacement goes through :class:`transitlake.sources.store.TableCatalog`,
+which writes each version to a new folder and publishes it by a ledger commit.
+"""
 
 from __future__ import annotations
 
@@ -9,20 +13,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Replace the data and schema of the table at ``path``; returns the rows written.
-
-    Rows are counted while they are written (an observed metric), so the
-    table is not scanned a second time to report its size.
-    """
-    obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return int(obs.get["rows"])
-
-
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
     """Overwrite only the partitions present in ``df``; every other partition stays as it is."""
     obs = Observation()
