@@ -20,7 +20,7 @@ from transitlake.operators.joins import lookup_join
 from transitlake.operators.manifest import accepted_files, classify_landed_files
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
 from transitlake.session import run_folder
-from transitlake.sources.sinks import read_stored, replace_partitions
+from transitlake.sources.sinks import publish_view, read_stored, replace_partitions
 from transitlake.sources.store import REPLACE, LedgerStore, TableCatalog
 
 RAW_FEEDS = "raw_feeds"
@@ -263,10 +263,10 @@ def refresh_register(spark: SparkSession, folder: str, root: str | None = None)
         "operators": register.dim_operator(raw["operator_snapshots"]),
     }
     catalog = TableCatalog(spark, root)
-    counts = {}
+    staged = {}
     for name, df in built.items():
-        counts[name] = catalog.replace(f"conformed/{name}", df)
-    stored = {name: catalog.read(f"conformed/{name}") for name in built}
+        staged[name] = catalog.stage(f"conformed/{name}", df)
+    stored = {name: spark.read.parquet(staged[name][1]) for name in built}
     dimensions = {
         "dim_stop_or_interchange": dims.dim_stop_or_interchange(stored["stops"], stored["interchanges"]),
         "dim_line_group": dims.dim_line_group(stored["lines"]),
@@ -275,8 +275,11 @@ def refresh_register(spark: SparkSession, folder: str, root: str | None = None)
         "dim_fare_category": dims.dim_fare_category(spark),
     }
     for name, df in dimensions.items():
-        counts[name] = catalog.replace(f"dims/{name}", df)
-    catalog.replace("reports/audit_freshness", reports.audit_freshness(raw))
+        staged[name] = catalog.stage(f"dims/{name}", df)
+    freshness = catalog.stage("reports/audit_freshness", reports.audit_freshness(raw))
+    # every table of the refresh comes into force together
+    catalog.publish([*staged.values(), freshness])
+    counts = {name: rows for name, (_, _, rows) in staged.items()}
     return spark.createDataFrame([(n, counts[n]) for n in REGISTER_OUTPUTS], "table_name string, rows bigint")
 
 
@@ -308,18 +311,33 @@ def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None)
         counts[name] = store.committed_rows(feed)
     catalog = TableCatalog(spark, root)
     conformed_names = dict(zip(V.FEEDS, RIDERSHIP_OUTPUTS[4:8]))
+    staged = {}
     for feed, name in conformed_names.items():
-        counts[name] = catalog.replace(f"conformed/{name}", feeds.CONFORMERS[feed](raw[feed]), ["period_label"])
-    stored = {name: catalog.read(f"conformed/{name}") for name in conformed_names.values()}
+        staged[name] = catalog.stage(f"conformed/{name}", feeds.CONFORMERS[feed](raw[feed]), ["period_label"])
+    stored = {name: spark.read.parquet(staged[name][1]) for name in conformed_names.values()}
     daily = facts.fact_daily_validations(stored["rail_counts"], stored["surface_counts"])
     profile = facts.fact_hourly_profile(stored["rail_profile"], stored["surface_profile"])
-    counts["fact_daily_validations"] = catalog.replace("facts/fact_daily_validations", daily, ["network_mode"])
-    counts["fact_hourly_profile"] = catalog.replace("facts/fact_hourly_profile", profile, ["network_mode"])
+    staged["fact_daily_validations"] = catalog.stage("facts/fact_daily_validations", daily, ["network_mode"])
+    staged["fact_hourly_profile"] = catalog.stage("facts/fact_hourly_profile", profile, ["network_mode"])
     # the register refresh writes this dimension; on a root it has not run on
     # yet, the same dimension is built from the snapshot tables (and kept)
-    if catalog.path("dims/dim_stop_or_interchange") is None:
-        catalog.replace("dims/dim_stop_or_interchange", dims.dim_stop_or_interchange(layers.stops, layers.interchanges))
-    points = catalog.read("dims/dim_stop_or_interchange")
+    points_path = catalog.path("dims/dim_stop_or_interchange")
+    extra = []
+    if points_path is None:
+        extra.append(catalog.stage("dims/dim_stop_or_interchange", dims.dim_stop_or_interchange(layers.stops, layers.interchanges)))
+        points_path = extra[-1][1]
+    extra.append(catalog.stage("reports/audit_null_keys", reports.audit_null_keys({
+        "rail_counts": (stored["rail_counts"], "point_id"),
+        "surface_counts": (stored["surface_counts"], "line_group_id"),
+        "rail_profile": (stored["rail_profile"], "point_id"),
+        "surface_profile": (stored["surface_profile"], "line_group_id"),
+    })))
+    extra.append(catalog.stage("reports/audit_period_coverage",
+                               reports.audit_period_coverage({f: raw[f] for f in V.FEEDS if raw[f] is not None})))
+    extra.append(catalog.stage("reports/rejected_files", rejected_files(layers.landed)))
+    # every table of the refresh comes into force together, then the views are published over them
+    catalog.publish([*staged.values(), *extra])
+    points = spark.read.parquet(points_path)
     fact_daily = catalog.read("facts/fact_daily_validations")
     fact_profile = catalog.read("facts/fact_hourly_profile")
     views = {
@@ -328,17 +346,6 @@ def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None)
         "kpi_hourly_profile": kpis.kpi_hourly_profile(fact_profile),
     }
     for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    catalog.replace(
-        "reports/audit_null_keys",
-        reports.audit_null_keys({
-            "rail_counts": (stored["rail_counts"], "point_id"),
-            "surface_counts": (stored["surface_counts"], "line_group_id"),
-            "rail_profile": (stored["rail_profile"], "point_id"),
-            "surface_profile": (stored["surface_profile"], "line_group_id"),
-        }),
-    )
-    catalog.replace("reports/audit_period_coverage",
-                    reports.audit_period_coverage({f: raw[f] for f in V.FEEDS if raw[f] is not None}))
-    catalog.replace("reports/rejected_files", rejected_files(layers.landed))
+        publish_view(view, name)
+    counts.update({name: rows for name, (_, _, rows) in staged.items()})
     return spark.createDataFrame([(n, int(counts[n])) for n in RIDERSHIP_OUTPUTS], "table_name string, rows bigint")
