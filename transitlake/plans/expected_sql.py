@@ -84,6 +84,7 @@ STATEMENTS: dict[str, str] = {
     "suppression_rate_by_stop": "withheld_share_by_stop",
     "schema_drift_report": "filled_columns_by_period",
     "label_mismatch_report": "stop_label_agreement",
+    "ingest_delimited_files": "delimited_feed_rows",
 }
 
 
