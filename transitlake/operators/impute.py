@@ -43,14 +43,20 @@ def _keyed(fact: DataFrame) -> DataFrame:
                        day_class.alias("day_class"))
 
 
-def _level(rows: DataFrame, keys: list[str], tag: str) -> DataFrame:
+def _fine_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Observed sum, observed count and suppressed count per finest group (one pass over the rows)."""
     observed = F.col("validations").isNotNull()
-    stats = rows.groupBy(*keys).agg(
+    return rows.groupBy(*keys).agg(
         F.sum(F.when(observed, F.col("validations"))).cast("double").alias("_s"),
         F.count_if(observed).alias("_n"),
         F.count_if(F.col("is_suppressed")).alias("_k"),
     )
-    return stats.select(
+
+
+def _level(stats: DataFrame, keys: list[str], tag: str) -> DataFrame:
+    """Fitted rate per group of ``keys``; sums and counts of finer groups add up exactly."""
+    rolled = stats.groupBy(*keys).agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_k").alias("_k"))
+    return rolled.select(
         *keys, F.col("_n").alias(f"n_{tag}"),
         _fitted_rate(F.coalesce("_s", F.lit(0.0)), F.col("_n"), F.col("_k")).alias(f"rate_{tag}"),
     )
@@ -62,11 +68,12 @@ def impute_suppressed_counts(fact: DataFrame, min_observed: int = 5) -> DataFram
     fine = ["network_mode", "key", "fare_category", "day_class"]
     mid = ["network_mode", "key", "fare_category"]
     broad = ["network_mode", "fare_category", "day_class"]
-    groups = _level(rows, fine, "fine")
-    # the coarser levels are aggregates of the same rows: adaptive execution
-    # measures them at run time and broadcasts them when they are small
-    groups = groups.join(_level(rows, mid, "mid"), mid, "left")
-    groups = groups.join(_level(rows, broad, "broad"), broad, "left")
+    stats = _fine_stats(rows, fine)
+    groups = _level(stats, fine, "fine")
+    # the coarser levels roll up the same small per-group statistics; adaptive
+    # execution measures them at run time and broadcasts them when they are small
+    groups = groups.join(_level(stats, mid, "mid"), mid, "left")
+    groups = groups.join(_level(stats, broad, "broad"), broad, "left")
     def enough(tag: str) -> Column:
         return F.coalesce(F.col(f"n_{tag}"), F.lit(0)) >= min_observed
 
