@@ -194,3 +194,15 @@ def test_service_days_respect_validity(spark, sf001):
     direct = ridership.conform_surface_counts(spark, sf001).where("line_code IS NOT NULL").agg(
         F.sum(F.coalesce("validations", F.lit(0)))).first()[0]
     assert total == direct
+
+
+def test_imputed_monthly_totals_add_estimates_to_the_lower_bound(spark, sf001):
+    fact = Layers(spark, sf001).fact_daily
+    estimates = impute.impute_suppressed_counts(fact)
+    out = impute.imputed_monthly_by_mode(fact, estimates).collect()
+    published = {(r.month, r.network_mode): r.total_validations for r in ridership.kpi_monthly_by_mode(spark, sf001).collect()}
+    assert {(r.month, r.network_mode): r.observed_total for r in out} == published
+    for r in out:
+        assert r.estimated_rows <= r.suppressed_rows
+        assert r.observed_total <= r.estimated_total <= r.observed_total + 4 * r.suppressed_rows + 1e-6
+    assert sum(r.estimated_rows for r in out) == estimates.count()

@@ -88,3 +88,28 @@ def impute_suppressed_counts(fact: DataFrame, min_observed: int = 5) -> DataFram
         "network_mode", "day", "key", "fare_category", "day_class", "rate",
         expected_below_five(F.col("rate")).alias("estimated_validations"), "estimated_from",
     )
+
+
+def imputed_monthly_by_mode(fact: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Monthly validations per mode with each withheld count replaced by its estimate.
+
+    observed_total counts withheld values as 0 (the published lower bound);
+    estimated_total adds the estimates of the suppressed rows that could be
+    estimated (rows without a day, key or fare have none).
+    """
+    from transitlake.functions import month_start
+
+    observed = fact.groupBy(month_start("day").alias("month"), "network_mode").agg(
+        F.sum(F.coalesce(F.col("validations"), F.lit(0))).cast("bigint").alias("observed_total"),
+        F.count_if(F.col("is_suppressed")).alias("suppressed_rows"),
+    )
+    imputed = estimates.groupBy(month_start("day").alias("month"), "network_mode").agg(
+        F.sum("estimated_validations").alias("imputed_suppressed"), F.count(F.lit(1)).alias("estimated_rows")
+    )
+    out = observed.join(imputed, ["month", "network_mode"], "left")
+    return out.select(
+        "month", "network_mode", "observed_total", "suppressed_rows",
+        F.coalesce("estimated_rows", F.lit(0)).cast("bigint").alias("estimated_rows"),
+        F.coalesce("imputed_suppressed", F.lit(0.0)).alias("imputed_suppressed"),
+        (F.col("observed_total") + F.coalesce("imputed_suppressed", F.lit(0.0))).alias("estimated_total"),
+    )

@@ -231,3 +231,11 @@ def landing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     from transitlake.sources.files import landing_manifest as listing
 
     return listing(spark, folder)
+
+
+def imputed_monthly_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly validations per mode with suppressed counts replaced by their estimates."""
+    from transitlake.operators import impute
+
+    fact = Layers(spark, folder).fact_daily
+    return impute.imputed_monthly_by_mode(fact, impute.impute_suppressed_counts(fact))
