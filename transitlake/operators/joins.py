@@ -16,11 +16,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, row_bo
 
     ``row_bound`` is a known upper bound on its rows (for example the row count
     of the table it is filtered from, which Parquet answers from metadata);
-    without it the check reads at most ``max_rows + 1`` rows.  Beyond the bound
+    without it, or when that bound is too high to decide, the check reads at
+    most ``max_rows + 1`` rows of ``df`` itself.  Beyond the bound
     the plan falls back to a shuffled join that adaptive execution may still
     convert at run time.
     """
-    n = row_bound if row_bound is not None else df.limit(max_rows + 1).count()
+    if row_bound is not None and row_bound <= max_rows:
+        return F.broadcast(df)
+    n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 

@@ -43,14 +43,18 @@ def kpi_monthly_by_fare(fact: DataFrame) -> DataFrame:
     )
 
 
-def rail_validations_with_stop(fact: DataFrame, points: DataFrame, match_granularity: bool = False) -> DataFrame:
+def rail_validations_with_stop(
+    fact: DataFrame, points: DataFrame, match_granularity: bool = False, points_bound: int | None = None
+) -> DataFrame:
     """Rail validations with the name and town of the stop or interchange their key names.
 
     Only keys tagged as stop or interchange are joined, on the id alone as the
     published ranking does: an id present at both granularities matches
     twice.  With ``match_granularity`` the key origin must also equal the
     granularity, so each row matches at most once.  The point dimension is
-    bounded by the register, checked, and broadcast.
+    bounded by the register, checked, and broadcast; ``points_bound`` (for
+    example the raw snapshot row counts) settles the check without
+    computing the dimension first.
     """
     rail = fact.where(
         (F.col("network_mode") == F.lit(V.RAIL))
@@ -59,9 +63,9 @@ def rail_validations_with_stop(fact: DataFrame, points: DataFrame, match_granula
     dim = points.select(F.col("id").alias("point_id"), "granularity", "name", "town")
     if match_granularity:
         dim = dim.withColumn("key_origin", F.col("granularity"))
-        joined = lookup_join(rail, dim, ["point_id", "key_origin"], "inner")
+        joined = lookup_join(rail, dim, ["point_id", "key_origin"], "inner", row_bound=points_bound)
     else:
-        joined = lookup_join(rail, dim, "point_id", "inner")
+        joined = lookup_join(rail, dim, "point_id", "inner", row_bound=points_bound)
     return joined.select(
         "day", "point_id", "key_origin", "fare_category", "validations", "is_suppressed", "granularity", "name", "town"
     )

@@ -112,6 +112,11 @@ class Layers:
     def line_groups(self) -> DataFrame:
         return dims.dim_line_group(self.lines)
 
+    @cached_property
+    def points_bound(self) -> int:
+        """Upper bound on the point dimension: raw stop and interchange rows, from Parquet metadata."""
+        return self.table("stop_snapshots").count() + self.table("interchange_snapshots").count()
+
     @cached_property
     def rail_with_stop(self) -> DataFrame:
-        return kpis.rail_validations_with_stop(self.fact_daily, self.points)
+        return kpis.rail_validations_with_stop(self.fact_daily, self.points, points_bound=self.points_bound)
