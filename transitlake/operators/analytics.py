@@ -269,3 +269,37 @@ def suppression_rate_by_stop(rail_counts: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), suppressed_rows(), total_validations())
         .withColumn("suppressed_share", (F.col("suppressed_rows") / F.col("rows")).cast("double"))
     )
+
+
+def kpi_interchange_monthly(fact: DataFrame, stops: DataFrame, stop_areas: DataFrame, interchanges: DataFrame) -> DataFrame:
+    """Monthly rail validations per interchange, keeping the two key origins apart.
+
+    from_stops rolls stop-level keys up through their stop area; from_interchange_keys
+    counts keys tagged as interchanges that name an existing interchange.  The
+    two are not merged into one figure, since whether a renamed key names a
+    stop or an interchange is not settled.
+    """
+    rail = fact.where(F.col("network_mode") == F.lit(V.RAIL))
+    per_stop = (
+        rail.where(F.col("key_origin") == F.lit(V.ORIGIN_STOP))
+        .groupBy(month_start("day").alias("month"), F.col("point_id").alias("stop_id"))
+        .agg(total_validations("from_stops"))
+    )
+    located = lookup_join(per_stop, stops.select(F.col("id").alias("stop_id"), "stop_area_id"), "stop_id", "inner")
+    located = lookup_join(located, stop_areas.select(F.col("id").alias("stop_area_id"), "interchange_id"), "stop_area_id", "inner")
+    by_stops = located.where(F.col("interchange_id").isNotNull()).groupBy("month", "interchange_id").agg(
+        F.sum("from_stops").cast("bigint").alias("from_stops")
+    )
+    known = interchanges.select(F.col("id").alias("interchange_id")).distinct()
+    by_keys = lookup_join(
+        rail.where(F.col("key_origin") == F.lit(V.ORIGIN_INTERCHANGE))
+        .groupBy(month_start("day").alias("month"), F.col("point_id").alias("interchange_id"))
+        .agg(total_validations("from_interchange_keys")),
+        known, "interchange_id", "inner",
+    )
+    out = by_stops.join(by_keys, ["month", "interchange_id"], "full_outer")
+    return out.select(
+        "month", "interchange_id",
+        F.coalesce("from_stops", F.lit(0)).cast("bigint").alias("from_stops"),
+        F.coalesce("from_interchange_keys", F.lit(0)).cast("bigint").alias("from_interchange_keys"),
+    )

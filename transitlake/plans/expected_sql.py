@@ -85,6 +85,7 @@ STATEMENTS: dict[str, str] = {
     "schema_drift_report": "filled_columns_by_period",
     "label_mismatch_report": "stop_label_agreement",
     "ingest_delimited_files": "delimited_feed_rows",
+    "kpi_interchange_monthly": "interchange_monthly_validations",
 }
 
 

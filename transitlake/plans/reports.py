@@ -239,3 +239,9 @@ def imputed_monthly_by_mode(spark: SparkSession, folder: str) -> DataFrame:
 
     fact = Layers(spark, folder).fact_daily
     return impute.imputed_monthly_by_mode(fact, impute.impute_suppressed_counts(fact))
+
+
+def kpi_interchange_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly rail validations per interchange, from stop-level and interchange-level keys kept apart."""
+    layers = Layers(spark, folder)
+    return analytics.kpi_interchange_monthly(layers.fact_daily, layers.stops, layers.stop_areas, layers.interchanges)
