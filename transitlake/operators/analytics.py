@@ -297,9 +297,14 @@ def kpi_interchange_monthly(fact: DataFrame, stops: DataFrame, stop_areas: DataF
         .agg(total_validations("from_interchange_keys")),
         known, "interchange_id", "inner",
     )
-    out = by_stops.join(by_keys, ["month", "interchange_id"], "full_outer")
+    # rows without a day form one NULL month, so the month is matched NULL-safe
+    s = by_stops.alias("s")
+    k = by_keys.alias("k")
+    cond = F.col("s.month").eqNullSafe(F.col("k.month")) & (F.col("s.interchange_id") == F.col("k.interchange_id"))
+    out = s.join(k, cond, "full_outer")
     return out.select(
-        "month", "interchange_id",
-        F.coalesce("from_stops", F.lit(0)).cast("bigint").alias("from_stops"),
-        F.coalesce("from_interchange_keys", F.lit(0)).cast("bigint").alias("from_interchange_keys"),
+        F.coalesce(F.col("s.month"), F.col("k.month")).alias("month"),
+        F.coalesce(F.col("s.interchange_id"), F.col("k.interchange_id")).alias("interchange_id"),
+        F.coalesce(F.col("s.from_stops"), F.lit(0)).cast("bigint").alias("from_stops"),
+        F.coalesce(F.col("k.from_interchange_keys"), F.lit(0)).cast("bigint").alias("from_interchange_keys"),
     )
