@@ -2,10 +2,11 @@
 
 1. Every text becomes its set of five-word shingles. Texts with equal sets form a
    class, and only the smallest id of a class goes on.
-2. MinHash samples are cut into bands. Their samples are also folded into an odd
-   sketch, a bitmap in which each sample flips one bit: the number of bits in which
-   two sketches differ estimates high similarities closely, so most chance
-   candidates fall away without reading a text.
+2. MinHash samples of independent functions are cut into bands, which propose
+   candidates. A larger number of samples of one function, the least hash of each
+   of 512 bins, is folded into an odd sketch: a bitmap in which each sample flips
+   one bit. The number of bits in which two sketches differ estimates high
+   similarities closely, so most chance candidates fall away without reading a text.
 3. Each document of a band is compared with the smallest id of that band only.
    Links are confirmed on the full shingle sets, and linked documents get a
    common component.
@@ -21,7 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.batches import column, map_texts, slices
@@ -34,9 +35,10 @@ PERCENT = 75
 #: A pair of similarity 0.75 shares no band with probability (1 - 0.75^4)^32, about 5 in a million.
 BANDS, BAND_SAMPLES = 32, 4
 SAMPLES = BANDS * BAND_SAMPLES
-SKETCH_BITS = 512
-#: Sketches of a pair of similarity 0.75 differ in 57 of 512 bits, give or take 9; beyond this many it is no candidate.
-MOST_BITS_APART = 104
+SKETCH_BITS = 1024
+BIN_BITS = 9
+#: How far two sketches may exceed the difference expected at similarity 0.75; its standard deviation is 7 to 9 %.
+SKETCH_MARGIN = 1.3
 WORD_CACHE = 300_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -73,31 +75,49 @@ def shingle_set(text: str, hashes: WordHashes) -> np.ndarray:
     return np.unique(mixed(total))
 
 
-def sampler(seed: int = 7) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:
-    """A function from a shingle set to its band keys and its odd sketch, both as 64-bit integers."""
+def odd_sketch(shingles: np.ndarray) -> tuple[int, np.ndarray]:
+    """Number of samples of a sorted shingle set, one for each bin in use, and their parity bitmap as 64-bit integers."""
+    bins = shingles >> np.uint64(64 - BIN_BITS)
+    least = shingles[np.flatnonzero(np.diff(bins, prepend=bins[:1] + np.uint64(1)))]
+    places = (least % np.uint64(SKETCH_BITS)).astype(np.int64)
+    bits = (np.bincount(places, minlength=SKETCH_BITS) & 1).astype(np.uint8)
+    return len(least), np.packbits(bits).view(np.int64)
+
+
+def maybe_similar(one: str, other: str) -> Column:
+    """Whether the sketches of two sides (structs of n and bits) are as close as those of similar sets can be.
+
+    Of two sets at similarity 0.75, a seventh of all samples flips a bit while
+    few bins hold several shingles, and a quarter once all bins are in use.
+    """
+    bits_apart = sum((F.bit_count(F.col(f"{one}.bits")[k].bitwiseXOR(F.col(f"{other}.bits")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    samples = F.col(f"{one}.n") + F.col(f"{other}.n")
+    flips = samples * (1 / 7 + (1 / 4 - 1 / 7) * samples / 2 ** (BIN_BITS + 1))
+    return bits_apart <= SKETCH_MARGIN * SKETCH_BITS / 2 * (1 - F.exp(-2 * flips / SKETCH_BITS)) + 1
+
+
+def sampler(seed: int = 7) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from a shingle set to its band keys."""
     rng = np.random.default_rng(seed)
     flips = rng.integers(0, 2**32, (SAMPLES, 1), np.uint32)
     factors = rng.integers(0, 2**31, (SAMPLES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
     band_factors = rng.integers(0, 2**63, (BAND_SAMPLES,), np.uint64) * np.uint64(2) + np.uint64(1)
     band_seeds = rng.integers(0, 2**63, (BANDS,), np.uint64)
-    sample_seeds = rng.integers(0, 2**63, (SAMPLES,), np.uint64)
 
-    def sample(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def sample(shingles: np.ndarray) -> np.ndarray:
         low = (shingles >> np.uint64(16)).astype(np.uint32)
         least = np.full(SAMPLES, 2**32 - 1, np.uint32)
         for k in range(0, len(low), 1024):  # blocks that stay in the processor's cache
             least = np.minimum(least, ((low[k : k + 1024] ^ flips) * factors).min(axis=1))
         wide = least.astype(np.uint64)
         bands = mixed((mixed(wide).reshape(BANDS, BAND_SAMPLES) * band_factors).sum(axis=1, dtype=np.uint64) + band_seeds)
-        places = (mixed(wide + sample_seeds) >> np.uint64(40)) % np.uint64(SKETCH_BITS)
-        bits = (np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8)
-        return bands.view(np.int64), np.packbits(bits).view(np.int64)
+        return bands.view(np.int64)
 
     return sample
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per row of ``docs``: id, n_shingles, set_key (equal for equal sets, null for none), bands, sketch."""
+    """Per row of ``docs``: id, n_shingles, set_key (equal for equal sets, null for none), bands, sketch (n, bits)."""
 
     def make() -> Callable[[str], tuple]:
         hashes, sample = WordHashes(), sampler()
@@ -105,13 +125,14 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         def sign(text: str) -> tuple:
             shingles = shingle_set(text, hashes)
             if not len(shingles):
-                return 0, None, None, None
-            return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), *sample(shingles)
+                return 0, None, None, None, None
+            return len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()), sample(shingles), *odd_sketch(shingles)
 
         return sign
 
-    schema = "n_shingles long, set_key binary, bands array<long>, sketch array<long>"
-    return map_texts(docs, id_col, text_col, make, schema).withColumnRenamed(id_col, "id")
+    schema = "n_shingles long, set_key binary, bands array<long>, n long, bits array<long>"
+    made = map_texts(docs, id_col, text_col, make, schema)
+    return made.select(F.col(id_col).alias("id"), "n_shingles", "set_key", "bands", F.struct("n", "bits").alias("sketch"))
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -176,14 +197,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     linkable = signed.where("id is not null and set_key is not null")
     classes = linkable.groupBy("set_key").agg(F.min("id").alias("id"))
     single = linkable.join(classes, ["set_key", "id"], "left_semi")
-    banded = single.select("id", "sketch", F.explode("bands").alias("band"))
+    banded = single.select("id", F.explode("bands").alias("band"))
+    sketches = single.select("id", "sketch")
 
     leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = work.store(banded.join(leaders, "band"), "buckets")
-    apart = lambda one, other: sum((F.bit_count(F.col(one)[k].bitwiseXOR(F.col(other)[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
-    sketches = single.select(F.col("id").alias("leader"), F.col("sketch").alias("leader_sketch"))
-    stars = buckets.where("id <> leader").groupBy("id", "leader").agg(F.first("sketch").alias("sketch")).join(sketches, "leader")
-    pairs = stars.where(apart("sketch", "leader_sketch") <= MOST_BITS_APART).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    leader_sketches = single.select(F.col("id").alias("leader"), F.col("sketch").alias("leader_sketch"))
+    stars = buckets.where("id <> leader").select("id", "leader").distinct().join(sketches, "id").join(leader_sketches, "leader")
+    pairs = stars.where(maybe_similar("sketch", "leader_sketch")).select(F.col("id").alias("a"), F.col("leader").alias("b"))
 
     links, tested = None, None
     while True:
@@ -194,13 +215,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             break
         links = found if links is None else links.union(found)
         labels = work.store(components(links, work), "components")
-        labelled = buckets.join(labels, "id", "left").select("band", "id", "sketch", F.coalesce("component", "id").alias("component"))
+        labelled = buckets.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
         sizes = labelled.groupBy("band", "component").count()
         mixed_bands = sizes.groupBy("band").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1")
-        open_rows = work.store(labelled.join(mixed_bands.drop("n"), "band"), "open")
+        open_rows = work.store(labelled.join(mixed_bands.drop("n"), "band").join(sketches, "id"), "open")
         one, other = open_rows.where("component <> main").alias("one"), open_rows.alias("other")
         across = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.component") != F.col("other.component"))
-                          & (apart("one.sketch", "other.sketch") <= MOST_BITS_APART))
+                          & maybe_similar("one.sketch", "other.sketch"))
         pairs = across.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b"))
         pairs = pairs.distinct().join(tested, ["a", "b"], "left_anti")
 
