@@ -4,7 +4,7 @@
    class, and only the smallest id of a class goes on.
 2. MinHash samples of independent functions are cut into bands, which propose
    candidates. A larger number of samples of one function, the least hash of each
-   of 512 bins, is folded into an odd sketch: a bitmap in which each sample flips
+   of 1024 bins, is folded into an odd sketch: a bitmap in which each sample flips
    one bit. The number of bits in which two sketches differ estimates high
    similarities closely, so most chance candidates fall away without reading a text.
 3. Each document of a band is compared with the smallest id of that band only.
@@ -35,10 +35,10 @@ PERCENT = 75
 #: A pair of similarity 0.75 shares no band with probability (1 - 0.75^4)^32, about 5 in a million.
 BANDS, BAND_SAMPLES = 32, 4
 SAMPLES = BANDS * BAND_SAMPLES
-SKETCH_BITS = 1024
-BIN_BITS = 9
-#: How far two sketches may exceed the difference expected at similarity 0.75; its standard deviation is 7 to 9 %.
-SKETCH_MARGIN = 1.3
+SKETCH_BITS = 2048
+BIN_BITS = 10
+#: How far two sketches may exceed the difference expected at similarity 0.75; its standard deviation is about 6 %.
+SKETCH_MARGIN = 1.22
 WORD_CACHE = 300_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,7 +93,7 @@ def maybe_similar(one: str, other: str) -> Column:
     bits_apart = sum((F.bit_count(F.col(f"{one}.bits")[k].bitwiseXOR(F.col(f"{other}.bits")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
     samples = F.col(f"{one}.n") + F.col(f"{other}.n")
     flips = samples * (1 / 7 + (1 / 4 - 1 / 7) * samples / 2 ** (BIN_BITS + 1))
-    return bits_apart <= SKETCH_MARGIN * SKETCH_BITS / 2 * (1 - F.exp(-2 * flips / SKETCH_BITS)) + 1
+    return bits_apart <= SKETCH_MARGIN * SKETCH_BITS / 2 * (1 - F.exp(-2 * flips / SKETCH_BITS)) + 2
 
 
 def sampler(seed: int = 7) -> Callable[[np.ndarray], np.ndarray]:
