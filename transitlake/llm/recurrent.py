@@ -58,7 +58,7 @@ class GatedNetwork:
 
     def __init__(self, counts: np.ndarray, seed: int = 5):
         rng = np.random.default_rng(seed)
-        share = np.log((counts + 1.0).reshape(CLASSES, CLASS_SIZE))
+        share = np.log((counts + SMOOTHING).reshape(CLASSES, CLASS_SIZE))
         total = np.logaddexp.reduce(share, axis=1)
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
         self.p = {
@@ -155,7 +155,7 @@ class GatedNetwork:
     def fit(self, texts: list[np.ndarray]) -> None:
         """Truncated backpropagation over texts laid end to end in parallel streams, with Adam steps."""
         flat = np.concatenate(texts)
-        streams = max(1, min(STREAMS, len(flat) // WINDOW))
+        streams = max(1, min(STREAMS, len(flat) // (100 * WINDOW)))  # few texts still give enough steps
         steps = len(flat) // streams
         lanes = flat[: steps * streams].reshape(streams, steps).T
         mean = {name: np.zeros_like(value) for name, value in self.p.items()}

@@ -28,7 +28,8 @@ from transitlake.sources.tables import read_table
 #: Bounds of what a model is fitted on: labelled documents, and landmark words.
 TRAINING_DOCUMENTS = 12_000
 LANDMARKS = 96
-LEAST_DOCUMENTS = 4
+#: Least excess of a landmark in toxic documents, in standard deviations; rare words reach 5 by chance.
+LEAST_EXCESS = 6.5
 THRESHOLD = 0.7
 PENALTY = 0.0002
 ORDER, SPAN, DECAY = 4, 6, 0.6
@@ -119,10 +120,10 @@ def sentence_features(text: str, likeness: Likeness) -> np.ndarray:
     """One row per sentence with a suspicious word: its greatest likeness to each landmark."""
     runs = {run for run in SPACED_WORD.findall(text)} if SINGLE_LETTERS.search(text) else set()
     found = list(likeness.suspicious(runs).values())
-    if near := likeness.suspicious(set(text.split())):
+    if likeness.suspicious(set(text.split())):
         for sentence in SENTENCE_END.split(text):
-            if here := [near[token] for token in sentence.split() if token in near]:
-                found.append(np.max(here, axis=0))
+            if here := likeness.suspicious(set(sentence.split())):
+                found.append(np.max(list(here.values()), axis=0))
     return np.array(found) if found else np.zeros((0, likeness.size), np.float32)
 
 
@@ -205,8 +206,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     rate = totals[1] / totals[0]
     counts = examples.mapInArrow(words, "word string, toxic int").groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
     excess = (F.col("t") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-    best = counts.where((F.col("t") >= LEAST_DOCUMENTS) & (F.col("t") > 0.5 * F.col("n"))).orderBy(excess.desc(), "word").limit(LANDMARKS)
-    landmarks = [row["word"] for row in best.collect()]
+    chosen_words = counts.where((excess >= LEAST_EXCESS) & (F.col("t") > 0.5 * F.col("n"))).select("word", excess.alias("excess")).orderBy(F.desc("excess"), "word").limit(LANDMARKS)
+    best = chosen_words.collect()
+    landmarks, excesses = [row["word"] for row in best], np.array([row["excess"] for row in best])
     if not landmarks:
         return ToxicityModel([], np.zeros(0), 0.0, 0.0, float(np.log(rate / (1 - rate))))
 
@@ -214,7 +216,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         likeness = Likeness(landmarks)
         for batch in slices(batches):
             rows = [sentence_features(text, likeness) for text in column(batch, "text")]
-            picked = [r[r.max(axis=1).argmax()].tolist() if len(r) else [0.0] * len(landmarks) for r in rows]
+            picked = [r[(r * excesses).max(axis=1).argmax()].tolist() if len(r) else [0.0] * len(landmarks) for r in rows]
             yield pa.RecordBatch.from_arrays([batch.column(batch.schema.names.index("toxic")), pa.array(picked, pa.list_(pa.float32()))], names=["toxic", "near"])
 
     picked = examples.mapInArrow(worst, "toxic int, near array<float>").toPandas()
