@@ -22,9 +22,9 @@ def clean_day(col: Column | str) -> Column:
     )
     iso = F.try_to_date(t, "yyyy-MM-dd")
     return (
-        F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), long_year)
-        .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$"), short_year)
-        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), iso)
+        F.when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), long_year)
+        .when(t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}\z"), short_year)
+        .when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), iso)
     )
 
 

@@ -37,11 +37,8 @@ def coalesce_aliases(df: DataFrame, names: Sequence[str], numeric: Sequence[str]
 
 def alias_origin(df: DataFrame, aliases: Sequence[tuple[str, str, bool]]) -> Column:
     """Tag which alias gave the key: the origin of the first non-NULL alias, else NULL."""
-    found = [(n, origin) for n, origin, _ in aliases if n in set(df.columns)]
-    out = F.lit(None).cast("string")
-    for n, origin in reversed(found):
-        out = F.when(F.col(n).isNotNull(), F.lit(origin)).otherwise(out)
-    return out
+    marks = [F.when(F.col(name).isNotNull(), origin) for name, origin, _ in aliases if name in df.columns]
+    return F.coalesce(*marks, F.lit(None).cast("string"))
 
 
 def rail_key(df: DataFrame, aliases: Sequence[tuple[str, str, bool]]) -> tuple[Column, Column]:

@@ -9,7 +9,8 @@ from transitlake import values as V
 from transitlake.functions.text import trim_spaces
 
 # A plain decimal number, optionally signed, with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +39,8 @@ def clean_count(col: Column | str) -> tuple[Column, Column]:
     raw = _col(col)
     compact = strip_number_spaces(raw)
     suppressed = F.lower(compact).contains(V.SUPPRESSED_MARKER)
-    value = read_decimal(compact).try_cast("bigint")
+    # whole numbers are read as such, since a double would change those above 2^53
+    value = F.when(compact.rlike(WHOLE_PATTERN), compact.try_cast("bigint")).otherwise(read_decimal(compact).try_cast("bigint"))
     validations = F.when(raw.isNull() | suppressed, F.lit(None).cast("bigint")).otherwise(value)
     is_suppressed = F.when(raw.isNull(), F.lit(None).cast("boolean")).otherwise(suppressed)
     return validations, is_suppressed

@@ -130,7 +130,9 @@ def public_holidays(days: DataFrame) -> DataFrame:
             for offset, name in EASTER_HOLIDAYS
         ])).alias("h")
     )
-    return fixed.unionByName(easter).select("h.day", "h.holiday_name")
+    named = fixed.unionByName(easter).select("h.day", "h.holiday_name")
+    # two holidays may fall on one day
+    return named.groupBy("day").agg(F.array_join(F.array_sort(F.collect_set("holiday_name")), " / ").alias("holiday_name"))
 
 
 def day_type_calendar(days: DataFrame, school_holidays: DataFrame | None = None) -> DataFrame:

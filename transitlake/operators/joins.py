@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.session import run_folder
+
 # Lookups at or below this many rows are broadcast; above it the join shuffles.
 BROADCAST_MAX_ROWS = 500_000
 
@@ -44,9 +46,14 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
 
     The rows are range-partitioned by the sort, each partition is numbered
     locally, and a running total of partition sizes (one row per partition)
-    turns local numbers into global positions.
+    turns local numbers into global positions.  The partitioned rows are written
+    to the shared folder first: sampling could place them differently when they
+    are evaluated again, and positions would then repeat.
     """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    placed = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    path = run_folder(df.sparkSession, "positions")
+    placed.write.parquet(path)
+    sorted_df = df.sparkSession.read.schema(placed.schema).parquet(path)
     sizes = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake import values as V
@@ -27,6 +27,11 @@ RAW_FEEDS = "raw_feeds"
 RAW_REGISTER = "raw_register"
 
 
+def load_time() -> Column:
+    """The present moment as a constant, the same for all rows of a load and in every time zone."""
+    return F.lit(dt.datetime.now(dt.timezone.utc).isoformat()).cast("timestamp")
+
+
 def feed_store(spark: SparkSession, root: str) -> LedgerStore:
     """Raw feed tables, one committed unit per source file name."""
     return LedgerStore(spark, f"{root}/{RAW_FEEDS}", unit_column="source_file").ensure()
@@ -75,12 +80,12 @@ def load_landed_files(
     empty = spark.createDataFrame([], "feed string, source_file string, rows bigint")
     if new_files.isEmpty():
         return empty
-    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    stamp = load_time()
     bound = landed.count()
     run_id = run_id or store.new_run_id()
     runs = []
     for feed, raw in feed_tables.items():
-        rows = _as_text(lookup_join(raw, new_files, "file_id", "inner", row_bound=bound).withColumn("ingested_at", F.lit(stamp)))
+        rows = _as_text(lookup_join(raw, new_files, "file_id", "inner", row_bound=bound).withColumn("ingested_at", stamp))
         runs.append(store.append({feed: rows}, run_id=f"{run_id}-{feed.lower()}"))
     entries = store.ledger().where(F.col("run_id").isin(runs))
     return _report(entries)
@@ -131,12 +136,12 @@ def reload_current_deliveries(store: LedgerStore, landed: DataFrame, feed_tables
         .select("source_file", "file_id", "period_label")
     )
     if not todo.isEmpty():
-        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        stamp = load_time()
         run_id = store.new_run_id()
         counts = []
         bound = landed.count()
         for feed, raw in feed_tables.items():
-            rows = _as_text(lookup_join(raw, todo, "file_id", "inner", row_bound=bound).withColumn("ingested_at", F.lit(stamp)))
+            rows = _as_text(lookup_join(raw, todo, "file_id", "inner", row_bound=bound).withColumn("ingested_at", stamp))
             store.stage(feed, rows, run_id)
             counts.append(store.staged_counts(feed, run_id))
         staged = counts[0]
@@ -204,30 +209,28 @@ def load_register_snapshots(store: LedgerStore, snapshots: Mapping[str, DataFram
     empty = spark.createDataFrame([], "table_name string, ingested_at timestamp_ntz, rows bigint")
     times = None
     for table, rows in snapshots.items():
-        t = rows.select(F.lit(table).alias("table"), "ingested_at").distinct()
+        t = rows.select(F.lit(table).alias("table"), F.col("ingested_at").cast("string").alias("ingested_at")).distinct()
         times = t if times is None else times.unionByName(t)
     if times is None:
         return empty
     done = store.unit_keys()
     pending: dict[str, list] = {}
     for r in times.collect():
-        if (r["table"], str(r["ingested_at"])) not in done and (r["table"], _ntz_text(r["ingested_at"])) not in done:
+        if (r["table"], r["ingested_at"]) not in done:
             pending.setdefault(r["table"], []).append(r["ingested_at"])
     if not pending:
         return empty
-    frames = {table: snapshots[table].where(F.col("ingested_at").isin(*stamps)) for table, stamps in pending.items()}
+    # the times travel as text, because a datetime literal would be read in the zone of the machine that plans the query
+    frames = {
+        table: snapshots[table].where(F.col("ingested_at").isin(*(F.lit(t).cast(snapshots[table].schema["ingested_at"].dataType) for t in stamps)))
+        for table, stamps in pending.items()
+    }
     run_id = store.append(frames)
     return store.run_entries(run_id).select(
         F.col("table").alias("table_name"), F.col("unit").cast("timestamp_ntz").alias("ingested_at"), "rows"
     )
 
 
-def _ntz_text(value) -> str:
-    """A snapshot time as Spark writes a timestamp without time zone as text."""
-    text = value.isoformat(sep=" ")
-    return text.rstrip("0").rstrip(".") if "." in text else text
-
-
 def ingest_register_snapshots(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Append the register snapshots of ``folder`` not yet loaded into the raw tables under ``root``."""
     layers = Layers(spark, folder)

@@ -54,10 +54,11 @@ def upsert_register_latest(spark: SparkSession, folder: str, root: str | None =
 
     snapshots = Layers(spark, folder).table("stop_snapshots")
     root = root or run_folder(spark, "upsert")
-    times = [r[0] for r in snapshots.select("ingested_at").distinct().orderBy("ingested_at").collect()]
+    as_text = F.col("ingested_at").cast("string").alias("t")  # a datetime would be read in the planning machine's zone
+    times = [r["t"] for r in snapshots.select("ingested_at").distinct().orderBy("ingested_at").select(as_text).collect()]
     held = None
     for i, t in enumerate(times):
-        batch = with_rank_columns(snapshots.where(F.col("ingested_at") == F.lit(t)), STOP)
+        batch = with_rank_columns(snapshots.where(F.col("ingested_at") == F.lit(t).cast(snapshots.schema["ingested_at"].dataType)), STOP)
         path = f"{root}/stops/version={i:06d}"
         merge_latest(held, batch, STOP).write.mode("overwrite").parquet(path)
         held = spark.read.parquet(path)

@@ -29,11 +29,11 @@ def start_feed_loads(
         rows = stream.join(lookup, "file_id", "inner")
 
         def commit(batch: DataFrame, batch_id: int, feed: str = feed) -> None:
-            stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+            stamp = dt.datetime.now(dt.timezone.utc).isoformat()
             run_id = f"{feed.lower()}-batch-{batch_id:012d}"
             staged = batch.select(
                 *[F.col(c) if c == "file_id" else F.col(c).cast("string").alias(c) for c in batch.columns],
-                F.lit(stamp).alias("ingested_at"),
+                F.lit(stamp).cast("timestamp").alias("ingested_at"),
             )
             store.stage(feed, staged, run_id)
             store.commit(store.staged_counts(feed, run_id), run_id)
