@@ -192,6 +192,18 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def least_held_count(counts: DataFrame) -> int:
+    """The least count for which at most ``HELD_WORDS`` words are as frequent; found from how many words have each count."""
+    up_to = F.least(F.col("n"), F.lit(10_000)).alias("n")  # at most 10,000 rows; few words are more frequent
+    words, least = 0, 10_001
+    for row in counts.groupBy(up_to).agg(F.count("*").alias("words")).orderBy(F.desc("n")).collect():
+        words += row["words"]
+        if words > HELD_WORDS:
+            break
+        least = row["n"]
+    return least
+
+
 def document_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10-probability of every document, one row per input row.
 
@@ -209,7 +221,8 @@ def document_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     counts = work.store(count_words(training), "counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     group = (F.lit(1) + F.pmod(F.crc32(F.substring("word", 1, 2)), F.lit(GROUPS))).cast("int")
-    held = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
+    held = counts.where(F.col("n") >= least_held_count(counts)).collect()
+    held.sort(key=lambda row: (-row["n"], row["word"]))
     words = [bytes(row["word"]) for row in held]
     held_counts = np.array([row["n"] for row in held] + [0], float)
     own = [k for k, word in enumerate(words) if word != END][: CLASSES * CLASS_SIZE - 1 - GROUPS]
@@ -246,8 +259,9 @@ def document_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             network.fit(texts)
         yield pa.RecordBatch.from_arrays([pa.array(list(network.p)), pa.array([value.astype("<f4").tobytes() for value in network.p.values()])], names=["name", "value"])
 
-    sample = training.orderBy(F.xxhash64("id"), "id").select("text").limit(FITTED_DOCUMENTS)
-    weights = {row["name"]: bytes(row["value"]) for row in sample.coalesce(1).mapInArrow(fit, "name string, value binary").collect()}
+    chosen = work.store(training.select("id").orderBy(F.xxhash64("id"), "id").limit(FITTED_DOCUMENTS), "chosen")
+    sample = training.join(F.broadcast(chosen), "id", "left_semi").repartition(1).sortWithinPartitions("id").select("text")
+    weights = {row["name"]: bytes(row["value"]) for row in sample.mapInArrow(fit, "name string, value binary").collect()}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, held_words = GatedNetwork(output_counts), shared.value
