@@ -10,9 +10,11 @@
 3. Each document of a band is compared with the smallest id of that band only.
    Links are confirmed on the full shingle sets, and linked documents get a
    common component.
-4. Bands that still hold several components are searched again for links between
-   different components, until no new link turns up. So no link is lost, yet the
-   members of a large group are never paired with each other.
+4. Bands that still hold several components are searched once more for links
+   between different components. So no link is lost, yet the
+   members of a large group are never paired with each other. Shingles that a
+   single one of these documents holds cannot be shared, which limits how similar
+   it can be to any other and rules out most pairs before their sketches are read.
 """
 
 from __future__ import annotations
@@ -90,7 +92,8 @@ def maybe_similar(one: str, other: str) -> Column:
     Of two sets at similarity 0.75, a seventh of all samples flips a bit while
     few bins hold several shingles, and a quarter once all bins are in use.
     """
-    bits_apart = sum((F.bit_count(F.col(f"{one}.bits")[k].bitwiseXOR(F.col(f"{other}.bits")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    words_apart = (F.bit_count(F.get(f"{one}.bits", F.lit(k)).bitwiseXOR(F.get(f"{other}.bits", F.lit(k)))) for k in range(SKETCH_BITS // 64))
+    bits_apart = sum(words_apart, F.lit(0))
     samples = F.col(f"{one}.n") + F.col(f"{other}.n")
     flips = samples * (1 / 7 + (1 / 4 - 1 / 7) * samples / 2 ** (BIN_BITS + 1))
     return bits_apart <= SKETCH_MARGIN * SKETCH_BITS / 2 * (1 - F.exp(-2 * flips / SKETCH_BITS)) + 2
@@ -135,6 +138,33 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return made.select(F.col(id_col).alias("id"), "n_shingles", "set_key", "bands", F.struct("n", "bits").alias("sketch"))
 
 
+def unshared_shingles(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Number of shingles that no other of the documents in ``ids`` (id) has: columns set_key, unshared.
+
+    Sets without such shingles have no row.
+    """
+
+    def make() -> Callable[[str], tuple]:
+        hashes = WordHashes()
+
+        def keyed(text: str) -> tuple:
+            shingles = shingle_set(text, hashes)
+            return xxhash.xxh3_128_digest(shingles.tobytes()), shingles.view(np.int64)
+
+        return keyed
+
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(ids, "id", "left_semi")
+    shingles = map_texts(texts, "id", "text", make, "set_key binary, shingles array<long>").select("set_key", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_key").alias("set_key"))
+    return holders.where("n = 1").groupBy("set_key").agg(F.count("*").alias("unshared"))
+
+
+def can_be_similar(one: str, other: str) -> Column:
+    """Whether two sides could reach the similarity if they shared every shingle that either can share."""
+    shared = F.least(F.col(f"{one}.sharable"), F.col(f"{other}.sharable"))
+    return (100 + PERCENT) * shared >= PERCENT * (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles"))
+
+
 def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Those of the stored candidate ``pairs`` (a, b) whose full shingle sets are similar enough."""
     wanted = small_enough(pairs).select(F.explode(F.array("a", "b")).alias("id"))
@@ -206,24 +236,29 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     stars = buckets.where("id <> leader").select("id", "leader").distinct().join(sketches, "id").join(leader_sketches, "leader")
     pairs = stars.where(maybe_similar("sketch", "leader_sketch")).select(F.col("id").alias("a"), F.col("leader").alias("b"))
 
-    links, tested = None, None
-    while True:
-        pairs = work.store(pairs.distinct(), "pairs")
-        found = work.store(similar_pairs(pairs, docs, id_col, text_col), "similar")
-        tested = pairs if tested is None else tested.union(pairs)
-        if links is not None and found.isEmpty():
-            break
-        links = found if links is None else links.union(found)
-        labels = work.store(components(links, work), "components")
-        labelled = buckets.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-        sizes = labelled.groupBy("band", "component").count()
-        mixed_bands = sizes.groupBy("band").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1")
-        open_rows = work.store(labelled.join(mixed_bands.drop("n"), "band").join(sketches, "id"), "open")
-        one, other = open_rows.where("component <> main").alias("one"), open_rows.alias("other")
-        across = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.component") != F.col("other.component"))
-                          & maybe_similar("one.sketch", "other.sketch"))
-        pairs = across.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b"))
-        pairs = pairs.distinct().join(tested, ["a", "b"], "left_anti")
+    pairs = work.store(pairs, "pairs")
+    links = work.store(similar_pairs(pairs, docs, id_col, text_col), "similar")
+    labels = work.store(components(links, work), "components")
+
+    # bands that still hold several components: every pair across them, once, since components only merge from here on
+    labelled = buckets.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    sizes = labelled.groupBy("band", "component").count()
+    mixed_bands = sizes.groupBy("band").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1")
+    open_rows = work.store(labelled.join(mixed_bands.drop("n"), "band"), "open")
+    open_ids = open_rows.select("id").distinct()
+    unshared = unshared_shingles(docs, open_ids, id_col, text_col)
+    sharable = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
+    sets = single.join(open_ids, "id", "left_semi").join(unshared, "set_key", "left").select("id", "n_shingles", sharable.alias("sharable"), "sketch")
+    # few bytes but much work a row, so the rows are spread over all tasks whatever their size
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    open_rows = work.store(open_rows.join(sets, "id").repartition(tasks, "id"), "sketched")
+    one, other = open_rows.where("component <> main").alias("one"), open_rows.alias("other")
+    across = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.component") != F.col("other.component"))
+                      & can_be_similar("one", "other") & maybe_similar("one.sketch", "other.sketch"))
+    across = across.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct()
+    across = work.store(across.join(pairs, ["a", "b"], "left_anti"), "pairs")
+    links = links.union(work.store(similar_pairs(across, docs, id_col, text_col), "similar"))
+    labels = work.store(components(links, work), "components")
 
     of_set = classes.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
     own = F.col("id")
