@@ -84,10 +84,11 @@ def test_redelivered_file_replaces_older_rows(spark, scratch):
 
 def test_backfill_rewrites_one_partition_only(spark, sf0001, scratch):
     before = loads.backfill_period(spark, sf0001, "2015S1", root=scratch).count()
-    base = os.path.join(scratch, loads.RAIL_COUNTS_PATH)
+    base = loads.TableCatalog(spark, scratch).path(loads.RAIL_COUNTS_PATH)
     stamps = {p: os.path.getmtime(os.path.join(base, p)) for p in os.listdir(base) if p.startswith("period_label=")}
     target = "period_label=2015S1"
     others = {p: t for p, t in stamps.items() if p != target}
+    assert others and target in stamps
     files_before = {p: sorted(os.listdir(os.path.join(base, p))) for p in others}
     after = loads.backfill_period(spark, sf0001, "2015S1", root=scratch)
     assert after.count() == before == ridership.conform_rail_counts(spark, sf0001).where("period_label = '2015S1'").count()

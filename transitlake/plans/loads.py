@@ -20,7 +20,7 @@ from transitlake.operators.joins import lookup_join
 from transitlake.operators.manifest import accepted_files, classify_landed_files
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
 from transitlake.session import run_folder
-from transitlake.sources.sinks import publish_view, read_stored, replace_partitions
+from transitlake.sources.sinks import publish_view, read_stored
 from transitlake.sources.store import REPLACE, LedgerStore, TableCatalog
 
 RAW_FEEDS = "raw_feeds"
@@ -62,10 +62,9 @@ def load_landed_files(
     """Append rows of accepted files whose name is not loaded yet; returns rows per (feed, source_file).
 
     Files sharing a new name load together.  Every value stays text, and each
-    row gains source_file, period_label and one ingested_at for the run.  Each
-    feed commits on its own, so a run stopped partway keeps the feeds it
-    committed and leaves nothing of the one it was writing; the next run loads
-    only what is missing.  A rerun with no new file returns no rows and
+    row gains source_file, period_label and one ingested_at for the run.  All
+    feeds commit together, so a run stopped partway leaves nothing visible and
+    the next run loads every file whole.  A rerun with no new file returns no rows and
     changes nothing.  Files that cannot be loaded are skipped (see
     :func:`rejected_files`); with ``strict`` any such file stops the load
     before it writes anything.
@@ -82,13 +81,11 @@ def load_landed_files(
         return empty
     stamp = load_time()
     bound = landed.count()
-    run_id = run_id or store.new_run_id()
-    runs = []
-    for feed, raw in feed_tables.items():
-        rows = _as_text(lookup_join(raw, new_files, "file_id", "inner", row_bound=bound).withColumn("ingested_at", stamp))
-        runs.append(store.append({feed: rows}, run_id=f"{run_id}-{feed.lower()}"))
-    entries = store.ledger().where(F.col("run_id").isin(runs))
-    return _report(entries)
+    frames = {
+        feed: _as_text(lookup_join(raw, new_files, "file_id", "inner", row_bound=bound).withColumn("ingested_at", stamp))
+        for feed, raw in feed_tables.items()
+    }
+    return _report(store.run_entries(store.append(frames, run_id=run_id)))
 
 
 def rejected_files(landed: DataFrame) -> DataFrame:
@@ -181,20 +178,27 @@ RAIL_COUNTS_PATH = "conformed/rail_counts"
 def backfill_period(spark: SparkSession, folder: str, period_label: str | None = None, root: str | None = None) -> DataFrame:
     """Rebuild the stored conformed rail counts of one period, leaving every other period untouched.
 
-    The stored table is partitioned by period label and the rebuild overwrites
-    only the chosen partition.  Without ``period_label`` the latest period is
-    rebuilt.  An unknown period writes nothing.  Returns the period's rows.
+    The table is the one :func:`refresh_ridership` keeps under ``root``; it is
+    built first where it is missing.  The rebuild overwrites only the chosen
+    partition, which becomes empty when the period has no rows any more.
+    Without ``period_label`` the latest period is rebuilt.  An unknown period
+    writes nothing.  Returns the period's rows.
     """
     layers = Layers(spark, folder)
     root = root or run_folder(spark, "backfill")
-    path = f"{root}/{RAIL_COUNTS_PATH}"
-    layers.rail_counts.write.mode("ignore").partitionBy("period_label").parquet(path)
+    catalog = TableCatalog(spark, root)
+    if catalog.path(RAIL_COUNTS_PATH) is None:
+        catalog.replace(RAIL_COUNTS_PATH, layers.rail_counts, ["period_label"])
+    path = catalog.path(RAIL_COUNTS_PATH)
     if period_label is None:
         period_label = layers.rail_counts.agg(F.max("period_label")).first()[0]
     rows = layers.rail_counts.where(F.col("period_label") == F.lit(period_label))
-    replace_partitions(rows, path, ["period_label"])
-    stored = read_stored(spark, path, feeds.RAIL_COUNT_COLUMNS)
-    return stored.where(F.col("period_label") == F.lit(period_label))
+    of_period = F.col("period_label") == F.lit(period_label)
+    stored = read_stored(spark, path, feeds.RAIL_COUNT_COLUMNS).where(of_period)
+    if rows.isEmpty() and stored.isEmpty():
+        return stored
+    rows.drop("period_label").write.mode("overwrite").parquet(f"{path}/period_label={period_label}")
+    return read_stored(spark, path, feeds.RAIL_COUNT_COLUMNS).where(of_period)
 
 
 def load_register_snapshots(store: LedgerStore, snapshots: Mapping[str, DataFrame]) -> DataFrame:

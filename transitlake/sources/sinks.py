@@ -1,4 +1,4 @@
-"""Table writes: single-partition backfill, stored-table reads and session views.
+"""Stored-table reads and session views.
 
 Whole-table replacement goes through :class:`transitlake.sources.store.TableCatalog`,
 which writes each version to a new folder and publishes it by a ledger commit.
@@ -9,21 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-
-
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
-    """Overwrite only the partitions present in ``df``; every other partition stays as it is."""
-    obs = Observation()
-    (
-        df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    return int(obs.get["rows"])
+from pyspark.sql import DataFrame, SparkSession
 
 
 def read_stored(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame | None:

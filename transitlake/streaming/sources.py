@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
     """Read the Parquet files of table ``name`` in ``folder`` as a stream, a few files per micro-batch.
 
-    The table may be one file or several (``name*.parquet``); its schema is
-    read from their footers once, so the stream never infers it.
+    The table may be one file, several (``name*.parquet``) or a folder of part
+    files; its schema is read from their footers once, so the stream never
+    infers it.
     """
-    schema = spark.read.option("pathGlobFilter", f"{name}*.parquet").parquet(folder).schema
+    files = f"{folder}/{name}*.parquet"
+    schema = spark.read.parquet(files).schema
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(files)
     )
