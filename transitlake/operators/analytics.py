@@ -7,7 +7,7 @@ one row per key and calendar day whatever the skew of the feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake import values as V
@@ -308,3 +308,56 @@ def kpi_interchange_monthly(fact: DataFrame, stops: DataFrame, stop_areas: DataF
         F.coalesce(F.col("s.from_stops"), F.lit(0)).cast("bigint").alias("from_stops"),
         F.coalesce(F.col("k.from_interchange_keys"), F.lit(0)).cast("bigint").alias("from_interchange_keys"),
     )
+
+
+WEEKS_A_YEAR = 52
+
+
+def weekday_profile_by_stop(rail_counts: DataFrame, last_day: str | None = None) -> DataFrame:
+    """Validations per rail stop key and weekday (1 is Sunday) over the 52 weeks that end with ``last_day``.
+
+    The default is the latest day of the input.  Every key found in those weeks
+    has seven rows; days without rows count as zero in the mean.
+    """
+    last = F.lit(last_day).cast("date") if last_day else rail_counts.agg(F.max("day")).scalar()
+    year = rail_counts.where(F.col("point_id").isNotNull() & (F.col("day") <= last) & (F.col("day") > F.date_sub(last, 7 * WEEKS_A_YEAR)))
+    daily = year.groupBy("point_id", "day").agg(
+        F.sum(F.coalesce("validations", F.lit(0))).alias("total"), F.count_if("is_suppressed").alias("suppressed")
+    )
+
+    def on(weekday: int, value) -> Column:
+        return F.coalesce(F.sum(F.when(F.dayofweek("day") == weekday, value)), F.lit(0)).cast("bigint")
+
+    weekdays = F.array(*(
+        F.struct(
+            F.lit(k).alias("weekday"), on(k, F.col("total")).alias("total_validations"),
+            on(k, F.col("suppressed")).alias("suppressed_rows"), on(k, F.lit(1)).alias("days"),
+        )
+        for k in range(1, 8)
+    ))
+    rows = daily.groupBy("point_id").agg(weekdays.alias("weekdays")).select("point_id", F.inline("weekdays"))
+    return rows.withColumn("mean_validations", F.col("total_validations") / WEEKS_A_YEAR)
+
+
+def town_yearly_report(rail_counts: DataFrame, points: DataFrame) -> DataFrame:
+    """Rail validations per town and year, with change, share of the region and busiest point.
+
+    A key matches a point of its own granularity only, so no row counts twice.
+    Rows are summed per point and year before they meet the dimension.  Ties
+    for the busiest point go to the smallest id.
+    """
+    yearly = rail_counts.where("day is not null").groupBy(
+        F.col("point_id").alias("id"), F.col("key_origin").alias("granularity"), F.year("day").alias("year")
+    ).agg(F.sum(F.coalesce("validations", F.lit(0))).cast("bigint").alias("total"))
+    busiest = F.min_by(F.struct("id", "name", "total"), F.struct(-F.col("total"), "id", "granularity"))
+    towns = yearly.join(points, ["id", "granularity"]).groupBy("town_code", "year").agg(
+        F.min("town").alias("town"), F.count("*").alias("active_points"), F.sum("total").alias("total_validations"), busiest.alias("busiest")
+    )
+    before = F.sum("total_validations").over(Window.partitionBy("town_code").orderBy("year").rangeBetween(-1, -1))
+    region = F.sum("total_validations").over(Window.partitionBy("year"))
+    total = F.col("total_validations")
+    return towns.select(
+        "town_code", "year", "town", "active_points", "total_validations",
+        F.when(before != 0, (total - before) / before).alias("change_ratio"), F.when(region != 0, total / region).alias("region_share"),
+        F.col("busiest.id").alias("busiest_id"), F.col("busiest.name").alias("busiest_name"), F.col("busiest.total").alias("busiest_total"),
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake import values as V
+from transitlake.functions import trim_spaces
 from transitlake.operators.register import keep_first
 
 DIM_LINE_GROUP_COLUMNS = (
@@ -135,17 +136,35 @@ def public_holidays(days: DataFrame) -> DataFrame:
     return named.groupBy("day").agg(F.array_join(F.array_sort(F.collect_set("holiday_name")), " / ").alias("holiday_name"))
 
 
-def day_type_calendar(days: DataFrame, school_holidays: DataFrame | None = None) -> DataFrame:
+def holiday_periods(periods: DataFrame, kind: str, zone: str | None = None) -> DataFrame:
+    """(start, end, name) of the calendar periods of one kind, in one school zone if given.
+
+    Periods that end before they start cover no day and are left out.
+    """
+    chosen = periods.where((F.upper(trim_spaces("kind")) == F.lit(kind)) & (F.col("start_date") <= F.col("end_date")))
+    if zone is not None:
+        chosen = chosen.where(F.upper(trim_spaces("zone")) == F.lit(zone))
+    return chosen.select(F.col("start_date").alias("start"), F.col("end_date").alias("end"), "name")
+
+
+def days_off(periods: DataFrame) -> DataFrame:
+    """(day, holiday_name) of the public holidays and bridge days in supplied calendar periods."""
+    both = holiday_periods(periods, V.PUBLIC_HOLIDAY).unionByName(holiday_periods(periods, V.BRIDGE_DAY))
+    named = both.select(F.explode(F.sequence("start", "end")).alias("day"), "name")
+    return named.groupBy("day").agg(F.array_join(F.array_sort(F.collect_set("name")), " / ").alias("holiday_name"))
+
+
+def day_type_calendar(days: DataFrame, school_holidays: DataFrame | None = None, holidays: DataFrame | None = None) -> DataFrame:
     """Tag each day with its ridership day type.
 
     JOHV working day outside school holidays, SAHV Saturday outside school
     holidays, JOVS and SAVS the same within school holidays, DIJFP Sundays
     and public holidays.  ``school_holidays`` holds (start, end) date ranges,
-    both inclusive; without it no day is in school holidays.
+    both inclusive; without it no day is in school holidays.  ``holidays``
+    (day, holiday_name) replaces the French public holidays.
     """
     cal = calendar_attributes(days.select("day").distinct())
-    holidays = public_holidays(cal)
-    tagged = cal.join(F.broadcast(holidays), "day", "left")
+    tagged = cal.join(public_holidays(cal) if holidays is None else holidays, "day", "left")
     if school_holidays is not None:
         vacation_days = school_holidays.select(F.explode(F.sequence("start", "end")).alias("day")).distinct()
         tagged = tagged.join(F.broadcast(vacation_days.withColumn("_school", F.lit(True))), "day", "left")

@@ -28,6 +28,25 @@ def line_register_by_code(lines: DataFrame) -> DataFrame:
     return best.drop("ingested_at")
 
 
+def trips_run(scheduled_trips: DataFrame, day_types: DataFrame) -> DataFrame:
+    """Trips that ran per line and period: each runs once on every day of its day type.
+
+    ``day_types`` holds (period_label, day, day_type) for every day of the periods.
+    """
+    timetable = scheduled_trips.groupBy(
+        trim_spaces("line_code").alias("line_code"), "period_label", F.upper(trim_spaces("day_type")).alias("day_type")
+    ).agg(F.count("*").alias("daily"))
+    days = day_types.groupBy("period_label", "day_type").agg(F.count("*").alias("days"))
+    run = timetable.join(days, ["period_label", "day_type"])
+    return run.groupBy("line_code", "period_label").agg(F.sum(F.col("daily") * F.col("days")).alias("trips"))
+
+
+def days_of_periods(labels: DataFrame) -> DataFrame:
+    """(period_label, day) for every day of the periods named in ``labels``."""
+    days = F.sequence(period_start("period_label"), period_end(F.col("period_label")))
+    return labels.select("period_label").distinct().select("period_label", F.explode(days).alias("day"))
+
+
 def service_vs_ridership(surface_counts: DataFrame, lines: DataFrame, scheduled_trips: DataFrame | None = None) -> DataFrame:
     """Validations per line and period against the service the line offered.
 
@@ -60,3 +79,31 @@ def service_vs_ridership(surface_counts: DataFrame, lines: DataFrame, scheduled_
         F.col("trips").alias("scheduled_trips"),
         F.when(F.col("trips") > 0, F.col("total_validations") / F.col("trips")).alias("validations_per_trip"),
     )
+
+
+def hourly_crowding_by_line(surface_counts: DataFrame, surface_profile: DataFrame, scheduled_trips: DataFrame, day_types: DataFrame) -> DataFrame:
+    """Estimated validations per scheduled trip, per line, period, day type and hour band.
+
+    The average day of a line is spread over the hours by its profile.  Hours
+    without a trip keep their estimate, with 0 trips.  A departure past
+    midnight (``25:10``) belongs to the hour it falls in.
+    """
+    key = ["line_code", "period_label", "day_type"]
+    daily = (
+        surface_counts.where("day is not null and line_code is not null")
+        .groupBy("line_code", "period_label", "day").agg(total_validations("total"))
+        .join(day_types.select("day", "day_type"), "day")
+        .groupBy(*key).agg((F.sum("total") / F.count("*")).alias("avg_daily"))
+    )
+    shares = surface_profile.where("share is not null and hour_band is not null").groupBy(*key, "hour_band").agg(F.avg("share").alias("mean_share"))
+    departure = F.when(F.col("departure").rlike(r"^[0-9]{1,2}:[0-9]{2}\z"), F.substring_index("departure", ":", 1).cast("int") % 24)
+    trips = scheduled_trips.groupBy(
+        trim_spaces("line_code").alias("line_code"), "period_label", F.upper(trim_spaces("day_type")).alias("day_type"), departure.alias("hour")
+    ).agg(F.count("*").alias("trips"))
+    hour = F.regexp_extract("hour_band", r"^([0-9]{1,2})H-", 1).try_cast("int")
+    estimate = F.col("avg_daily") * F.col("mean_share") / 100
+    return (
+        daily.join(shares, key).withColumn("hour", hour).join(trips, [*key, "hour"], "left")
+        .select(*key, "hour_band", "avg_daily", "mean_share", estimate.alias("estimated_validations"), F.coalesce("trips", F.lit(0)).alias("trips"))
+        .withColumn("validations_per_trip", F.when(F.col("trips") > 0, F.col("estimated_validations") / F.col("trips")))
+    )

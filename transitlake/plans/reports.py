@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake import values as V
-from transitlake.operators import analytics, feeds, hierarchy, history, register, reports
+from transitlake.operators import analytics, dims, feeds, hierarchy, history, register, reports, service
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
 
 
@@ -192,20 +192,44 @@ def forecast_daily_validations(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_daily_validations(Layers(spark, folder).fact_daily)
 
 
-def day_type_calendar(spark: SparkSession, folder: str, school_holidays: DataFrame | None = None) -> DataFrame:
-    """Day type of every day the ridership feeds cover, from public holidays and school holidays."""
-    from transitlake.operators import dims
+def _day_types(layers: Layers, days: DataFrame) -> DataFrame:
+    """Day type of each ``day`` under the holiday calendar of the folder."""
+    periods = layers.table("calendar_periods")
+    school = dims.holiday_periods(periods, V.SCHOOL_HOLIDAY, V.SCHOOL_ZONE)
+    return dims.day_type_calendar(days, school, dims.days_off(periods))
 
+
+def day_type_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Day type of every day the ridership feeds cover, from the supplied holiday calendar."""
+    layers = Layers(spark, folder)
+    return _day_types(layers, dims.calendar_between(layers.fact_daily.select("day")))
+
+
+def service_vs_ridership(spark: SparkSession, folder: str) -> DataFrame:
+    """Surface validations per line and period against the trips and service days of the line."""
     layers = Layers(spark, folder)
-    return dims.day_type_calendar(dims.calendar_between(layers.fact_daily.select("day")), school_holidays)
+    timetable = layers.table("scheduled_trips")
+    days = service.days_of_periods(timetable)
+    trips = service.trips_run(timetable, days.join(_day_types(layers, days).select("day", "day_type"), "day"))
+    return service.service_vs_ridership(layers.surface_counts, layers.table("line_snapshots"), trips)
+
+
+def hourly_crowding_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated passengers per scheduled trip, for each hour of each bus and tram line."""
+    layers = Layers(spark, folder)
+    day_types = _day_types(layers, dims.calendar_between(layers.surface_counts.select("day")))
+    return service.hourly_crowding_by_line(layers.surface_counts, layers.surface_profile, layers.table("scheduled_trips"), day_types)
+
 
+def weekday_profile_by_stop(spark: SparkSession, folder: str, last_day: str | None = None) -> DataFrame:
+    """Mean validations per weekday and rail stop key over the 364 days up to ``last_day``."""
+    return analytics.weekday_profile_by_stop(Layers(spark, folder).rail_counts, last_day)
 
-def service_vs_ridership(spark: SparkSession, folder: str, scheduled_trips: DataFrame | None = None) -> DataFrame:
-    """Surface validations per line and period against the line's service days in the register."""
-    from transitlake.operators import service
 
+def town_yearly_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rail ridership of each town and year: total, change, share of the region and busiest stop."""
     layers = Layers(spark, folder)
-    return service.service_vs_ridership(layers.surface_counts, layers.table("line_snapshots"), scheduled_trips)
+    return analytics.town_yearly_report(layers.rail_counts, layers.points)
 
 
 def rejected_landed_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,3 +99,7 @@ RAW_FEED_COLUMNS = (
     "categorie_titre", "nb_vald", "cat_jour", "trnc_horr_60", "pourc_validations", "pourcentage_validations",
     "code_tlb_trns", "code_tlb_res", "code_tlb_lign",
 )
+
+# Kinds of period in the holiday calendar, and the school zone of the Paris region.
+SCHOOL_HOLIDAY, PUBLIC_HOLIDAY, BRIDGE_DAY = "VACANCES", "FERIE", "PONT"
+SCHOOL_ZONE = "C"
