@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from transitlake.llm import (
     bpe, decontaminate, htmltext, neardup, quality, recurrent, toolcalls, toxicity, urlfilter, warc,
@@ -178,6 +179,19 @@ def test_likelihood_counts_and_learns(spark):
     assert len(rows) == len(texts) and sum(row["score"] for row in rows) > sum(row["base_score"] for row in rows)
 
 
+def test_likelihood_learns_from_every_document(spark, monkeypatch):
+    texts = [prose(k % 50, 6) for k in range(3400)]
+    last = [row["id"] for row in spark.range(3400).orderBy(F.xxhash64("id").desc()).limit(300).collect()]
+    turned = list(texts)
+    for k in last:  # the same words in another order, so that all counts stay
+        turned[k] = " ".join(reversed(texts[k].split()))
+    score = lambda texts: {row["doc_id"]: row for row in recurrent.document_likelihood(documents(spark, texts)).where("held_out").collect()}
+    one, other = score(texts), score(turned)
+    assert sum(abs(one[k]["score"] - other[k]["score"]) for k in one if k not in last) > 0.1
+    monkeypatch.setattr(recurrent, "SHARD_TOKENS", 5_000)  # several copies of the network
+    assert sum(row["score"] for row in score(texts).values()) > sum(row["base_score"] for row in one.values())
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")

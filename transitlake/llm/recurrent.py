@@ -4,8 +4,9 @@ Word counts come from all training documents. The network predicts the frequent
 words one by one and every other word by its group, formed from its first two
 bytes; within a group a word has its share of the counts. The output is factored
 into classes, so a prediction costs two small softmaxes. The network is trained by
-truncated backpropagation and then reads each document from start to end, carrying
-its state from window to window.
+truncated backpropagation on all training documents: they are dealt into shards, a
+copy of the network learns from each, and the copies are averaged after every pass.
+It then reads each document from start to end, carrying its state from window to window.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ CLASSES, CLASS_SIZE = 32, 32
 GROUPS = 64
 UNITS = 16
 WINDOW = 16
-#: Documents that the network's weights are fitted on; counts are taken from all training documents.
-FITTED_DOCUMENTS = 3_000
+#: Tokens, on average, that one copy of the network learns from in a pass; more text makes more copies.
+SHARD_TOKENS = 1_000_000
 STREAMS, EPOCHS, RATE = 96, 3, 0.008
 #: Words whose counts every task holds; the counts of all others are joined.
 HELD_WORDS = 200_000
@@ -122,7 +123,8 @@ class GatedNetwork:
             after = np.where((word == 0)[:, None], 0, after).astype(np.float32)  # a new text starts from nothing
             steps.append((h, word, z, r, new, u))
             h = after
-        states, targets = np.concatenate([s[0] for s in steps]), words.reshape(-1)
+        order = np.argsort(words.reshape(-1) // CLASS_SIZE, kind="stable")
+        states, targets = np.concatenate([s[0] for s in steps])[order], words.reshape(-1)[order]
         kind, place = np.divmod(targets, CLASS_SIZE)
         rows, scale = np.arange(len(targets)), np.float32(1 / len(targets))
         d = np.exp(states @ p["class"] + p["class_bias"])
@@ -130,15 +132,18 @@ class GatedNetwork:
         d[rows, kind] -= 1
         d *= scale
         g["class"], g["class_bias"], up = states.T @ d, d.sum(axis=0), d @ p["class"].T
-        for c in np.unique(kind):
-            own = np.flatnonzero(kind == c)
+        ends = np.searchsorted(kind, np.arange(CLASSES + 1))
+        for c in np.flatnonzero(np.diff(ends)):
+            own = slice(ends[c], ends[c + 1])
             d = np.exp(states[own] @ p["word"][c] + p["word_bias"][c])
             d /= d.sum(axis=1, keepdims=True)
-            d[np.arange(len(own)), place[own]] -= 1
+            d[rows[: len(d)], place[own]] -= 1
             d *= scale
             g["word"][c], g["word_bias"][c] = states[own].T @ d, d.sum(axis=0)
             up[own] += d @ p["word"][c].T
-        up = up.reshape(len(words), -1, UNITS)
+        unsorted = np.empty_like(up)
+        unsorted[order] = up
+        up = unsorted.reshape(len(words), -1, UNITS)
         back, inputs = np.zeros_like(h), []
         for t in range(len(words) - 1, -1, -1):
             before, word, z, r, new, u = steps[t]
@@ -149,28 +154,65 @@ class GatedNetwork:
             inputs.append(np.hstack([d_z, d_r, d_new]))
             g["state"] += before.T @ d_u
             back = back * z + d_u @ p["state"].T + up[t]
-        np.add.at(g["words"], words[::-1].reshape(-1), np.concatenate(inputs))
+        read = words[::-1].reshape(-1)
+        order = np.argsort(read, kind="stable")
+        found, starts = np.unique(read[order], return_index=True)
+        g["words"][found] = np.add.reduceat(np.concatenate(inputs)[order], starts)
         return g, h
 
-    def fit(self, texts: list[np.ndarray]) -> None:
-        """Truncated backpropagation over texts laid end to end in parallel streams, with Adam steps."""
+    def fit(self, texts: list[np.ndarray], epoch: int) -> None:
+        """One pass of truncated backpropagation over texts laid end to end in parallel streams, with Adam steps."""
         flat = np.concatenate(texts)
         streams = max(1, min(STREAMS, len(flat) // (100 * WINDOW)))  # few texts still give enough steps
         steps = len(flat) // streams
         lanes = flat[: steps * streams].reshape(streams, steps).T
         mean = {name: np.zeros_like(value) for name, value in self.p.items()}
         spread = {name: np.zeros_like(value) for name, value in self.p.items()}
-        total, count = EPOCHS * -(-steps // WINDOW), 0
-        for _ in range(EPOCHS):
-            h = np.zeros((streams, UNITS), np.float32)
-            for begin in range(0, steps, WINDOW):
-                g, h = self.gradients(h, lanes[begin : begin + WINDOW])
-                count += 1
-                rate = RATE * (1 - 0.9 * count / total)
-                for name, value in g.items():
-                    mean[name] += 0.1 * (value - mean[name])
-                    spread[name] += 0.01 * (value * value - spread[name])
-                    self.p[name] -= rate * (mean[name] / (1 - 0.9**count)) / (np.sqrt(spread[name] / (1 - 0.99**count)) + 1e-6)
+        windows, h = -(-steps // WINDOW), np.zeros((streams, UNITS), np.float32)
+        for count in range(1, windows + 1):
+            g, h = self.gradients(h, lanes[(count - 1) * WINDOW : count * WINDOW])
+            rate = RATE * (1 - 0.9 * (epoch + count / windows) / EPOCHS)
+            for name, value in g.items():
+                mean[name] += 0.1 * (value - mean[name])
+                spread[name] += 0.01 * (value * value - spread[name])
+                self.p[name] -= rate * (mean[name] / (1 - 0.9**count)) / (np.sqrt(spread[name] / (1 - 0.99**count)) + 1e-6)
+
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([value.reshape(-1) for value in self.p.values()])
+
+    def load(self, weights: np.ndarray) -> None:
+        """Take over weights as :meth:`weights` gives them."""
+        ends = np.cumsum([value.size for value in self.p.values()])[:-1]
+        parts = np.split(weights.astype(np.float32), ends)
+        self.p = {name: part.reshape(value.shape) for (name, value), part in zip(self.p.items(), parts, strict=True)}
+
+
+def fit_in_shards(texts: DataFrame, shards: int, output_counts: np.ndarray) -> np.ndarray:
+    """Weights of a network fitted on all ``texts``: shard (below ``shards``), place (their order), numbers (16-bit word numbers).
+
+    In each pass, one task per shard trains a copy of the network on the texts
+    of its shard; the next pass starts from the copies' mean, weighted by tokens.
+    """
+    spark, weights = texts.sparkSession, GatedNetwork(output_counts).weights()
+    dealt = texts.repartitionById(shards, "shard").sortWithinPartitions("place").select("numbers")
+    for epoch in range(EPOCHS):
+        start = spark.sparkContext.broadcast(weights)
+
+        def learn(batches: Iterator[pa.RecordBatch], start=start, epoch=epoch) -> Iterator[pa.RecordBatch]:
+            own = [np.frombuffer(numbers, "<u2").astype(np.int32) for batch in batches for numbers in column(batch, "numbers")]
+            if own:
+                network = GatedNetwork(output_counts)
+                network.load(start.value)
+                network.fit(own, epoch)
+                learnt = network.weights().astype(float)
+                tokens = np.full(len(learnt), sum(map(len, own)), float)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(learnt), dtype=np.int32)), pa.array(learnt * tokens), pa.array(tokens)], names=["slot", "value", "tokens"])
+
+        learnt = dealt.mapInArrow(learn, "slot int, value double, tokens double").groupBy("slot").agg((F.sum("value") / F.sum("tokens")).alias("value")).toPandas()
+        weights = weights.copy()
+        weights[learnt["slot"].to_numpy()] = learnt["value"].to_numpy()
+    return weights
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -252,20 +294,20 @@ def document_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         number[:-1][at < 0] = [group_of(word) for word in other]
         return at, number, other
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, network = {word: k for k, word in enumerate(shared.value[0])}, GatedNetwork(output_counts)
-        texts = [read(text, places)[1] for batch in batches for text in column(batch, "text")]
-        if texts:
-            network.fit(texts)
-        yield pa.RecordBatch.from_arrays([pa.array(list(network.p)), pa.array([value.astype("<f4").tobytes() for value in network.p.values()])], names=["name", "value"])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = {word: k for k, word in enumerate(shared.value[0])}
+        for batch in slices(batches):
+            numbers = [read(text, places)[1].astype("<u2").tobytes() for text in column(batch, "text")]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(numbers, pa.binary())], names=["place", "numbers"])
 
-    chosen = work.store(training.select("id").orderBy(F.xxhash64("id"), "id").limit(FITTED_DOCUMENTS), "chosen")
-    sample = training.join(F.broadcast(chosen), "id", "left_semi").repartition(1).sortWithinPartitions("id").select("text")
-    weights = {row["name"]: bytes(row["value"]) for row in sample.mapInArrow(fit, "name string, value binary").collect()}
+    shards = max(1, round(total / SHARD_TOKENS))
+    encoded = training.select(F.xxhash64("id", "text").alias("place"), "text").mapInArrow(encode, "place long, numbers binary")
+    encoded = work.store(encoded.withColumn("shard", F.pmod("place", F.lit(shards)).cast("int")), "encoded")
+    weights = fit_in_shards(encoded, shards, output_counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, held_words = GatedNetwork(output_counts), shared.value
-        network.p = {name: np.frombuffer(weights[name], "<f4").reshape(value.shape) if name in weights else value for name, value in network.p.items()}
+        network.load(weights)
         places = {word: k for k, word in enumerate(held_words[0])}
         end_base = base[places[END]] if END in places else base[-1]
         row, ids, texts, made, held_tokens = TaskContext.get().partitionId() << 33, [], [], [], 0
