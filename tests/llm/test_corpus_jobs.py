@@ -9,6 +9,7 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,17 @@ def test_quality_keeps_prose_and_rejects_noise(spark):
     assert [row["doc_id"] for row in quality.keep_good_documents(documents(spark, texts)).collect()] == [0]
 
 
+@pytest.mark.parametrize("lang", ["de", "en", "es", "fr"])
+def test_quality_keeps_long_prose(data_dir, lang):
+    docs, labels = (pq.read_table(data_dir / "sf0.1" / f"{name}.parquet").to_pylist() for name in ("documents", "labels"))
+    good = {row["doc_id"] for row in labels if row["quality"] == 1}
+    words = [word for row in docs if row["lang"] == lang and row["doc_id"] in good for word in row["text"].split()]
+    text = " ".join(random.Random(1).choices(words, k=700_000))
+    judge = quality.CompressionBands().judge()
+    assert all(judge(text[: 2**k].encode())[2] for k in range(16, 23))
+    assert not judge((text[: 2**18] * 8).encode())[2]
+
+
 def test_tokens_equal_the_library_and_decode_back():
     from tokenizers import Tokenizer
 

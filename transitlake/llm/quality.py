@@ -30,14 +30,15 @@ class CompressionBands:
     """Ratios (bytes before / after zstandard) that prose keeps within, by text length.
 
     ``log2_bytes`` are lengths as powers of two; limits between them are
-    interpolated. Texts shorter than ``min_bytes`` are not judged, since a frame
+    interpolated. They go on to twice the compressor's window of 2 MiB, beyond
+    which the ratio of prose stays the same. Texts shorter than ``min_bytes`` are not judged, since a frame
     header dominates them. A document fails if its whole text is outside the
     band, or if more than ``bad_chunk_share`` of its chunks are.
     """
 
-    log2_bytes: tuple[float, ...] = (6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16)
-    lowest: tuple[float, ...] = (0.6, 0.85, 1.0, 1.15, 1.3, 1.4, 1.5, 1.55, 1.6, 1.6, 1.6)
-    highest: tuple[float, ...] = (1.25, 1.42, 1.67, 1.9, 2.1, 2.22, 2.3, 2.4, 2.48, 2.56, 2.64)
+    log2_bytes: tuple[float, ...] = (6, 7, 8, 9, 10, 11, 12, 13, 14, 15, 16, 17, 18, 19, 20, 21, 22)
+    lowest: tuple[float, ...] = (0.6, 0.85, 1.0, 1.15, 1.3, 1.4, 1.5, 1.55, 1.6, 1.6, 1.6, 1.6, 1.6, 1.6, 1.6, 1.6, 1.6)
+    highest: tuple[float, ...] = (1.25, 1.42, 1.67, 1.9, 2.1, 2.22, 2.3, 2.4, 2.48, 2.56, 2.64, 2.72, 2.78, 2.88, 2.91, 2.93, 2.94)
     min_bytes: int = 64
     chunk_bytes: int = 4096
     bad_chunk_share: float = 0.25
