@@ -149,6 +149,7 @@ def test_insults_are_found_with_inserted_characters(spark):
     assert sum(row["predicted"] == (row["doc_id"] % 4 == 0) for row in rows) >= 0.95 * len(rows)
     score = model.scorer()
     assert min(score("oh gro*bnik here"), score("oh grobxnik here"), score("a G R O B N I K here")) > score("all is well")
+    assert min(map(score, ("oh gro.bnik here", "oh gro!bnik here", "oh gro?bnik here", "oh grobnik.Afterwards we left"))) > score("all is well")
     assert score("") == score("all is well")
     assert toxicity.train_toxicity(docs, labels.limit(0)).scorer()("grobnik") < 0.5
 

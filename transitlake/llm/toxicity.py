@@ -42,7 +42,9 @@ PATTERNS = [(0, *rest) for rest in combinations(range(1, SPAN), ORDER - 1)]
 #: Least norm of a word's subsequence weights, by its length.
 WORD_NORMS = np.array([sum(DECAY ** (2 * (p[-1] - ORDER + 1)) * max(0, n - p[-1]) for p in PATTERNS) ** 0.5 for n in range(LONGEST_WORD + 1)]) * 0.999
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
-SENTENCE_END = re.compile(r"[.!?\n]+\s*")
+SENTENCE_END = re.compile(r"[.!?]+(?:\s+|\Z)|\n\s*")
+#: A mark inside a token: put into a word, or the end of a sentence without a space after it.
+INNER_MARK = re.compile(r"(?<=\w)[.!?]+(?=\w)")
 #: Letters spaced out one by one.
 SINGLE_LETTERS = re.compile(r"\b\w\W\w\W\w\W\w\b")
 SPACED_WORD = re.compile(r"(?<!\w)(?:\w[^\w\n]){3,}\w(?!\w)")
@@ -116,13 +118,19 @@ class Likeness:
         return {token: near for token in tokens if (near := self.near[token]) is not None}
 
 
+def tokens_of(text: str) -> set[str]:
+    """What stands between white space, and also the parts of tokens with a mark inside."""
+    tokens = set(text.split())
+    return tokens.union(*map(INNER_MARK.split, tokens)) if INNER_MARK.search(text) else tokens
+
+
 def sentence_features(text: str, likeness: Likeness) -> np.ndarray:
     """One row per sentence with a suspicious word: its greatest likeness to each landmark."""
     runs = {run for run in SPACED_WORD.findall(text)} if SINGLE_LETTERS.search(text) else set()
     found = list(likeness.suspicious(runs).values())
-    if likeness.suspicious(set(text.split())):
+    if likeness.suspicious(tokens_of(text)):
         for sentence in SENTENCE_END.split(text):
-            if here := likeness.suspicious(set(sentence.split())):
+            if here := likeness.suspicious(tokens_of(sentence)):
                 found.append(np.max(list(here.values()), axis=0))
     return np.array(found) if found else np.zeros((0, likeness.size), np.float32)
 
