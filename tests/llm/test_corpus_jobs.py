@@ -141,6 +141,18 @@ def test_pages_follow_their_host(spark):
     assert found[6] == found[7] == ""
 
 
+def test_headings_leads_and_captions_belong_to_the_text(spark):
+    side = "<nav><a href=/>Home</a></nav>"
+    bodies = [f"{side}<article><h1>Title</h1><div class=share>Share</div><div class=entry-content><p>{{}}</div><p>The end</p></article><footer>Imprint</footer>",
+              f"{side}<div class=post><h1>Title</h1><p>A lead</p><div class=text><p>{{}}<figure><img src=x><figcaption>A view</figcaption></figure></div></div><div class=related>More</div>"]
+    rows = [(10 * k + n, f"http://h{k}.org/{n}", f"<html><body>{body.format(prose(n, 900 if n else 20))}</body></html>") for k, body in enumerate(bodies) for n in range(4)]
+    found = {row["page_id"]: row["text"] for row in htmltext.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for n in range(4):
+        text = prose(n, 900 if n else 20)
+        assert found[n] == f"Title {text} The end"
+        assert found[10 + n] == f"Title A lead {text} A view"
+
+
 def test_insults_are_found_with_inserted_characters(spark):
     texts = [prose(k, 60) + (" you grobnik. " if k % 4 == 0 else ". ") + prose(k + 900, 20) for k in range(240)]
     docs, labels = documents(spark, texts), spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(240)], "doc_id long, toxic int")

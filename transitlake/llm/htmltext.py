@@ -2,7 +2,8 @@
 
 Pages of one host share a template. Each page scores its containers by how much
 plain text they hold outside links and boilerplate, and votes for the path of its
-best one, written as tags with their classes, digits generalised. Spark counts the
+best one, written as tags with their classes, digits generalised. The best one is
+first widened to what belongs to it, such as a heading or a lead beside it. Spark counts the
 votes per host, and every page is then extracted again by the winning paths, so a
 page whose own best guess is wrong follows its siblings.
 """
@@ -30,7 +31,7 @@ CONTAINERS = frozenset("html body div section article main td center form aside
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that are never part of an article, by tag and by the words in their class, id or role.
-SIDE_TAGS = frozenset("head title nav footer aside form button menu dialog figcaption".split())
+SIDE_TAGS = frozenset("head title nav footer aside form button menu dialog".split())
 SIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|newsletter|subscribe|popup|modal|overlay|"
     r"nav\w*|menu\w*|breadcrumbs?|sidebar|widget\w*|related|recommend\w*|share|sharing|social|footer|masthead|site-header|"
@@ -38,6 +39,8 @@ SIDE_NAMES = re.compile(
 #: Elements that close an open element of the same kind when they start.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol pre section table ul".split())
+#: The path of an article element.
+ARTICLE = re.compile(r"(?:\A|>)article(?:\.[^>]*)?\Z")
 #: White space of HTML plus the other spaces of Unicode.
 WHITE = re.compile(r"\s+")
 
@@ -129,6 +132,21 @@ def page_blocks(html: str) -> tuple[list[Block], list[str]]:
     return blocks, paths
 
 
+def widened(best: str, blocks: list[Block], paths: list[str]) -> str:
+    """The outermost container path around ``best`` that adds no side matter or links.
+
+    An article element may add some: all its text belongs together, and side
+    matter is left out of the text anyway.
+    """
+    around = [[paths[number] for number in block.path] for block in blocks]
+    inside = next(path for path in around if best in path)
+    for outer in reversed(inside[: inside.index(best)]):
+        added = [block for block, path in zip(blocks, around, strict=True) if outer in path and best not in path]
+        if ARTICLE.search(outer) or not any(b.side or 2 * b.linked >= len(b.text) for b in added):
+            best = outer
+    return best
+
+
 def best_path(blocks: list[Block], paths: list[str]) -> tuple[str, int] | None:
     """The container path that holds most article text, and how much; outer containers pay for what else they hold."""
     gain: dict[str, float] = {}
@@ -139,7 +157,7 @@ def best_path(blocks: list[Block], paths: list[str]) -> tuple[str, int] | None:
         for distance, number in enumerate(reversed(block.path)):
             gain[paths[number]] = gain.get(paths[number], 0.0) + value * 0.98**distance
     best = max(gain.items(), key=lambda item: (item[1], item[0]), default=None)
-    return (best[0], int(best[1])) if best and best[1] > 0 else None
+    return (widened(best[0], blocks, paths), int(best[1])) if best and best[1] > 0 else None
 
 
 def article_text(blocks: list[Block], paths: list[str], winner: str | None) -> str:
