@@ -181,15 +181,29 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         [("c", "1", 1, "find", '{"b": [1, 2], "a": "x"}', None), ("c", "2", 2, "find", '{"a": 3}', "1"), ("c", "3", 3, "find", "[]", "2"),
          ("c", "4", 4, "other", "{}", "5"), ("c", "5", 5, "find", None, "4"), ("c", "1", 9, "find", "{}", None), ("c", None, 1, "find", "{}", None)],
         "conv_id string, call_id string, position int, tool string, arguments string, after string")
-    results = spark.createDataFrame([("1", 2, 'say "hi"'), ("9", 1, "lost")], "call_id string, position int, content string")
+    results = spark.createDataFrame([("c", "1", 2, 'say "hi"'), ("c", "9", 1, "lost")], "conv_id string, call_id string, position int, content string")
     schemas = spark.createDataFrame([("find", "a", "string", True), ("find", "b", "array", False)], "tool string, field string, type string, required boolean")
-    rows = {row["call_id"]: row for row in toolcalls.link_tool_calls(calls, results, schemas).collect()}
+    found = toolcalls.link_tool_calls(calls, results, schemas).orderBy("position").collect()
+    assert [(row["call_id"], row["answered"]) for row in found] == [("1", True), ("2", False), ("3", False), ("4", False), ("5", False), ("1", False)]
+    rows = {row["call_id"]: row for row in reversed(found)}
     assert [rows[k]["depth"] for k in "12345"] == [0, 1, 2, None, None]
     assert rows["1"]["message"] == '{"arguments":{"a":"x","b":[1,2]},"id":"1","name":"find","result":"say \\"hi\\""}'
     assert (rows["1"]["valid"], rows["1"]["copies"], rows["2"]["problems"]) == (True, 2, ["wrong type of a"])
     assert rows["4"]["problems"] == ["circular reference", "unknown tool"]
 
 
+def test_identifiers_may_restart_in_each_conversation(spark):
+    calls = [(c, f"call_{k}", 2 * k, "find", "{}", f"call_{k - 1}" if k > 1 and c != "b" else None) for c in "abc" for k in (1, 2)] + [("a", "call_1", 8, "find", "{}", "call_2")]
+    results = [(c, f"call_{k}", 2 * k + 1, f"{c}{k}") for c in "abc" for k in (1, 2)] + [("a", "call_1", 9, "again")]
+    rows = toolcalls.link_tool_calls(
+        spark.createDataFrame(calls, "conv_id string, call_id string, position int, tool string, arguments string, after string"),
+        spark.createDataFrame(results, "conv_id string, call_id string, position int, content string"),
+        spark.createDataFrame([("find", "a", "string", False)], "tool string, field string, type string, required boolean")).collect()
+    found = {(row["conv_id"], row["position"]): (row["depth"], row["copies"], row["message"].split('"result":')[1]) for row in rows}
+    assert found == {("a", 2): (0, 2, '"a1"}'), ("a", 4): (1, 1, '"a2"}'), ("a", 8): (2, 2, '"again"}'), ("b", 2): (0, 1, '"b1"}'),
+                     ("b", 4): (0, 1, '"b2"}'), ("c", 2): (0, 1, '"c1"}'), ("c", 4): (1, 1, '"c2"}')}
+
+
 def test_likelihood_counts_and_learns(spark):
     texts = [prose(k % 7, 30) for k in range(60)] + [None, "", "Unseen-word"]
     rows = recurrent.document_likelihood(documents(spark, texts)).collect()

@@ -1,6 +1,7 @@
 """Linking the tool calls of conversations to their results, with built-in functions only.
 
-Calls and results are joined by identifier. A call may build on the result of an
+Calls and results are joined by conversation and identifier, since identifiers may
+restart in every conversation. A call may build on the result of an
 earlier one; following those references gives each call its depth, and calls are
 ordered by it. Arguments are checked against the tool's schema, and each call is
 written as one canonical JSON object: keys sorted, no spare white space.
@@ -8,7 +9,7 @@ written as one canonical JSON object: keys sorted, no spare white space.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.tables import Workspace
@@ -35,30 +36,49 @@ def call_depths(calls: DataFrame, work: Workspace) -> DataFrame:
     return state.select("id", F.when(F.col("up").isNull(), F.col("depth")).alias("depth"))
 
 
+def meant_calls(uses: DataFrame, calls: DataFrame, answers: bool) -> DataFrame:
+    """The call (id) that each of ``uses`` (conv_id, call_id, position, what) means, with ``what``; uses without one are left out.
+
+    If calls share the identifier, it is the latest one before the use, or else the
+    first. Answers may have the position of their call, references may not.
+    """
+    own = calls.select("conv_id", "call_id", "position", F.lit(1).alias("turn"), "tie", "id", F.lit(None).cast(uses.schema["what"].dataType).alias("what"))
+    nothing = F.lit(None).cast("long")
+    events = own.union(uses.select("conv_id", "call_id", "position", F.lit(2 if answers else 0), nothing, nothing, "what"))
+    order = Window.partitionBy("conv_id", "call_id").orderBy("position", "turn", "tie", "id")
+    latest = F.last("id", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    first = F.first("id", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return events.withColumn("id", F.coalesce(latest, first)).where("turn <> 1 and id is not null").select("id", "what", "position")
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call identifier, linked with its result, ordered, validated and serialised.
+    """One row per call, linked with its result, ordered, validated and serialised.
 
     ``calls``: conv_id, call_id, position, tool, arguments (JSON text), after
-    (identifier of the call it builds on, or null). ``results``: call_id,
-    position, content. ``schemas``: tool, field, type, required.
+    (identifier of the call in the same conversation that it builds on, or null).
+    ``results``: conv_id, call_id, position, content. ``schemas``: tool, field, type, required.
 
     Returns conv_id, call_id, ``depth``, ``answered``, ``valid``, ``problems``
-    (sorted texts), ``copies`` (calls that share the identifier; the first by
-    position counts) and ``message`` (canonical JSON). Order the calls of a
+    (sorted texts), ``copies`` (calls of the conversation that share the
+    identifier, each with a row and results of its own) and ``message`` (canonical JSON). Order the calls of a
     conversation by depth, then position. Rows without an identifier are left
     out, since nothing can refer to them. Arguments that are null or no JSON
     object are a problem, as are a tool without schema and circular references.
     """
     work = Workspace(calls.sparkSession, "tool-calls")
-    first = F.struct("position", "conv_id", "tool", "arguments", "after")
-    unique = calls.where("call_id is not null").groupBy("call_id").agg(F.min(first).alias("c"), F.count("*").alias("copies"))
-    unique = work.store(unique.select(F.col("call_id").alias("id"), "c.*", "copies"), "calls")
-    answers = results.where("call_id is not null").groupBy(F.col("call_id").alias("id")).agg(F.min(F.struct("position", "content")).alias("answer"))
+    calls = calls.where("call_id is not null").select(
+        "conv_id", "call_id", "position", "tool", "arguments", "after", F.count("*").over(Window.partitionBy("conv_id", "call_id")).alias("copies"))
+    calls = work.store(calls.select("*", F.xxhash64("tool", "arguments", "after").alias("tie"), F.monotonically_increasing_id().alias("id")), "calls")
+    references = calls.where("after is not null").select("conv_id", F.col("after").alias("call_id"), "position", F.col("id").alias("what"))
+    references = meant_calls(references, calls, answers=False).select(F.col("what").alias("id"), F.col("id").alias("after"))
+    given = results.where("call_id is not null").select("conv_id", "call_id", "position", F.struct("content").alias("what"))
+    answers = meant_calls(given, calls, answers=True).groupBy("id").agg(F.min(F.struct("position", "what.content")).alias("answer"))
+    depths = call_depths(work.store(calls.select("id").join(references, "id", "left"), "references"), work)
     fields = F.array_sort(F.collect_set(F.struct("field", "type", "required")))
     schemas = schemas.groupBy("tool").agg(fields.alias("fields"))  # a tool has a handful of fields
 
     linked = (
-        unique.join(answers, "id", "left").join(call_depths(unique.select("id", "after"), work), "id").join(schemas, "tool", "left")
+        calls.join(answers, "id", "left").join(depths, "id").join(schemas, "tool", "left")
         .withColumn("parsed", F.try_parse_json("arguments"))
         .withColumn("given", F.expr("if(startswith(schema_of_variant(parsed), 'OBJECT'), transform_values(from_json(arguments, 'map<string,variant>'), (k, v) -> coalesce(schema_of_variant(v), 'VOID')), null)"))
     )
@@ -74,9 +94,9 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ), p -> p is not null))""")
     quoted = lambda name: F.expr(f"substring(to_json(struct({name} as v)), 6, length(to_json(struct({name} as v))) - 6)")
     message = F.concat(
-        F.lit('{"arguments":'), F.coalesce(F.to_json("parsed"), F.lit("null")), F.lit(',"id":'), quoted("id"),
+        F.lit('{"arguments":'), F.coalesce(F.to_json("parsed"), F.lit("null")), F.lit(',"id":'), quoted("call_id"),
         F.lit(',"name":'), F.coalesce(quoted("tool"), F.lit("null")),
         F.lit(',"result":'), F.when(F.col("answer.content").isNull(), "null").otherwise(quoted("answer.content")), F.lit("}"))
     return linked.withColumn("problems", problems).select(
-        "conv_id", F.col("id").alias("call_id"), "position", "depth", F.col("answer").isNotNull().alias("answered"),
+        "conv_id", "call_id", "position", "depth", F.col("answer").isNotNull().alias("answered"),
         (F.size("problems") == 0).alias("valid"), "problems", "copies", message.alias("message"))
