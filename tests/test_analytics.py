@@ -196,6 +196,19 @@ def test_service_days_respect_validity(spark, sf001):
     assert total == direct
 
 
+def test_suppressed_rows_without_key_fare_or_day_are_estimated(spark):
+    day = dt.date(2024, 1, 2)
+    rows = [(day, "a", "ARRET", None, "NAVIGO", 6, False, "FER")] * 8
+    rows += [(d, key, "ARRET", None, fare, None, True, "FER") for d in (day, None) for key in ("a", None) for fare in ("NAVIGO", None)]
+    fact = spark.createDataFrame(rows, FACT_SCHEMA)
+    estimates = impute.impute_suppressed_counts(fact)
+    found = estimates.collect()
+    assert len(found) == 8 and all(0 < r.estimated_validations < 5 for r in found)
+    assert {r.estimated_from for r in found if r.day and r.key is None} == {"mode_fare_dayclass", "mode_dayclass"}
+    months = impute.imputed_monthly_by_mode(fact, estimates).collect()
+    assert {r.month: (r.suppressed_rows, r.estimated_rows) for r in months} == {dt.date(2024, 1, 1): (4, 4), None: (4, 4)}
+
+
 def test_imputed_monthly_totals_add_estimates_to_the_lower_bound(spark, sf001):
     fact = Layers(spark, sf001).fact_daily
     estimates = impute.impute_suppressed_counts(fact)
@@ -203,6 +216,6 @@ def test_imputed_monthly_totals_add_estimates_to_the_lower_bound(spark, sf001):
     published = {(r.month, r.network_mode): r.total_validations for r in ridership.kpi_monthly_by_mode(spark, sf001).collect()}
     assert {(r.month, r.network_mode): r.observed_total for r in out} == published
     for r in out:
-        assert r.estimated_rows <= r.suppressed_rows
+        assert r.estimated_rows == r.suppressed_rows
         assert r.observed_total <= r.estimated_total <= r.observed_total + 4 * r.suppressed_rows + 1e-6
     assert sum(r.estimated_rows for r in out) == estimates.count()

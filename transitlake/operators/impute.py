@@ -4,8 +4,9 @@ Counts of one (key, fare category, day class) are modelled as Poisson with a
 rate fitted by expectation-maximisation on the censored data: observed counts
 enter as they are, a suppressed count as its expected value below five under
 the current rate.  A group with too few observed counts borrows the rate of
-the key and fare, then of the mode, fare and day class.  Every suppressed
-row gets the expected value below five under its group's rate.
+the key and fare, then of the mode, fare and day class.  A row without a key,
+fare or day borrows the rate of the broader groups whose fields it has, at
+last that of its mode.  Every suppressed row gets the expected value below five under its group's rate.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def _fitted_rate(observed_sum: Column, observed_n: Column, suppressed_n: Column)
 
 def _keyed(fact: DataFrame) -> DataFrame:
     key = F.when(F.col("network_mode") == F.lit(V.RAIL), F.col("point_id")).otherwise(F.col("line_group_id"))
-    day_class = F.when(F.dayofweek("day").isin(1, 7), F.lit("weekend")).otherwise(F.lit("weekday"))
+    day_class = F.when(F.dayofweek("day").isin(1, 7), F.lit("weekend")).when(F.col("day").isNotNull(), F.lit("weekday"))
     return fact.select("network_mode", "day", key.alias("key"), "fare_category", "validations", "is_suppressed",
                        day_class.alias("day_class"))
 
@@ -54,8 +55,8 @@ def _fine_stats(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _level(stats: DataFrame, keys: list[str], tag: str) -> DataFrame:
-    """Fitted rate per group of ``keys``; sums and counts of finer groups add up exactly."""
-    rolled = stats.groupBy(*keys).agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_k").alias("_k"))
+    """Fitted rate per group of ``keys`` without a NULL; sums and counts of finer groups add up exactly."""
+    rolled = stats.dropna(subset=keys).groupBy(*keys).agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_k").alias("_k"))
     return rolled.select(
         *keys, F.col("_n").alias(f"n_{tag}"),
         _fitted_rate(F.coalesce("_s", F.lit(0.0)), F.col("_n"), F.col("_k")).alias(f"rate_{tag}"),
@@ -64,26 +65,34 @@ def _level(stats: DataFrame, keys: list[str], tag: str) -> DataFrame:
 
 def impute_suppressed_counts(fact: DataFrame, min_observed: int = 5) -> DataFrame:
     """One row per suppressed count with its estimated value, the rate used and where it came from."""
-    rows = _keyed(fact).where(F.col("key").isNotNull() & F.col("fare_category").isNotNull() & F.col("day").isNotNull())
+    rows = _keyed(fact)
     fine = ["network_mode", "key", "fare_category", "day_class"]
     mid = ["network_mode", "key", "fare_category"]
     broad = ["network_mode", "fare_category", "day_class"]
     stats = _fine_stats(rows, fine)
-    groups = _level(stats, fine, "fine")
-    # the coarser levels roll up the same small per-group statistics; adaptive
+    groups = stats.select(*fine)
+    # the levels roll up the same small per-group statistics; adaptive
     # execution measures them at run time and broadcasts them when they are small
-    groups = groups.join(_level(stats, mid, "mid"), mid, "left")
-    groups = groups.join(_level(stats, broad, "broad"), broad, "left")
+    levels = {"fine": fine, "mid": mid, "broad": broad, "fare": ["network_mode", "fare_category"],
+              "day": ["network_mode", "day_class"], "mode": ["network_mode"]}
+    for tag, keys in levels.items():
+        groups = groups.join(_level(stats, keys, tag), keys, "left")
+
     def enough(tag: str) -> Column:
         return F.coalesce(F.col(f"n_{tag}"), F.lit(0)) >= min_observed
 
-    rate = F.when(enough("fine"), F.col("rate_fine")).when(enough("mid"), F.col("rate_mid")).otherwise(F.col("rate_broad"))
-    source = F.when(enough("fine"), F.lit("key_fare_dayclass")).when(enough("mid"), F.lit("key_fare")).otherwise(
-        F.lit("mode_fare_dayclass")
-    )
-    chosen = groups.select(*fine, rate.alias("rate"), source.alias("estimated_from"))
+    def pick(fine_value: Column, mid_value: Column, *broader: tuple[str, Column]) -> Column:
+        return F.when(enough("fine"), fine_value).when(enough("mid"), mid_value).otherwise(
+            F.coalesce(*[F.when(F.col(f"rate_{tag}").isNotNull(), value) for tag, value in broader])
+        )
+
+    rate = pick(F.col("rate_fine"), F.col("rate_mid"), *[(tag, F.col(f"rate_{tag}")) for tag in ("broad", "fare", "day", "mode")])
+    source = pick(F.lit("key_fare_dayclass"), F.lit("key_fare"), ("broad", F.lit("mode_fare_dayclass")),
+                  ("fare", F.lit("mode_fare")), ("day", F.lit("mode_dayclass")), ("mode", F.lit("mode")))
+    chosen = groups.select(*[F.col(c).alias(f"_{c}") for c in fine], rate.alias("rate"), source.alias("estimated_from"))
     suppressed = rows.where(F.col("is_suppressed"))
-    out = suppressed.join(chosen, fine, "inner")
+    same_group = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in fine]
+    out = suppressed.join(chosen, same_group, "inner")
     return out.select(
         "network_mode", "day", "key", "fare_category", "day_class", "rate",
         expected_below_five(F.col("rate")).alias("estimated_validations"), "estimated_from",
@@ -94,8 +103,8 @@ def imputed_monthly_by_mode(fact: DataFrame, estimates: DataFrame) -> DataFrame:
     """Monthly validations per mode with each withheld count replaced by its estimate.
 
     observed_total counts withheld values as 0 (the published lower bound);
-    estimated_total adds the estimates of the suppressed rows that could be
-    estimated (rows without a day, key or fare have none).
+    estimated_total adds the estimates of all suppressed rows.  Rows without a
+    day make up a month of their own, NULL.
     """
     from transitlake.functions import month_start
 
@@ -103,10 +112,11 @@ def imputed_monthly_by_mode(fact: DataFrame, estimates: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.col("validations"), F.lit(0))).cast("bigint").alias("observed_total"),
         F.count_if(F.col("is_suppressed")).alias("suppressed_rows"),
     )
-    imputed = estimates.groupBy(month_start("day").alias("month"), "network_mode").agg(
+    imputed = estimates.groupBy(month_start("day").alias("_month"), F.col("network_mode").alias("_mode")).agg(
         F.sum("estimated_validations").alias("imputed_suppressed"), F.count(F.lit(1)).alias("estimated_rows")
     )
-    out = observed.join(imputed, ["month", "network_mode"], "left")
+    same_month = F.col("month").eqNullSafe(F.col("_month")) & F.col("network_mode").eqNullSafe(F.col("_mode"))
+    out = observed.join(imputed, same_month, "left")
     return out.select(
         "month", "network_mode", "observed_total", "suppressed_rows",
         F.coalesce("estimated_rows", F.lit(0)).cast("bigint").alias("estimated_rows"),
