@@ -196,6 +196,16 @@ def test_service_days_respect_validity(spark, sf001):
     assert total == direct
 
 
+def test_forecast_follows_growth_beyond_double(spark):
+    days = [dt.date(2022, 1, 1) + dt.timedelta(days=i) for i in range(730)]
+    rows = [(d, "grown", "ARRET", None, "NAVIGO", 400 if d.year == 2023 else 100, False, "FER") for d in days]
+    rows += [(d, "half", "ARRET", None, "NAVIGO", 1000, False, "FER") for d in days if d.year == 2023 or d.month > 6]
+    out = forecast.forecast_daily_validations(spark.createDataFrame(rows, FACT_SCHEMA), dt.date(2024, 1, 1))
+    mean = {r.key: r.f for r in out.groupBy("key").agg(F.avg("forecast_validations").alias("f")).collect()}
+    assert 1500 < mean["grown"] < 1650  # four times the same quarter, as the year before
+    assert 990 < mean["half"] < 1010  # half a year of missing days is no growth
+
+
 def test_suppressed_rows_without_key_fare_or_day_are_estimated(spark):
     day = dt.date(2024, 1, 2)
     rows = [(day, "a", "ARRET", None, "NAVIGO", 6, False, "FER")] * 8
