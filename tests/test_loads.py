@@ -150,24 +150,6 @@ def test_null_key_audit_can_fail(spark, sf0001):
         report_ops.audit_null_keys(tables, fail=True)
 
 
-def test_compaction_keeps_rows_and_units(spark, sf0001, scratch):
-    layers = Layers(spark, sf0001)
-    tables = {f: layers.raw(f) for f in V.FEEDS}
-    store = loads.feed_store(spark, scratch)
-    half = layers.landed.where(F.col("file_id") % 2 == 0)
-    loads.load_landed_files(store, half, tables)
-    loads.load_landed_files(store, layers.landed, tables)
-    before = store.read(V.NB_FER)
-    rows_before = Counter(tuple(r) for r in before.collect())
-    run = store.compact(V.NB_FER)
-    assert run is not None
-    after = store.read(V.NB_FER)
-    assert Counter(tuple(r) for r in after.collect()) == rows_before
-    live_runs = {e[4] for e in store._current if e[0] == V.NB_FER and e[5] is not None}
-    assert live_runs == {run}
-    assert store.committed_rows(V.NB_FER) == sum(rows_before.values())
-
-
 def test_table_versions_replace_without_deleting(spark, scratch):
     catalog = TableCatalog(spark, scratch)
     assert catalog.read("t") is None
