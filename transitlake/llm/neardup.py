@@ -165,7 +165,7 @@ def can_be_similar(one: str, other: str) -> Column:
     return (100 + PERCENT) * shared >= PERCENT * (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles"))
 
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int = PERCENT) -> DataFrame:
     """Those of the stored candidate ``pairs`` (a, b) whose full shingle sets are similar enough."""
     wanted = small_enough(pairs).select(F.explode(F.array("a", "b")).alias("id"))
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(wanted, "id", "left_semi")
@@ -184,7 +184,7 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str)
                     last = other, shingle_set(other, hashes)
                 first, second = shingle_set(one, hashes), last[1]
                 both = len(np.intersect1d(first, second, assume_unique=True))
-                linked.append(100 * both >= PERCENT * (len(first) + len(second) - both))
+                linked.append(100 * both >= percent * (len(first) + len(second) - both))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return sides.mapInArrow(confirm, pairs.select("a", "b").schema)

@@ -35,3 +35,18 @@ class Workspace:
 def small_enough(stored: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """``stored`` marked for broadcast if its row count, read from Parquet metadata, is within ``rows``; else unchanged."""
     return F.broadcast(stored) if stored.count() <= rows else stored
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``rows`` joined to stored ``groups``, which have one row for each key and the number of its rows in ``n``.
+
+    A key may hold any share of the rows. If there are more than ``most`` groups, those
+    above the ``most``-th part of all rows, which cannot be more than ``most``, are
+    broadcast, so that their rows stay where they are, and only the others are shuffled.
+    """
+    if groups.count() <= most:
+        return rows.join(F.broadcast(groups), key)
+    limit = groups.agg(F.sum("n")).first()[0] // most
+    large = F.broadcast(groups.where(F.col("n") > limit))
+    others = rows.join(large.select(key), key, "left_anti").join(groups.where(F.col("n") <= limit), key)
+    return rows.join(large, key).unionByName(others)
