@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from transitlake import values as V
 from transitlake.operators.joins import lookup_join
 from transitlake.operators.manifest import accepted_files
-from transitlake.plans import loads, ridership
+from transitlake.plans import loads, named, ridership
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
 from transitlake.sources.store import TableCatalog
 
@@ -116,7 +116,7 @@ def test_refreshes_are_idempotent(spark, sf0001, scratch):
     assert rid1 == rid2 and kpi1 == kpi2
     direct = Counter(tuple(r) for r in ridership.kpi_monthly_by_mode(spark, sf0001).collect())
     assert kpi1 == direct
-    for view in loads.KPI_VIEWS:
+    for view in named.VIEWS:
         assert spark.table(view).count() > 0
     counts = dict(rid1)
     assert counts["fact_daily_validations"] == counts["rail_counts"] + counts["surface_counts"]

@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake import values as V
-from transitlake.operators import dims, facts, feeds, kpis, register, reports
+from transitlake.operators import dims, facts, feeds, register, reports
 from transitlake.operators.joins import lookup_join
 from transitlake.operators.manifest import accepted_files, classify_landed_files
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
+from transitlake.plans.named import name_stored_tables
 from transitlake.session import run_folder
-from transitlake.sources.sinks import publish_view, read_stored
+from transitlake.sources.sinks import read_stored
 from transitlake.sources.store import REPLACE, LedgerStore, TableCatalog
 
 RAW_FEEDS = "raw_feeds"
@@ -248,12 +249,12 @@ REGISTER_OUTPUTS = (
 )
 
 
-def refresh_register(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def refresh_register(spark: SparkSession, folder: str, root: str | None = None, database: str | None = None) -> DataFrame:
     """Daily register refresh: append new snapshots, then rebuild conformed tables and dimensions.
 
     Every table is replaced in full with its schema; the returned report has
-    the rows written per table.  A freshness report of the raw tables is
-    stored beside them.  A second run on the same snapshots appends nothing
+    the rows written per table, and all of them can be read by name in
+    ``database``.  A freshness report of the raw tables is stored beside them.  A second run on the same snapshots appends nothing
     and writes the same counts.
     """
     layers = Layers(spark, folder)
@@ -286,6 +287,7 @@ def refresh_register(spark: SparkSession, folder: str, root: str | None = None)
     freshness = catalog.stage("reports/audit_freshness", reports.audit_freshness(raw))
     # every table of the refresh comes into force together
     catalog.publish([*staged.values(), freshness])
+    name_stored_tables(spark, root, database)
     counts = {name: rows for name, (_, _, rows) in staged.items()}
     return spark.createDataFrame([(n, counts[n]) for n in REGISTER_OUTPUTS], "table_name string, rows bigint")
 
@@ -294,15 +296,14 @@ RIDERSHIP_OUTPUTS = (
     "raw_nb_fer", "raw_nb_surface", "raw_profil_fer", "raw_profil_surface", "rail_counts", "surface_counts",
     "rail_profile", "surface_profile", "fact_daily_validations", "fact_hourly_profile",
 )
-KPI_VIEWS = ("kpi_monthly_by_mode", "kpi_rail_stop_totals", "kpi_hourly_profile")
 
 
-def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None, database: str | None = None) -> DataFrame:
     """Quarterly ridership refresh: new files to raw feeds, conformed feeds, facts and KPI views.
 
     Only new accepted files are loaded; the conformed feeds and both facts
     (partitioned by network mode) are replaced in full from the raw feeds, and
-    the three KPIs are published as named views over the stored tables.  The
+    the three KPIs are published as lasting views over the stored tables.  The
     stop dimension comes from the register refresh under the same root, which
     is run first when its table is missing.  Reports of NULL keys, period
     coverage and rejected files are stored beside the tables.  Running it
@@ -328,11 +329,9 @@ def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None)
     staged["fact_hourly_profile"] = catalog.stage("facts/fact_hourly_profile", profile, ["network_mode"])
     # the register refresh writes this dimension; on a root it has not run on
     # yet, the same dimension is built from the snapshot tables (and kept)
-    points_path = catalog.path("dims/dim_stop_or_interchange")
     extra = []
-    if points_path is None:
+    if catalog.path("dims/dim_stop_or_interchange") is None:
         extra.append(catalog.stage("dims/dim_stop_or_interchange", dims.dim_stop_or_interchange(layers.stops, layers.interchanges)))
-        points_path = extra[-1][1]
     extra.append(catalog.stage("reports/audit_null_keys", reports.audit_null_keys({
         "rail_counts": (stored["rail_counts"], "point_id"),
         "surface_counts": (stored["surface_counts"], "line_group_id"),
@@ -344,15 +343,6 @@ def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None)
     extra.append(catalog.stage("reports/rejected_files", rejected_files(layers.landed)))
     # every table of the refresh comes into force together, then the views are published over them
     catalog.publish([*staged.values(), *extra])
-    points = spark.read.parquet(points_path)
-    fact_daily = catalog.read("facts/fact_daily_validations")
-    fact_profile = catalog.read("facts/fact_hourly_profile")
-    views = {
-        "kpi_monthly_by_mode": kpis.kpi_monthly_by_mode(fact_daily),
-        "kpi_rail_stop_totals": kpis.kpi_rail_stop_totals(kpis.rail_validations_with_stop(fact_daily, points)),
-        "kpi_hourly_profile": kpis.kpi_hourly_profile(fact_profile),
-    }
-    for name, view in views.items():
-        publish_view(view, name)
+    name_stored_tables(spark, root, database)
     counts.update({name: rows for name, (_, _, rows) in staged.items()})
     return spark.createDataFrame([(n, int(counts[n])) for n in RIDERSHIP_OUTPUTS], "table_name string, rows bigint")

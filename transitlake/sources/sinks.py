@@ -1,4 +1,4 @@
-"""Stored-table reads and session views.
+"""Stored-table reads.
 
 Whole-table replacement goes through :class:`transitlake.sources.store.TableCatalog`,
 which writes each version to a new folder and publishes it by a ledger commit.
@@ -19,8 +19,3 @@ def read_stored(spark: SparkSession, path: str, columns: Sequence[str] | None =
     except AnalysisException:
         return None
     return df.select(*columns) if columns else df
-
-
-def publish_view(df: DataFrame, name: str) -> None:
-    """Expose a DataFrame to SQL under ``name`` for the session (a view evaluated on read)."""
-    df.createOrReplaceTempView(name)
