@@ -90,3 +90,24 @@ def label_mismatch_report(rail_counts: DataFrame, points: DataFrame) -> DataFram
         "point_id", "granularity", "stop_label", "name", "rows",
         normal_form("stop_label").eqNullSafe(normal_form("name")).alias("same_name"),
     )
+
+
+def orphan_key_candidates(rail_counts: DataFrame, orphans: DataFrame, points: DataFrame) -> DataFrame:
+    """Register points that bear a name used for a rail key which the register lacks.
+
+    ``orphans`` are the unknown keys (key_origin, key). Names compare by their normal
+    form; missing and empty ones match nothing. One row for each key and candidate, or
+    one without a candidate. Labels are counted per key first, so each distinct label
+    is normalised once and rows of a busy key are never joined.
+    """
+    labels = rail_counts.groupBy("key_origin", F.col("point_id").alias("key"), "stop_label").agg(F.count("*").alias("rows"))
+    labels = labels.join(orphans.select("key_origin", "key"), ["key_origin", "key"], "left_semi").withColumn("form", normal_form("stop_label"))
+    totals = labels.groupBy("key_origin", "key").agg(F.sum("rows").alias("orphan_rows"))
+    named = points.where("id is not null").select("granularity", F.col("id").alias("candidate_id"), "name", "town", normal_form("name").alias("form"))
+    matches = labels.groupBy("key_origin", "key", "form").agg(F.sum("rows").alias("matching_rows")).join(named.where("form <> ''"), "form")
+    counts = matches.groupBy("key_origin", "key").agg(F.count("*").alias("candidates"))
+    return totals.join(counts, ["key_origin", "key"], "left").join(matches, ["key_origin", "key"], "left").select(
+        "key_origin", "key", "granularity", "candidate_id", "name", "town",
+        F.coalesce("matching_rows", F.lit(0)).alias("matching_rows"), "orphan_rows",
+        (F.col("candidate_id") == F.col("key")).alias("same_id"), F.coalesce("candidates", F.lit(0)).alias("candidates"),
+    )

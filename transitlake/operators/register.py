@@ -68,7 +68,7 @@ class SnapshotSpec:
 
 
 def _double(name: str) -> Column:
-    return F.col(name).cast("double")
+    return F.col(name).try_cast("double")
 
 
 QUAY = SnapshotSpec(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake import values as V
-from transitlake.operators import analytics, dims, feeds, hierarchy, history, register, reports, service
+from transitlake.operators import (
+    analytics, dims, feeds, hierarchy, history, proximity, register, reports, service,
+)
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
 
 
@@ -269,3 +272,18 @@ def kpi_interchange_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly rail validations per interchange, from stop-level and interchange-level keys kept apart."""
     layers = Layers(spark, folder)
     return analytics.kpi_interchange_monthly(layers.fact_daily, layers.stops, layers.stop_areas, layers.interchanges)
+
+
+def nearest_interchange_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stop's interchange in the register beside the nearest one on the map."""
+    layers = Layers(spark, folder)
+    return proximity.nearest_interchange_audit(layers.stops, layers.stop_areas, layers.interchanges)
+
+
+def orphan_key_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Stops and interchanges whose name is used for a rail key that the register lacks."""
+    layers = Layers(spark, folder)
+    no_groups = spark.createDataFrame([], "line_group_id string")
+    rail = layers.rail_counts.withColumn("line_group_id", F.lit(None).cast("string"))
+    orphans = analytics.orphan_keys_report(rail, layers.stops, layers.interchanges, no_groups)
+    return hierarchy.orphan_key_candidates(layers.rail_counts, orphans, layers.points)
