@@ -159,3 +159,27 @@ def test_table_versions_replace_without_deleting(spark, scratch):
     assert catalog.read("t").count() == 5
     assert os.path.isdir(first) and catalog.path("t") != first
     assert TableCatalog(spark, scratch).read("t").count() == 5
+
+
+def test_new_file_rebuilds_its_period_only(spark, sf0001, scratch):
+    source, root = f"{scratch}/landing", f"{scratch}/root"
+    layers = Layers(spark, sf0001)
+    files = accepted_files(layers.landed).join(layers.raw(V.NB_FER).select("file_id").distinct(), "file_id", "left_semi")
+    late = files.orderBy("period_label", "source_file").first()
+    for table in (*V.FEED_TABLES.values(), "stop_snapshots", "interchange_snapshots"):
+        layers.table(table).write.parquet(f"{source}/{table}.parquet")
+    layers.landed.where(F.col("file_name") != late["source_file"]).write.parquet(f"{source}/landed_files.parquet")
+    loads.refresh_ridership(spark, source, root)
+    before = {table: TableCatalog(spark, root).parts(table) for table in ("conformed/rail_counts", "conformed/surface_counts", "facts/fact_daily_validations")}
+
+    layers.landed.where(F.col("file_name") == late["source_file"]).write.mode("append").parquet(f"{source}/landed_files.parquet")
+    counts = dict(map(tuple, loads.refresh_ridership(spark, source, root).collect()))
+    changed = {
+        table: {unit for unit, part in TableCatalog(spark, root).parts(table).items() if held.get(unit) != part} for table, held in before.items()}
+    period = f"period_label={late['period_label']}"
+    assert changed == {
+        "conformed/rail_counts": {period}, "conformed/surface_counts": set(), "facts/fact_daily_validations": {f"network_mode=FER/{period}"}}
+    full = dict(map(tuple, loads.refresh_ridership(spark, sf0001, f"{scratch}/full").collect()))
+    assert counts == full
+    assert Counter(map(tuple, TableCatalog(spark, root).read("conformed/rail_counts").select("day", "point_id", "validations").collect())) == Counter(
+        map(tuple, ridership.conform_rail_counts(spark, sf0001).select("day", "point_id", "validations").collect()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,27 +12,27 @@ def _null_text():
     return F.lit(None).cast("string")
 
 
-def fact_daily_validations(rail_counts: DataFrame, surface_counts: DataFrame) -> DataFrame:
-    """Daily validations: rail rows carry a point key, surface rows a line group; lineage is dropped."""
+def fact_daily_validations(rail_counts: DataFrame, surface_counts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Daily validations: rail rows carry a point key, surface rows a line group; lineage is dropped, but for ``keep``."""
     rail = rail_counts.select(
         "day", "point_id", "key_origin", _null_text().alias("line_group_id"), "fare_category",
-        "validations", "is_suppressed", "network_mode",
+        "validations", "is_suppressed", "network_mode", *keep,
     )
     surface = surface_counts.select(
         "day", _null_text().alias("point_id"), _null_text().alias("key_origin"), "line_group_id",
-        "fare_category", "validations", "is_suppressed", "network_mode",
+        "fare_category", "validations", "is_suppressed", "network_mode", *keep,
     )
     return rail.unionByName(surface)
 
 
-def fact_hourly_profile(rail_profile: DataFrame, surface_profile: DataFrame) -> DataFrame:
-    """Hourly shares of both modes; the period is dropped, so points recur once per period."""
+def fact_hourly_profile(rail_profile: DataFrame, surface_profile: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Hourly shares of both modes; the period is dropped, unless in ``keep``, so points recur once per period."""
     rail = rail_profile.select(
         "point_id", "key_origin", _null_text().alias("line_group_id"), "day_type", "hour_band", "share",
-        "network_mode",
+        "network_mode", *keep,
     )
     surface = surface_profile.select(
         _null_text().alias("point_id"), _null_text().alias("key_origin"), "line_group_id", "day_type",
-        "hour_band", "share", "network_mode",
+        "hour_band", "share", "network_mode", *keep,
     )
     return rail.unionByName(surface)

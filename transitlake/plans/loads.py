@@ -9,7 +9,8 @@ folder is used, which amounts to a first run on empty tables.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,7 @@ from transitlake.operators.manifest import accepted_files, classify_landed_files
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
 from transitlake.plans.named import name_stored_tables
 from transitlake.session import run_folder
-from transitlake.sources.sinks import read_stored
-from transitlake.sources.store import REPLACE, LedgerStore, TableCatalog
+from transitlake.sources.store import REPLACE, LedgerStore, Part, TableCatalog
 
 RAW_FEEDS = "raw_feeds"
 RAW_REGISTER = "raw_register"
@@ -180,26 +180,51 @@ def backfill_period(spark: SparkSession, folder: str, period_label: str | None =
     """Rebuild the stored conformed rail counts of one period, leaving every other period untouched.
 
     The table is the one :func:`refresh_ridership` keeps under ``root``; it is
-    built first where it is missing.  The rebuild overwrites only the chosen
-    partition, which becomes empty when the period has no rows any more.
+    built first where it is missing.  The rebuilt period is written to a new
+    folder and then put in force, so a stop leaves the old one. It becomes empty when
+    the period has no rows any more.
     Without ``period_label`` the latest period is rebuilt.  An unknown period
     writes nothing.  Returns the period's rows.
     """
     layers = Layers(spark, folder)
     root = root or run_folder(spark, "backfill")
     catalog = TableCatalog(spark, root)
-    if catalog.path(RAIL_COUNTS_PATH) is None:
-        catalog.replace(RAIL_COUNTS_PATH, layers.rail_counts, ["period_label"])
-    path = catalog.path(RAIL_COUNTS_PATH)
     if period_label is None:
         period_label = layers.rail_counts.agg(F.max("period_label")).first()[0]
-    rows = layers.rail_counts.where(F.col("period_label") == F.lit(period_label))
-    of_period = F.col("period_label") == F.lit(period_label)
-    stored = read_stored(spark, path, feeds.RAIL_COUNT_COLUMNS).where(of_period)
-    if rows.isEmpty() and stored.isEmpty():
-        return stored
-    rows.drop("period_label").write.mode("overwrite").parquet(f"{path}/period_label={period_label}")
-    return read_stored(spark, path, feeds.RAIL_COUNT_COLUMNS).where(of_period)
+    of_period, unit = F.col("period_label") == F.lit(period_label), f"period_label={period_label}"
+    parts, rows = catalog.parts(RAIL_COUNTS_PATH), layers.rail_counts
+    if not parts:
+        catalog.publish(catalog.stage_parts(RAIL_COUNTS_PATH, rows, ["period_label"], period_units(layers.landed)))
+    elif unit in parts or not rows.where(of_period).isEmpty():
+        catalog.publish(catalog.stage_parts(RAIL_COUNTS_PATH, rows.where(of_period), ["period_label"], [unit]))
+    stored = catalog.read(RAIL_COUNTS_PATH)
+    return (rows if stored is None else stored).where(of_period).select(*feeds.RAIL_COUNT_COLUMNS)
+
+
+def period_units(landed: DataFrame) -> list[str]:
+    """The partition of every period that has accepted files."""
+    return sorted(f"period_label={row[0]}" for row in accepted_files(landed).select("period_label").distinct().collect())
+
+
+def changed_periods(store: LedgerStore, feed: str, landed: DataFrame, parts: Mapping[str, Part]) -> list[str]:
+    """Partitions whose raw rows were committed after they were built, one for each period at most."""
+    periods = accepted_files(landed).select(F.col("source_file").alias("unit"), "period_label").distinct()
+    loaded = store.current().where(F.col("table") == feed).join(periods, "unit")
+    latest = loaded.groupBy("period_label").agg(F.max("committed_at")).collect()
+    units = {f"period_label={period}": at for period, at in latest}
+    return sorted(unit for unit, at in units.items() if unit not in parts or parts[unit].committed_at < at)
+
+
+def with_new_parts(catalog: TableCatalog, table: str, staged: list[tuple], columns: Sequence[str]) -> DataFrame | None:
+    """A table partitioned by period as it will be once ``staged`` partitions are in force."""
+    units = [unit for *_, unit in staged]
+    held = catalog.read(table)
+    frames = [] if held is None else [held.where(~F.concat(F.lit("period_label="), "period_label").isin(units)).select(*columns)]
+    written = sorted(path for _, path, _, _ in staged if path)
+    if written:
+        base = written[0].rsplit("/", 1)[0]
+        frames.append(catalog.spark.read.option("basePath", base).parquet(*written).select(*columns))
+    return reduce(DataFrame.unionByName, frames) if frames else None
 
 
 def load_register_snapshots(store: LedgerStore, snapshots: Mapping[str, DataFrame]) -> DataFrame:
@@ -301,48 +326,62 @@ RIDERSHIP_OUTPUTS = (
 def refresh_ridership(spark: SparkSession, folder: str, root: str | None = None, database: str | None = None) -> DataFrame:
     """Quarterly ridership refresh: new files to raw feeds, conformed feeds, facts and KPI views.
 
-    Only new accepted files are loaded; the conformed feeds and both facts
-    (partitioned by network mode) are replaced in full from the raw feeds, and
-    the three KPIs are published as lasting views over the stored tables.  The
-    stop dimension comes from the register refresh under the same root, which
-    is run first when its table is missing.  Reports of NULL keys, period
-    coverage and rejected files are stored beside the tables.  Running it
-    again on the same inputs loads no file twice and changes no count.
+    Only new accepted files are loaded, and only the periods that they belong to are
+    built again, in the conformed feeds and in both facts (partitioned by network mode,
+    then period); the files of other periods stay as they are. The three KPIs are
+    published as lasting views over the stored tables. The stop dimension comes
+    from the register refresh under the same root, and is built from the snapshots where
+    it is missing. Reports of NULL keys, period coverage and rejected files are stored
+    beside the tables. Running it again on the same inputs loads no file twice, writes
+    no period and changes no count.
     """
     layers = Layers(spark, folder)
     root = root or run_folder(spark, "refresh")
     store = feed_store(spark, root)
     load_landed_files(store, layers.landed, {f: layers.raw(f) for f in V.FEEDS})
     raw = {f: store.read(f) for f in V.FEEDS}
-    counts = {}
-    for feed, name in zip(V.FEEDS, RIDERSHIP_OUTPUTS[:4]):
-        counts[name] = store.committed_rows(feed)
-    catalog = TableCatalog(spark, root)
-    conformed_names = dict(zip(V.FEEDS, RIDERSHIP_OUTPUTS[4:8]))
-    staged = {}
-    for feed, name in conformed_names.items():
-        staged[name] = catalog.stage(f"conformed/{name}", feeds.CONFORMERS[feed](raw[feed]), ["period_label"])
-    stored = {name: spark.read.parquet(staged[name][1]) for name in conformed_names.values()}
-    daily = facts.fact_daily_validations(stored["rail_counts"], stored["surface_counts"])
-    profile = facts.fact_hourly_profile(stored["rail_profile"], stored["surface_profile"])
-    staged["fact_daily_validations"] = catalog.stage("facts/fact_daily_validations", daily, ["network_mode"])
-    staged["fact_hourly_profile"] = catalog.stage("facts/fact_hourly_profile", profile, ["network_mode"])
-    # the register refresh writes this dimension; on a root it has not run on
-    # yet, the same dimension is built from the snapshot tables (and kept)
+    catalog, staged, conformed = TableCatalog(spark, root), {}, {}
+    for feed, name in zip(V.FEEDS, RIDERSHIP_OUTPUTS[4:8], strict=True):
+        table = f"conformed/{name}"
+        changed = changed_periods(store, feed, layers.landed, catalog.parts(table))
+        rows = feeds.CONFORMERS[feed](layers.raw_with_lineage(feed).limit(0) if raw[feed] is None else raw[feed])
+        built = rows.where(F.concat(F.lit("period_label="), "period_label").isin(changed))
+        staged[table] = catalog.stage_parts(table, built, ["period_label"], changed) if changed else []
+        whole = with_new_parts(catalog, table, staged[table], rows.columns)
+        conformed[name] = rows.limit(0) if whole is None else whole
+    for name, build, sources in (
+        ("fact_daily_validations", facts.fact_daily_validations, ("rail_counts", "surface_counts")),
+        ("fact_hourly_profile", facts.fact_hourly_profile, ("rail_profile", "surface_profile")),
+    ):
+        table, changed = f"facts/{name}", []
+        held = catalog.parts(table)
+        for mode, source in zip((V.RAIL, V.SURFACE), sources, strict=True):
+            new = {unit for *_, unit in staged[f"conformed/{source}"]}
+            for unit, part in catalog.parts(f"conformed/{source}").items():
+                of_fact = held.get(f"network_mode={mode}/{unit}")
+                if of_fact is None or of_fact.committed_at < part.committed_at:
+                    new.add(unit)
+            changed += [f"network_mode={mode}/{unit}" for unit in sorted(new)]
+        if changed:
+            rows = build(*(conformed[source] for source in sources), keep=["period_label"])
+            unit = F.concat(F.lit("network_mode="), "network_mode", F.lit("/period_label="), "period_label")
+            staged[table] = catalog.stage_parts(table, rows.where(unit.isin(changed)), ["network_mode", "period_label"], changed)
     extra = []
     if catalog.path("dims/dim_stop_or_interchange") is None:
         extra.append(catalog.stage("dims/dim_stop_or_interchange", dims.dim_stop_or_interchange(layers.stops, layers.interchanges)))
     extra.append(catalog.stage("reports/audit_null_keys", reports.audit_null_keys({
-        "rail_counts": (stored["rail_counts"], "point_id"),
-        "surface_counts": (stored["surface_counts"], "line_group_id"),
-        "rail_profile": (stored["rail_profile"], "point_id"),
-        "surface_profile": (stored["surface_profile"], "line_group_id"),
+        "rail_counts": (conformed["rail_counts"], "point_id"),
+        "surface_counts": (conformed["surface_counts"], "line_group_id"),
+        "rail_profile": (conformed["rail_profile"], "point_id"),
+        "surface_profile": (conformed["surface_profile"], "line_group_id"),
     })))
     extra.append(catalog.stage("reports/audit_period_coverage",
                                reports.audit_period_coverage({f: raw[f] for f in V.FEEDS if raw[f] is not None})))
     extra.append(catalog.stage("reports/rejected_files", rejected_files(layers.landed)))
-    # every table of the refresh comes into force together, then the views are published over them
-    catalog.publish([*staged.values(), *extra])
+    # every table of the refresh comes into force together, then the names and views follow
+    catalog.publish([*(part for parts in staged.values() for part in parts), *extra])
     name_stored_tables(spark, root, database)
-    counts.update({name: rows for name, (_, _, rows) in staged.items()})
-    return spark.createDataFrame([(n, int(counts[n])) for n in RIDERSHIP_OUTPUTS], "table_name string, rows bigint")
+    counts = {name: store.committed_rows(feed) for feed, name in zip(V.FEEDS, RIDERSHIP_OUTPUTS[:4], strict=True)}
+    for layer, names in (("conformed", RIDERSHIP_OUTPUTS[4:8]), ("facts", RIDERSHIP_OUTPUTS[8:])):
+        counts |= {name: sum(part.rows for part in catalog.parts(f"{layer}/{name}").values()) for name in names}
+    return spark.createDataFrame([(n, counts[n]) for n in RIDERSHIP_OUTPUTS], "table_name string, rows bigint")

@@ -15,6 +15,9 @@ STORED = {
     "dims": ("dim_stop_or_interchange", "dim_line_group", "dim_operator", "dim_calendar", "dim_fare_category"),
     "facts": ("fact_daily_validations", "fact_hourly_profile"),
 }
+#: Partition columns of the tables that a refresh rebuilds period by period.
+PARTITIONS = {name: ["period_label"] for name in ("rail_counts", "surface_counts", "rail_profile", "surface_profile")} | {
+    name: ["network_mode", "period_label"] for name in STORED["facts"]}
 LAYER_OF = {"conformed": "conformed", "dims": "star", "facts": "star"}
 
 #: Definition of each indicator over the star tables; withheld counts add nothing.
@@ -39,10 +42,15 @@ def name_stored_tables(spark: SparkSession, root: str, database: str | None = No
     catalog, names, found = TableCatalog(spark, root), NamedTables(spark, database), {}
     for layer, tables in STORED.items():
         for name in tables:
-            path = catalog.path(f"{layer}/{name}")
-            if path:
-                names.point(name, path)
-                found[name] = names.full(name)
+            stored = f"{layer}/{name}"
+            parts = {unit: part.path for unit, part in catalog.parts(stored).items() if part.path}
+            if parts:
+                names.point_at_parts(name, catalog.read(stored), PARTITIONS[name], parts, f"{root}/{stored}")
+            elif catalog.path(stored):
+                names.point(name, catalog.path(stored))
+            else:
+                continue
+            found[name] = names.full(name)
     for view, query in VIEWS.items():
         try:
             names.define_view(view, query.format(**found))

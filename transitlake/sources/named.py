@@ -7,7 +7,7 @@ over it follow at once, and nothing is deleted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,23 +64,49 @@ class NamedTables:
         Only the rows still in force of loads that were superseded in part are written
         again. ``columns`` gives the columns of a table without loads.
         """
-        rows, full = store.read(table), self.full(name)
-        schema = (columns if rows is None else rows).schema
-        wanted = self._loads(store, table)
-        exists = self.spark.catalog.tableExists(full)
-        if exists and self.read(name).drop("load").schema != schema:
-            self.spark.sql(f"DROP TABLE {full}")
-            exists = False
-        if not exists:
-            listed = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-            self.spark.sql(f"CREATE TABLE {full} ({listed}, load STRING) USING parquet PARTITIONED BY (load) "
-                           f"LOCATION {quoted(f'{store.root}/{table}')}")
-        held = {row[0].removeprefix("load=") for row in self.spark.sql(f"SHOW PARTITIONS {full}").collect()}
-        for load in wanted.keys() - held:
-            path = wanted[load] or self._rest(store, table, load)
-            self.spark.sql(f"ALTER TABLE {full} ADD PARTITION (load = {quoted(load)}) LOCATION {quoted(path)}")
-        for load in held - wanted.keys():
-            self.spark.sql(f"ALTER TABLE {full} DROP PARTITION (load = {quoted(load)})")
+        rows = store.read(table)
+        parts = {f"load={load}": path or (lambda load=load: self._rest(store, table, load)) for load, path in self._loads(store, table).items()}
+        self.point_at_parts(name, (columns if rows is None else rows).withColumn("load", F.lit("")), ["load"], parts, f"{store.root}/{table}")
+
+    def point_at_parts(self, name: str, columns: DataFrame, by: Sequence[str], parts: Mapping[str, str | Callable[[], str]], root: str) -> None:
+        """Let ``name`` read each partition (``column=value/...``) in its own folder.
+
+        Only partitions whose folder changed are moved; the table keeps the folders in
+        its properties. A folder given as a function is written when it is needed.
+        """
+        full, marks = self.full(name), {}
+        fields = {field.name: field.dataType for field in columns.schema if field.name not in by}
+        if self.spark.catalog.tableExists(full):
+            marks = {r["key"]: r["value"] for r in self.spark.sql(f"SHOW TBLPROPERTIES {full}").collect()}
+            if {f.name: f.dataType for f in self.read(name).schema if f.name not in by} != fields:
+                self.spark.sql(f"DROP TABLE {full}")
+                marks = {}
+        if not self.spark.catalog.tableExists(full):
+            listed = ", ".join([*[f"`{c}` {kind.simpleString()}" for c, kind in fields.items()], *[f"`{c}` STRING" for c in by]])
+            self.spark.sql(f"CREATE TABLE {full} ({listed}) USING parquet PARTITIONED BY ({', '.join(by)}) LOCATION {quoted(root)}")
+        held = {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {full}").collect()}
+        spec = lambda part: "PARTITION (" + ", ".join(f"`{c}` = {quoted(v)}" for c, v in (step.split("=", 1) for step in part.split("/"))) + ")"
+        new, moved = [], {}
+        for part, path in parts.items():
+            if callable(path):
+                if part in held:
+                    continue
+                path = path()
+            if part not in held:
+                new.append(f"{spec(part)} LOCATION {quoted(path)}")
+            elif marks.get(f"folder.{part}") != path:
+                self.spark.sql(f"ALTER TABLE {full} {spec(part)} SET LOCATION {quoted(path)}")
+            else:
+                continue
+            moved[f"folder.{part}"] = path
+        if new:
+            self.spark.sql(f"ALTER TABLE {full} ADD {' '.join(new)}")
+        if moved:
+            listed = ", ".join(f"{quoted(key)} = {quoted(path)}" for key, path in moved.items())
+            self.spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ({listed})")
+        gone = held - parts.keys()
+        if gone:
+            self.spark.sql(f"ALTER TABLE {full} DROP {', '.join(map(spec, sorted(gone)))}")
 
     @staticmethod
     def _loads(store: LedgerStore, table: str) -> dict[str, str | None]:
