@@ -7,14 +7,13 @@
    of 1024 bins, is folded into an odd sketch: a bitmap in which each sample flips
    one bit. The number of bits in which two sketches differ estimates high
    similarities closely, so most chance candidates fall away without reading a text.
-3. Each document of a band is compared with the smallest id of that band only.
+3. Each document of a band is compared with one leader of that band only, the one
+   that shares its bands with the most others.
    Links are confirmed on the full shingle sets, and linked documents get a
    common component.
-4. Bands that still hold several components are searched once more for links
-   between different components. So no link is lost, yet the
-   members of a large group are never paired with each other. Shingles that a
-   single one of these documents holds cannot be shared, which limits how similar
-   it can be to any other and rules out most pairs before their sketches are read.
+4. Documents of bands that still hold several components are looked up once more by
+   their rarest shingles, for links between different components. So no link is
+   lost, yet the members of a large group are never paired with each other.
 """
 
 from __future__ import annotations
@@ -28,10 +27,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm.batches import column, map_texts, slices
-from transitlake.llm.tables import Workspace, small_enough
+from transitlake.llm.prefixes import common_shingles, completed, matched_across, posting_lists
+from transitlake.llm.shingles import WordHashes, mixed, shingle_set
+from transitlake.llm.tables import Workspace, join_groups, small_enough
 from transitlake.sources.tables import read_table
 
-SHINGLE_WORDS = 5
 #: Links need 100 * |A and B| >= 75 * |A or B|.
 PERCENT = 75
 #: A pair of similarity 0.75 shares no band with probability (1 - 0.75^4)^32, about 5 in a million.
@@ -41,40 +41,6 @@ SKETCH_BITS = 2048
 BIN_BITS = 10
 #: How far two sketches may exceed the difference expected at similarity 0.75; its standard deviation is about 6 %.
 SKETCH_MARGIN = 1.22
-WORD_CACHE = 300_000
-MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-class WordHashes(dict):
-    """64-bit hash of each word, computed once while the cache lasts."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORD_CACHE:
-            self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word)
-        return value
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """Spread every input bit over all output bits."""
-    x = (x ^ (x >> np.uint64(31))) * MIX
-    return x ^ (x >> np.uint64(29))
-
-
-def shingle_set(text: str, hashes: WordHashes) -> np.ndarray:
-    """Sorted hashes of a text's distinct shingles; a shorter text is one shingle, an empty one has none.
-
-    A-Z are lower-cased; words are runs without ASCII white space.
-    """
-    words = text.encode().lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    ids = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(SHINGLE_WORDS, len(words))
-    total = np.full(len(ids) - width + 1, width, np.uint64)
-    for k in range(width):
-        total = total * MIX + ids[k : k + len(total)]
-    return np.unique(mixed(total))
 
 
 def odd_sketch(shingles: np.ndarray) -> tuple[int, np.ndarray]:
@@ -138,31 +104,20 @@ def signatures(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return made.select(F.col(id_col).alias("id"), "n_shingles", "set_key", "bands", F.struct("n", "bits").alias("sketch"))
 
 
-def unshared_shingles(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Number of shingles that no other of the documents in ``ids`` (id) has: columns set_key, unshared.
-
-    Sets without such shingles have no row.
-    """
+def whole_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The shingle sets of the documents in ``ids`` (id): id, n_shingles, matches (null), shingles."""
 
     def make() -> Callable[[str], tuple]:
         hashes = WordHashes()
 
-        def keyed(text: str) -> tuple:
+        def whole(text: str) -> tuple:
             shingles = shingle_set(text, hashes)
-            return xxhash.xxh3_128_digest(shingles.tobytes()), shingles.view(np.int64)
+            return len(shingles), None, shingles.view(np.int64)
 
-        return keyed
+        return whole
 
-    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(ids, "id", "left_semi")
-    shingles = map_texts(texts, "id", "text", make, "set_key binary, shingles array<long>").select("set_key", F.explode("shingles").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_key").alias("set_key"))
-    return holders.where("n = 1").groupBy("set_key").agg(F.count("*").alias("unshared"))
-
-
-def can_be_similar(one: str, other: str) -> Column:
-    """Whether two sides could reach the similarity if they shared every shingle that either can share."""
-    shared = F.least(F.col(f"{one}.sharable"), F.col(f"{other}.sharable"))
-    return (100 + PERCENT) * shared >= PERCENT * (F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles"))
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(small_enough(ids), "id", "left_semi")
+    return map_texts(texts, "id", "text", make, "n_shingles long, matches long, shingles array<long>")
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, percent: int = PERCENT) -> DataFrame:
@@ -225,48 +180,45 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     work = Workspace(docs.sparkSession, "near-duplicates")
     signed = work.store(signatures(docs, id_col, text_col), "signatures")
     linkable = signed.where("id is not null and set_key is not null")
-    classes = linkable.groupBy("set_key").agg(F.min("id").alias("id"))
+    classes = work.store(linkable.groupBy("set_key").agg(F.min("id").alias("id"), F.count("*").alias("n")), "classes")
     single = linkable.join(classes, ["set_key", "id"], "left_semi")
     banded = single.select("id", F.explode("bands").alias("band"))
     sketches = single.select("id", "sketch")
 
-    leaders = banded.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = work.store(banded.join(leaders, "band"), "buckets")
+    # the document that shares its bands with the most others is the likeliest to be similar to all of them
+    met = work.store(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "met")
+    buckets = work.store(join_groups(banded, met, "band"), "buckets")
+    company = buckets.groupBy("id").agg(F.sum("n").alias("company"))
+    leader = F.max_by("id", F.struct("company", "id")).alias("leader")
+    leaders = work.store(buckets.join(company, "id").groupBy("band").agg(leader, F.count("*").alias("n")), "leaders")
+    buckets = buckets.drop("n")
     leader_sketches = single.select(F.col("id").alias("leader"), F.col("sketch").alias("leader_sketch"))
-    stars = buckets.where("id <> leader").select("id", "leader").distinct().join(sketches, "id").join(leader_sketches, "leader")
-    pairs = stars.where(maybe_similar("sketch", "leader_sketch")).select(F.col("id").alias("a"), F.col("leader").alias("b"))
+    stars = join_groups(buckets, leaders, "band").where("id <> leader").select("id", "leader").distinct().join(sketches, "id").join(leader_sketches, "leader")
+    pairs = stars.where(maybe_similar("sketch", "leader_sketch")).select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
 
     pairs = work.store(pairs, "pairs")
     links = work.store(similar_pairs(pairs, docs, id_col, text_col), "similar")
     labels = work.store(components(links, work), "components")
 
-    # bands that still hold several components: every pair across them, once, since components only merge from here on
+    # documents of bands that still hold several components: pairs across them by their rarest shingles
     labelled = buckets.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    sizes = labelled.groupBy("band", "component").count()
-    mixed_bands = sizes.groupBy("band").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("n")).where("n > 1")
-    open_rows = work.store(labelled.join(mixed_bands.drop("n"), "band"), "open")
-    open_ids = open_rows.select("id").distinct()
-    unshared = unshared_shingles(docs, open_ids, id_col, text_col)
-    sharable = F.col("n_shingles") - F.coalesce("unshared", F.lit(0))
-    sets = single.join(open_ids, "id", "left_semi").join(unshared, "set_key", "left").select("id", "n_shingles", sharable.alias("sharable"), "sketch")
-    # few bytes but much work a row, so the rows are spread over all tasks whatever their size
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    open_rows = work.store(open_rows.join(sets, "id").repartition(tasks, "id"), "sketched")
-    one, other = open_rows.where("component <> main").alias("one"), open_rows.alias("other")
-    across = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.component") != F.col("other.component"))
-                      & can_be_similar("one", "other") & maybe_similar("one.sketch", "other.sketch"))
-    across = across.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct()
-    across = work.store(across.join(pairs, ["a", "b"], "left_anti"), "pairs")
+    of_band = labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
+    mixed_bands = work.store(of_band.where("least <> most").select("band", "n"), "mixed")
+    open_ids = work.store(join_groups(buckets, mixed_bands, "band").select("id").distinct(), "open")
+    sets = work.store(whole_sets(docs, open_ids, id_col, text_col), "sets")
+    common = common_shingles(sets.select(F.explode("shingles").alias("shingle")), work)
+    across = matched_across(posting_lists(completed(sets, common, PERCENT), work), labels, PERCENT, work).join(pairs, ["a", "b"], "left_anti")
+    sides = across.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("one")), "a").join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("other")), "b")
+    across = work.store(sides.where(maybe_similar("one", "other")).select("a", "b"), "pairs")
     links = links.union(work.store(similar_pairs(across, docs, id_col, text_col), "similar"))
     labels = work.store(components(links, work), "components")
 
-    of_set = classes.join(labels, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
-    own = F.col("id")
-    return (
-        signed.select("id", "n_shingles", F.when(own.isNotNull(), F.col("set_key")).alias("set_key")).join(of_set, "set_key", "left")
-        .select(own.alias(id_col), "n_shingles", F.coalesce("component_id", own).alias("component_id"))
-        .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True)))
-    )
+    of_set = work.store(classes.join(labels, "id", "left").select("set_key", "n", F.coalesce("component", "id").alias("component_id")), "sets")
+    rows, own = signed.select("id", "n_shingles", "set_key"), F.col("id")
+    linked = join_groups(rows.where("id is not null and set_key is not null"), of_set, "set_key").select(own, "n_shingles", "component_id")
+    alone = rows.where("id is null or set_key is null").select(own, "n_shingles", own.alias("component_id"))
+    kept = F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))
+    return linked.union(alone).withColumnRenamed("id", id_col).withColumn("kept", kept)
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

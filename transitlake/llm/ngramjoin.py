@@ -21,17 +21,19 @@ prefix would meet many candidates: they take a longer prefix and demand more mat
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm.batches import map_texts, slices
-from transitlake.llm.neardup import WordHashes, components, shingle_set, similar_pairs
+from transitlake.llm.batches import map_texts
+from transitlake.llm.neardup import components, similar_pairs
+from transitlake.llm.prefixes import (
+    SIDE, Commonness, common_shingles, completed, matched_across, matched_pairs, may_share_enough, posting_lists, prefix,
+)
+from transitlake.llm.shingles import WordHashes, shingle_set
 from transitlake.llm.tables import Workspace, join_groups, small_enough
 from transitlake.sources.tables import read_table
 
@@ -39,42 +41,6 @@ from transitlake.sources.tables import read_table
 PERCENT = 80
 #: Shingles below this hash are counted for every document.
 LOW_HASHES = np.uint64(2**64 // 3)
-#: Fewest documents that make a shingle common, and most common shingles that tasks hold (12 bytes each).
-COMMON, MOST_HELD = 8, 500_000
-
-
-class Commonness:
-    """Document counts of common shingles; zero for all others."""
-
-    def __init__(self, shingles: np.ndarray, counts: np.ndarray):
-        order = np.argsort(shingles)
-        self.shingles, self.counts = np.append(shingles[order], np.uint64(0)), np.append(counts[order], np.uint32(0))
-
-    def joined(self, other: Commonness) -> Commonness:
-        """Both together; no shingle may be in both."""
-        return Commonness(np.append(self.shingles[:-1], other.shingles[:-1]), np.append(self.counts[:-1], other.counts[:-1]))
-
-    def of(self, shingles: np.ndarray) -> np.ndarray:
-        places = np.searchsorted(self.shingles[:-1], shingles)
-        return np.where(self.shingles[places] == shingles, self.counts[places], np.uint32(0))
-
-
-def common_shingles(shingles: DataFrame, work: Workspace) -> Commonness:
-    """The most common of all ``shingles`` (one row for each document's shingle).
-
-    Those counted at least 8 times, or a higher power of two if there are too many to
-    hold in every task. The bound decides on the order of shingles only, never on links.
-    """
-    counted = work.store(shingles.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") >= COMMON), "common")
-    level, total = F.floor(F.log2("n")), 0
-    least = 63
-    for power, size in sorted(counted.groupBy(level).count().collect(), reverse=True):
-        total += size
-        if total > MOST_HELD:
-            break
-        least = power
-    held = counted.where(level >= least).select("shingle", F.least("n", F.lit(2**32 - 1))).toArrow()
-    return Commonness(held.column(0).to_numpy().view(np.uint64), held.column(1).to_numpy().astype(np.uint32))
 
 
 def low_shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -92,22 +58,6 @@ def low_shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return map_texts(docs, id_col, text_col, make, "shingles array<long>").select(F.explode("shingles").alias("shingle"))
 
 
-def prefix(shingles: np.ndarray, common: Commonness) -> tuple[int, np.ndarray, np.ndarray]:
-    """Matches to demand of a set, the prefix that goes with them, and the document counts in it.
-
-    The cost of a prefix is the number of postings that it meets. Each time the mean
-    over its members doubles, one more match is demanded and one more member added.
-    """
-    counts = common.of(shingles)
-    order = np.argsort(counts, kind="stable")
-    shared = -(-PERCENT * len(shingles) // 100)
-    base = len(shingles) - shared + 1
-    cost = int(counts[order[:base]].sum(dtype=np.int64))
-    matches = min(1 + int(math.log2(1 + cost / base / COMMON)), shared)
-    order = order[: base + matches - 1]
-    return matches, shingles[order], counts[order]
-
-
 def prefixes(docs: DataFrame, id_col: str, text_col: str, common: Commonness) -> DataFrame:
     """Per row of ``docs``: id, n_shingles, set_key (equal for equal sets, null for none), matches, shingles.
 
@@ -124,7 +74,7 @@ def prefixes(docs: DataFrame, id_col: str, text_col: str, common: Commonness) ->
             if not len(shingles):
                 return 0, None, None, None
             key = xxhash.xxh3_128_digest(shingles.tobytes())
-            matches, first, counts = prefix(shingles, common)
+            matches, first, counts = prefix(shingles, common, PERCENT)
             if counts.any() or first[-1] >= LOW_HASHES:
                 return len(shingles), key, None, shingles.view(np.int64)
             return len(shingles), key, matches, first.view(np.int64)
@@ -135,40 +85,6 @@ def prefixes(docs: DataFrame, id_col: str, text_col: str, common: Commonness) ->
     return map_texts(docs, id_col, text_col, make, schema).withColumnRenamed(id_col, "id")
 
 
-def completed(whole: DataFrame, common: Commonness) -> DataFrame:
-    """The rows of ``whole`` (with whole sets in ``shingles``) with their prefixes."""
-    held = whole.sparkSession.sparkContext.broadcast(common)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = held.value
-        for batch in slices(batches):
-            sets = [np.asarray(s.values).view(np.uint64) for s in batch.column("shingles")]
-            made = [prefix(s, common) for s in sets]
-            matches = pa.array([m for m, _, _ in made], pa.int64())
-            first = pa.array([s.view(np.int64) for _, s, _ in made], pa.list_(pa.int64()))
-            yield batch.set_column(batch.schema.get_field_index("matches"), "matches", matches).set_column(
-                batch.schema.get_field_index("shingles"), "shingles", first)
-
-    return whole.mapInArrow(run, whole.schema)
-
-
-def may_share_enough() -> Column:
-    """Whether the sides ``one`` and ``other``, which match at their positions ``k``, can still share enough.
-
-    Up to ``matches - 1`` shared members may come before this one.
-    """
-    rest = F.expr("least(one.n_shingles - one.k, other.n_shingles - other.k)")
-    before = F.expr("least(one.matches, other.matches) - 1")
-    return (100 + PERCENT) * (rest + before) >= PERCENT * F.expr("one.n_shingles + other.n_shingles")
-
-
-def matched_pairs(matches: DataFrame) -> DataFrame:
-    """Pairs (a > b) that occur at least as often as the less demanding side asks, from one row for each match."""
-    demand = F.least("one.matches", "other.matches")
-    pairs = matches.select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b"), demand.alias("demand"))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("demand").alias("demand")).where("n >= demand").select("a", "b")
-
-
 def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Component of every document under similarity 0.8 of five-word shingle sets.
 
@@ -189,28 +105,17 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     crowded = work.store(single.where("matches is null"), "crowded")
     high = crowded.select(F.explode("shingles").alias("shingle")).where((F.col("shingle") < 0) | (F.col("shingle") >= int(LOW_HASHES)))
-    indexed = single.where("matches is not null").union(completed(crowded, common.joined(common_shingles(high, work))))
-    postings = indexed.select("id", "n_shingles", "matches", F.posexplode("shingles").alias("k", "shingle"))
-    met = work.store(postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "met")
-    postings = work.store(join_groups(postings, met, "shingle"), "postings")
+    indexed = single.where("matches is not null").union(completed(crowded, common.joined(common_shingles(high, work)), PERCENT))
+    postings = posting_lists(indexed, work)
 
-    side = ["id", "n_shingles", "matches", "k"]
-    leader = F.min(F.struct((F.col("k") / F.col("n_shingles")).alias("rarer"), *side)).alias("other")
+    leader = F.min(F.struct((F.col("k") / F.col("n_shingles")).alias("rarer"), *SIDE)).alias("other")
     leaders = work.store(postings.groupBy("shingle").agg(leader, F.count("*").alias("n")), "leaders")
-    stars = join_groups(postings.select("shingle", F.struct(*side).alias("one")), leaders, "shingle")
-    pairs = work.store(matched_pairs(stars.where(may_share_enough() & F.expr("one.id <> other.id"))), "pairs")
+    stars = join_groups(postings.select("shingle", F.struct(*SIDE).alias("one")), leaders, "shingle")
+    pairs = work.store(matched_pairs(stars.where(may_share_enough(PERCENT) & F.expr("one.id <> other.id"))), "pairs")
     links = work.store(similar_pairs(pairs, docs, id_col, text_col, PERCENT), "similar")
     labels = work.store(components(links, work), "components")
 
-    # posting lists that still hold several components: the pairs across them
-    labelled = postings.drop("n").join(small_enough(labels), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = labelled.groupBy("shingle", "component").agg(F.count("*").alias("n"))
-    main = F.max_by("component", F.struct("n", "component")).alias("main")
-    mixed = work.store(sizes.groupBy("shingle").agg(main, F.sum("n").alias("n"), F.count("*").alias("held")).where("held > 1"), "mixed")
-    sides = work.store(join_groups(labelled, mixed, "shingle").select("shingle", "component", "main", F.struct(*side).alias("one")), "open")
-    outside = small_enough(work.store(sides.where("component <> main").select("shingle", F.col("component").alias("outer"), F.col("one").alias("other")), "outside"))
-    once = F.expr("component <> outer and (component = main or component < outer)")
-    across = matched_pairs(sides.join(outside, "shingle").where(once & may_share_enough()))
+    across = matched_across(postings, labels, PERCENT, work)
     across = work.store(across.join(pairs, ["a", "b"], "left_anti"), "pairs")
     links = links.union(work.store(similar_pairs(across, docs, id_col, text_col, PERCENT), "similar"))
 
