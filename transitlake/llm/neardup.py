@@ -18,6 +18,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -207,7 +208,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     open_ids = work.store(join_groups(buckets, mixed_bands, "band").select("id").distinct(), "open")
     sets = work.store(whole_sets(docs, open_ids, id_col, text_col), "sets")
     common = common_shingles(sets.select(F.explode("shingles").alias("shingle")), work)
-    across = matched_across(posting_lists(completed(sets, common, PERCENT), work), labels, PERCENT, work).join(pairs, ["a", "b"], "left_anti")
+    across = matched_across(posting_lists(completed(sets, common, PERCENT, math.inf), work), labels, PERCENT, work).join(pairs, ["a", "b"], "left_anti")
     sides = across.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("one")), "a").join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("other")), "b")
     across = work.store(sides.where(maybe_similar("one", "other")).select("a", "b"), "pairs")
     links = links.union(work.store(similar_pairs(across, docs, id_col, text_col), "similar"))

@@ -19,6 +19,8 @@ from transitlake.llm.tables import Workspace, join_groups, small_enough
 
 #: Fewest documents that make a shingle common, and most common shingles that tasks hold (12 bytes each).
 COMMON, MOST_HELD = 8, 500_000
+#: How many times dearer a prefix must be for one more match.
+COST_GROWTH = 16
 #: What a posting tells of its document; ``k`` is the shingle's position in the prefix.
 SIDE = ("id", "n_shingles", "matches", "k")
 
@@ -57,23 +59,24 @@ def common_shingles(shingles: DataFrame, work: Workspace) -> Commonness:
     return Commonness(held.column(0).to_numpy().view(np.uint64), held.column(1).to_numpy().astype(np.uint32))
 
 
-def prefix(shingles: np.ndarray, common: Commonness, percent: int) -> tuple[int, np.ndarray, np.ndarray]:
+def prefix(shingles: np.ndarray, common: Commonness, percent: int, growth: float = COST_GROWTH) -> tuple[int, np.ndarray, np.ndarray]:
     """Matches to demand of a set, the prefix that goes with them, and the document counts in it.
 
     The cost of a prefix is the number of postings that it meets. Each time the mean
-    over its members doubles, one more match is demanded and one more member added.
+    over its members grows by the factor ``growth``, one more match is demanded and
+    one more member added; an infinite factor asks for one match of all.
     """
     counts = common.of(shingles)
     order = np.argsort(counts, kind="stable")
     shared = -(-percent * len(shingles) // 100)
     base = len(shingles) - shared + 1
     cost = int(counts[order[:base]].sum(dtype=np.int64))
-    matches = min(1 + int(math.log2(1 + cost / base / COMMON)), shared)
+    matches = min(1 + int(math.log(1 + cost / base / COMMON, growth)), shared)
     order = order[: base + matches - 1]
     return matches, shingles[order], counts[order]
 
 
-def completed(whole: DataFrame, common: Commonness, percent: int) -> DataFrame:
+def completed(whole: DataFrame, common: Commonness, percent: int, growth: float = COST_GROWTH) -> DataFrame:
     """The rows of ``whole`` (with whole sets in ``shingles``) with their prefixes."""
     held = whole.sparkSession.sparkContext.broadcast(common)
 
@@ -81,7 +84,7 @@ def completed(whole: DataFrame, common: Commonness, percent: int) -> DataFrame:
         common = held.value
         for batch in slices(batches):
             sets = [np.asarray(s.values).view(np.uint64) for s in batch.column("shingles")]
-            made = [prefix(s, common, percent) for s in sets]
+            made = [prefix(s, common, percent, growth) for s in sets]
             matches = pa.array([m for m, _, _ in made], pa.int64())
             first = pa.array([s.view(np.int64) for _, s, _ in made], pa.list_(pa.int64()))
             yield batch.set_column(batch.schema.get_field_index("matches"), "matches", matches).set_column(
