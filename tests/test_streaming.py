@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from transitlake import values as V
 from transitlake.plans import loads, register, ridership
 from transitlake.sources.store import LedgerStore, TableCatalog
-from transitlake.streaming import kpi, landed
+from transitlake.streaming import kpi, landed, sources
 from transitlake.streaming import register as stream_register
 from transitlake.streaming.sources import table_stream
 
@@ -49,13 +49,13 @@ def test_feed_stream_restarts_without_duplicates(spark, sf0001, scratch):
     store = LedgerStore(spark, f"{scratch}/store", unit_column="source_file").ensure()
     lf = spark.read.parquet(f"{src}/landed_files.parquet")
     check = f"{scratch}/checkpoint"
-    for q in landed.start_feed_loads(store, {V.NB_FER: table_stream(spark, src, "rail_day_counts")}, lf, check):
+    for q in landed.start_feed_loads(store, {V.NB_FER: table_stream(spark, src, "rail_day_counts", files_per_batch=1)}, lf, check):
         q.awaitTermination()
     partial = store.read(V.NB_FER).count()
     for f in files[2:]:
         shutil.copy(f, src)
     for _ in range(2):
-        for q in landed.start_feed_loads(store, {V.NB_FER: table_stream(spark, src, "rail_day_counts")}, lf, check):
+        for q in landed.start_feed_loads(store, {V.NB_FER: table_stream(spark, src, "rail_day_counts", files_per_batch=1)}, lf, check):
             q.awaitTermination()
     expected = ridership.conform_rail_counts(spark, sf0001).count()
     assert 0 < partial < expected
@@ -75,7 +75,7 @@ def test_monthly_kpi_counts_late_rows(spark, sf0001, scratch):
 
     def run():
         kpi.start_monthly_kpi(
-            table_stream(spark, src, "rail_day_counts"), table_stream(spark, surface, "surface_day_counts"), lf, catalog, check
+            table_stream(spark, src, "rail_day_counts", files_per_batch=1), table_stream(spark, surface, "surface_day_counts", files_per_batch=1), lf, catalog, check
         ).awaitTermination()
 
     run()
@@ -89,6 +89,20 @@ def test_monthly_kpi_counts_late_rows(spark, sf0001, scratch):
 
 def test_latest_stops_stream_equals_batch(spark, sf0001, scratch):
     src, files = stage_folder(spark, sf0001, scratch, "stop_snapshots", 3, [F.col("ingested_at").desc(), "arrid"], keep=3)
-    out = stream_register.stream_register_latest(spark, table_stream(spark, src, "stop_snapshots"), scratch)
+    out = stream_register.stream_register_latest(spark, table_stream(spark, src, "stop_snapshots", files_per_batch=1), scratch)
     batch = register.conform_stops(spark, sf0001)
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+
+
+def test_small_files_share_a_batch(spark, scratch, monkeypatch):
+    spark.range(60).repartition(6).write.parquet(f"{scratch}/counts.parquet")
+
+    def batches(name):
+        seen = []
+        query = table_stream(spark, scratch, "counts").writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+        query.option("checkpointLocation", f"{scratch}/{name}").trigger(availableNow=True).start().awaitTermination()
+        return seen
+
+    assert batches("together") == [60]
+    monkeypatch.setattr(sources, "BYTES_PER_BATCH", 1)  # a larger file is a batch of its own
+    assert len(one_each := batches("apart")) == 6 and sum(one_each) == 60
