@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from transitlake import values as V
-from transitlake.plans import loads, register, ridership
+from transitlake.plans import loads, register, ridership, streams
 from transitlake.sources.store import LedgerStore, TableCatalog
 from transitlake.streaming import kpi, landed, sources
 from transitlake.streaming import register as stream_register
@@ -106,3 +106,10 @@ def test_small_files_share_a_batch(spark, scratch, monkeypatch):
     assert batches("together") == [60]
     monkeypatch.setattr(sources, "BYTES_PER_BATCH", 1)  # a larger file is a batch of its own
     assert len(one_each := batches("apart")) == 6 and sum(one_each) == 60
+
+
+def test_register_stream_upserts_small_files_at_once(spark, sf0001, scratch):
+    spark.read.parquet(f"{sf0001}/stop_snapshots.parquet").repartition(5).write.parquet(f"{scratch}/stop_snapshots.parquet")
+    out = streams.stream_register_latest(spark, scratch, f"{scratch}/root")
+    assert Counter(map(str, out.collect())) == Counter(map(str, register.conform_stops(spark, sf0001).collect()))
+    assert os.listdir(f"{scratch}/root/latest_stops") == ["batch=0"]
