@@ -113,3 +113,12 @@ def test_register_stream_upserts_small_files_at_once(spark, sf0001, scratch):
     out = streams.stream_register_latest(spark, scratch, f"{scratch}/root")
     assert Counter(map(str, out.collect())) == Counter(map(str, register.conform_stops(spark, sf0001).collect()))
     assert os.listdir(f"{scratch}/root/latest_stops") == ["batch=0"]
+
+
+def test_feed_stream_commits_small_files_at_once(spark, sf0001, scratch):
+    for table in V.FEED_TABLES.values():
+        spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    shutil.copy(f"{sf0001}/landed_files.parquet", scratch)
+    out = streams.stream_landed_files(spark, scratch, f"{scratch}/root")
+    assert Counter(out.collect()) == Counter(loads.ingest_landed_files(spark, sf0001).select(*out.columns).collect())
+    assert [len(os.listdir(f"{scratch}/root/raw_feeds/{feed}")) for feed in V.FEEDS] == [1] * 4
