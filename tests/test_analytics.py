@@ -229,3 +229,15 @@ def test_imputed_monthly_totals_add_estimates_to_the_lower_bound(spark, sf001):
         assert r.estimated_rows == r.suppressed_rows
         assert r.observed_total <= r.estimated_total <= r.observed_total + 4 * r.suppressed_rows + 1e-6
     assert sum(r.estimated_rows for r in out) == estimates.count()
+
+
+def test_estimates_read_the_fact_once_beyond_the_group_statistics(spark, scratch, capsys):
+    fact = spark.createDataFrame([
+        (V.RAIL, dt.date(2024, 1, 2), "1", None, "NAVIGO", 12, False), (V.RAIL, dt.date(2024, 1, 3), "1", None, "NAVIGO", None, True),
+    ], "network_mode string, day date, point_id string, line_group_id string, fare_category string, validations long, is_suppressed boolean")
+    fact.write.parquet(f"{scratch}/fact")
+    out = impute.impute_suppressed_counts(spark.read.parquet(f"{scratch}/fact"))
+    out.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "is_suppressed#" in line]
+    assert len(scans) == 1
+    assert [(r.key, r.estimated_from) for r in out.collect()] == [("1", "mode_fare_dayclass")]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake import values as V
+from transitlake.session import run_folder
 
 EM_ROUNDS = 30
 
@@ -64,15 +65,21 @@ def _level(stats: DataFrame, keys: list[str], tag: str) -> DataFrame:
 
 
 def impute_suppressed_counts(fact: DataFrame, min_observed: int = 5) -> DataFrame:
-    """One row per suppressed count with its estimated value, the rate used and where it came from."""
+    """One row per suppressed count with its estimated value, the rate used and where it came from.
+
+    The statistics of the finest groups are stored once, in the shared folder, and
+    all broader levels add them up, so the fact is not aggregated again for each level.
+    """
     rows = _keyed(fact)
     fine = ["network_mode", "key", "fare_category", "day_class"]
     mid = ["network_mode", "key", "fare_category"]
     broad = ["network_mode", "fare_category", "day_class"]
     stats = _fine_stats(rows, fine)
-    groups = stats.select(*fine)
-    # the levels roll up the same small per-group statistics; adaptive
-    # execution measures them at run time and broadcasts them when they are small
+    path = run_folder(fact.sparkSession, "imputed-groups")
+    stats.write.parquet(path)
+    stats = fact.sparkSession.read.schema(stats.schema).parquet(path)
+    groups = stats.where("_k > 0").select(*fine)
+    # adaptive execution measures the levels at run time and broadcasts them when they are small
     levels = {"fine": fine, "mid": mid, "broad": broad, "fare": ["network_mode", "fare_category"],
               "day": ["network_mode", "day_class"], "mode": ["network_mode"]}
     for tag, keys in levels.items():
