@@ -241,3 +241,15 @@ def test_estimates_read_the_fact_once_beyond_the_group_statistics(spark, scratch
     scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "is_suppressed#" in line]
     assert len(scans) == 1
     assert [(r.key, r.estimated_from) for r in out.collect()] == [("1", "mode_fare_dayclass")]
+
+
+def test_imputed_months_read_the_fact_twice_beyond_the_group_statistics(spark, scratch, capsys):
+    day = dt.date(2024, 1, 2)
+    rows = [(day, "1", "ARRET", None, "NAVIGO", 12, False, V.RAIL), (day, "1", "ARRET", None, "NAVIGO", None, True, V.RAIL)]
+    spark.createDataFrame(rows, FACT_SCHEMA).write.parquet(f"{scratch}/fact")
+    fact = spark.read.parquet(f"{scratch}/fact")
+    out = impute.imputed_monthly_by_mode(fact, impute.impute_suppressed_counts(fact))
+    out.explain()
+    scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "is_suppressed#" in line]
+    assert len(scans) == 2
+    assert [(r.observed_total, r.estimated_rows) for r in out.collect()] == [(12, 1)]
