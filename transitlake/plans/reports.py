@@ -9,6 +9,7 @@ from transitlake import values as V
 from transitlake.operators import (
     analytics, dims, feeds, hierarchy, history, proximity, register, reports, service,
 )
+from transitlake.operators.joins import dealt_by_value
 from transitlake.plans.inputs import REGISTER_TABLES, Layers
 
 
@@ -176,7 +177,7 @@ def cluster_hourly_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def deduplicate_repeated_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Conformed rail counts with lines repeated within one file counted once (file_id kept)."""
     layers = Layers(spark, folder)
-    distinct_raw = feeds.with_file_lineage(layers.raw(V.NB_FER).distinct(), layers.landed)
+    distinct_raw = feeds.with_file_lineage(dealt_by_value(layers.raw(V.NB_FER)).distinct(), layers.landed)
     out = feeds.conform_rail_counts(distinct_raw, carry=("file_id",))
     return out.select("file_id", *feeds.RAIL_COUNT_COLUMNS)
 
