@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import glob
 
+from transitlake import values as V
+from transitlake.operators import reports
 from transitlake.plans.reports import deduplicate_repeated_rows
 from transitlake.sources.store import TableCatalog
 
@@ -40,3 +42,11 @@ def test_repeated_rows_meet_before_they_are_dropped(spark, scratch, capsys):
     out = deduplicate_repeated_rows(spark, scratch)
     assert first_steps(out, capsys) == ["Exchange"]
     assert sorted((r.file_id, r.validations or 0) for r in out.collect()) == [(1, 0), (1, 5), (2, 5)]
+
+
+def test_repeated_rows_meet_before_they_are_counted(spark, scratch, capsys):
+    write_feed(spark, scratch)
+    feed = spark.read.parquet(f"{scratch}/rail_day_counts.parquet")
+    out = reports.duplicate_rows_report({V.NB_FER: feed}, spark.read.parquet(f"{scratch}/landed_files.parquet"))
+    assert first_steps(out, capsys) == ["Exchange"]
+    assert sorted((r.file_id, r.rows, r.distinct_rows) for r in out.collect()) == [(1, 3, 2), (2, 1, 1)]

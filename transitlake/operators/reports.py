@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transitlake import values as V
 from transitlake.functions import canonical_fare, is_blank, is_known_fare, period_end
-from transitlake.operators.joins import lookup_join
+from transitlake.operators.joins import dealt_by_value, lookup_join
 from transitlake.operators.manifest import classify_landed_files
 
 
@@ -148,15 +148,14 @@ def unknown_fare_labels(raw_counts: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_rows_report(raw_feeds: Mapping[str, DataFrame], landed: DataFrame) -> DataFrame:
     """Rows, distinct rows and same-name deliveries per accepted file of each raw feed.
 
-    Distinct rows come from one grouping over all columns (NULLs equal), which
-    combines repeats on the map side before the shuffle.
+    Distinct rows come from one grouping over all columns (NULLs equal).
     """
     accepted = (
         classify_landed_files(landed).where("accepted").select("file_id", F.col("file_name").alias("source_file"))
     )
     frames = []
     for feed, df in raw_feeds.items():
-        distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        distinct = dealt_by_value(df).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         per_file = distinct.groupBy("file_id").agg(
             F.sum("_n").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
         )
