@@ -253,3 +253,21 @@ def test_imputed_months_read_the_fact_twice_beyond_the_group_statistics(spark, s
     scans = [line for line in capsys.readouterr().out.splitlines() if "FileScan" in line and "is_suppressed#" in line]
     assert len(scans) == 2
     assert [(r.observed_total, r.estimated_rows) for r in out.collect()] == [(12, 1)]
+
+
+def test_imputed_months_conform_the_raw_feeds_once(spark, scratch, capsys):
+    tables = {
+        "landed_files": ([(1, "2023_T1_NB_FER.csv", "landing", b"", dt.datetime(2023, 5, 1), 9), (2, "2023_T1_NB_SURFACE.txt", "landing", b"", dt.datetime(2023, 5, 1), 9)],
+                         "file_id long, file_name string, folder string, head binary, modified_at timestamp, size_bytes long"),
+        "rail_day_counts": ([(1, "02/01/2023", "71", "NAVIGO", "12"), (1, "02/01/2023", "71", "NAVIGO", "12"), (1, None, None, None, "Moins de 5")],
+                            "file_id long, jour string, id_zdc string, categorie_titre string, nb_vald string"),
+        "surface_day_counts": ([(2, "02/01/2023", "9", "NAVIGO", "7")],
+                               f"file_id long, jour string, {V.SURFACE_COUNT_GROUP_ALIASES[0]} string, categorie_titre string, nb_vald string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/{name}.parquet")
+    out = reports.imputed_monthly_by_mode(spark, scratch)
+    out.explain("formatted")
+    assert "day_counts" not in capsys.readouterr().out
+    months = {(r.month, r.network_mode): (r.observed_total, r.estimated_rows) for r in out.collect()}
+    assert months == {(dt.date(2023, 1, 1), V.RAIL): (24, 0), (None, V.RAIL): (0, 1), (dt.date(2023, 1, 1), V.SURFACE): (7, 0)}

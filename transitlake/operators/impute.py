@@ -18,6 +18,7 @@ from transitlake import values as V
 from transitlake.session import run_folder
 
 EM_ROUNDS = 30
+FACT_COLUMNS = ("network_mode", "day", "point_id", "line_group_id", "fare_category", "validations", "is_suppressed")
 
 
 def expected_below_five(rate: Column) -> Column:
@@ -38,6 +39,17 @@ def _fitted_rate(observed_sum: Column, observed_n: Column, suppressed_n: Column)
     return F.aggregate(F.sequence(F.lit(1), F.lit(EM_ROUNDS)), start.cast("double"), step)
 
 
+def stored_fact(fact: DataFrame) -> DataFrame:
+    """All rows of the daily fact with the columns that estimates need, stored in the shared folder.
+
+    Estimates pass over the fact more than once; a stored fact is conformed from the raw feeds only once.
+    """
+    path = run_folder(fact.sparkSession, "imputed-fact")
+    narrow = fact.select(*FACT_COLUMNS)
+    narrow.write.parquet(path)
+    return fact.sparkSession.read.schema(narrow.schema).parquet(path)
+
+
 def _keyed(fact: DataFrame) -> DataFrame:
     key = F.when(F.col("network_mode") == F.lit(V.RAIL), F.col("point_id")).otherwise(F.col("line_group_id"))
     day_class = F.when(F.dayofweek("day").isin(1, 7), F.lit("weekend")).when(F.col("day").isNotNull(), F.lit("weekday"))

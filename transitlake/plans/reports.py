@@ -186,7 +186,7 @@ def impute_suppressed_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated values of suppressed counts from similar keys, fares and day classes."""
     from transitlake.operators import impute
 
-    return impute.impute_suppressed_counts(Layers(spark, folder).fact_daily)
+    return impute.impute_suppressed_counts(impute.stored_fact(Layers(spark, folder).fact_daily))
 
 
 def forecast_daily_validations(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +265,7 @@ def imputed_monthly_by_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly validations per mode with suppressed counts replaced by their estimates."""
     from transitlake.operators import impute
 
-    fact = Layers(spark, folder).fact_daily
+    fact = impute.stored_fact(Layers(spark, folder).fact_daily)
     return impute.imputed_monthly_by_mode(fact, impute.impute_suppressed_counts(fact))
 
 
