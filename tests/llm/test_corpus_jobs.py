@@ -9,6 +9,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -242,3 +243,18 @@ def test_empty_tables_give_empty_results(spark):
 
 def test_vocabulary_comes_from_the_environment():
     assert bpe.vocabulary_path().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_network_gradients_equal_measured_slopes():
+    rng = np.random.default_rng(3)
+    network = recurrent.GatedNetwork(rng.integers(1, 50, recurrent.CLASSES * recurrent.CLASS_SIZE).astype(float))
+    text = np.r_[rng.integers(1, 200, 40), 0]  # word numbers made up for the test
+    found = np.zeros(len(network.flat), np.float32)
+    network.gradients(np.zeros((recurrent.UNITS, 1), np.float32), text[:, None], recurrent.named(found))
+    for k in [*np.argsort(-np.abs(found))[:20], *rng.choice(np.flatnonzero(np.abs(found) > 1e-3), 40)]:
+        start, losses = network.flat[k], []
+        for change in (0.02, -0.02):
+            network.flat[k] = start + change
+            losses.append(-network.score([text])[0] / len(text))
+        network.flat[k] = start
+        assert abs((losses[0] - losses[1]) / 0.04 - found[k]) < 2e-4 + 0.01 * abs(found[k])

@@ -39,6 +39,9 @@ SMOOTHING = 0.1
 END = b""
 COUNTED_WORDS = 500_000
 BATCH_TOKENS, BATCH_DOCUMENTS = 5_000_000, 10_000
+#: Texts read side by side and words scored together, few enough for a processor's cache; rows in a block of one class.
+SIDE_BY_SIDE, CACHED_ROWS, BLOCK = 512, 8192, 32
+ONES = np.ones(CLASS_SIZE, np.float32)
 
 
 def group_of(word: bytes) -> int:
@@ -50,142 +53,231 @@ def is_held_out(id_column: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(id_column.cast("string").cast("binary")), F.lit(10)) == 0, F.lit(False))
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+#: Weights by name; the last row of "class" and of each class in "word" is the bias.
+SHAPES = {
+    "words": (CLASSES * CLASS_SIZE, 3 * UNITS), "state": (UNITS, 3 * UNITS),
+    "class": (UNITS + 1, CLASSES), "word": (CLASSES, UNITS + 1, CLASS_SIZE),
+}
+
+
+def named(flat: np.ndarray) -> dict[str, np.ndarray]:
+    """The parts of a row of all weights, as views into it."""
+    ends = np.cumsum([np.prod(shape) for shape in SHAPES.values()])[:-1]
+    return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), np.split(flat, ends), strict=True)}
+
+
+class Blocks:
+    """Places for one row per word in blocks of one class each, so that one product serves all classes."""
+
+    def __init__(self, words: np.ndarray):
+        self.kind, place = np.divmod(words.astype(np.int16), np.int16(CLASS_SIZE))
+        sizes = np.bincount(self.kind, minlength=CLASSES)
+        blocks = -(-sizes // BLOCK)
+        skipped = (np.cumsum(blocks) - blocks) * BLOCK - np.cumsum(sizes) + sizes
+        self.owner, self.slot = np.repeat(np.arange(CLASSES), blocks), np.empty(len(words), np.int64)
+        self.slot[np.argsort(self.kind, kind="stable")] = np.arange(len(words)) + np.repeat(skipped, sizes)
+        self.members = (np.arange(CLASSES)[:, None] == self.owner).astype(np.float32)
+        self.hot = np.zeros((len(self.owner), BLOCK, CLASS_SIZE), np.float32)
+        self.hot.reshape(-1)[self.slot * CLASS_SIZE + place] = 1
+
+    def filled(self, rows: np.ndarray) -> np.ndarray:
+        """The rows in their places; the other places are zero."""
+        result = np.zeros((len(self.owner), BLOCK, rows.shape[1]), np.float32)
+        result.reshape(-1, rows.shape[1])[self.slot] = rows
+        return result
+
+    def sums(self, parts: np.ndarray) -> np.ndarray:
+        """The sum of each class over its blocks."""
+        return (self.members @ parts.reshape(len(parts), -1)).reshape(CLASSES, *parts.shape[1:])
 
 
 class GatedNetwork:
-    """A gated recurrent layer between a word table and a class-factored softmax."""
+    """A gated recurrent layer between a word table and a class-factored softmax.
+
+    While it learns, arrays of units are laid out as steps x units x streams, so that
+    each gate is one contiguous block and a step takes few calls.
+    """
 
     def __init__(self, counts: np.ndarray, seed: int = 5):
         rng = np.random.default_rng(seed)
         share = np.log((counts + SMOOTHING).reshape(CLASSES, CLASS_SIZE))
         total = np.logaddexp.reduce(share, axis=1)
-        draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
-        self.p = {
-            "words": draw(CLASSES * CLASS_SIZE, 3 * UNITS), "state": draw(UNITS, 3 * UNITS) * 3,
-            "class": draw(UNITS, CLASSES), "class_bias": (total - np.logaddexp.reduce(total)).astype(np.float32),
-            "word": draw(CLASSES, UNITS, CLASS_SIZE), "word_bias": (share - total[:, None]).astype(np.float32),
-        }
-
-    def step(self, h: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The next state after reading a word, and the gates that led to it."""
-        x, u = self.p["words"][word], h @ self.p["state"]
-        gates = sigmoid(x[:, : 2 * UNITS] + u[:, : 2 * UNITS])
-        z, r = gates[:, :UNITS], gates[:, UNITS:]
-        new = np.tanh(x[:, 2 * UNITS :] + r * u[:, 2 * UNITS :])
-        return new + z * (h - new), z, r, new, u[:, 2 * UNITS :]
+        draw = lambda *shape: rng.normal(0, 0.1, shape)
+        self.load(np.concatenate([part.reshape(-1) for part in (
+            draw(CLASSES * CLASS_SIZE, 3 * UNITS), draw(UNITS, 3 * UNITS) * 3,
+            np.vstack([draw(UNITS, CLASSES), total - np.logaddexp.reduce(total)]),
+            np.concatenate([draw(CLASSES, UNITS, CLASS_SIZE), (share - total[:, None])[:, None]], axis=1),
+        )]))
+
+    def step(self, h: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The next state of each text after reading a word."""
+        x, u = np.take(self.p["words"], word, axis=0), h @ self.p["state"]
+        gates = x[:, : 2 * UNITS] + u[:, : 2 * UNITS]
+        gates *= 0.5  # sigmoid(x) is tanh(x / 2) / 2 + 1 / 2
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
+        new = gates[:, UNITS:] * u[:, 2 * UNITS :]
+        new += x[:, 2 * UNITS :]
+        np.tanh(new, out=new)
+        after = h - new
+        after *= gates[:, :UNITS]
+        after += new
+        return after
 
     def log_probabilities(self, h: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Natural logarithm of the probability of each word after the state beside it."""
-        kind, place = np.divmod(word, CLASS_SIZE)
-        logits = h @ self.p["class"] + self.p["class_bias"]
-        result = logits[np.arange(len(h)), kind] - np.log(np.exp(logits).sum(axis=1))
+        """Natural logarithm of the probability of each word after the state beside it (which ends with 1)."""
+        kind, place = np.divmod(word.astype(np.int16), np.int16(CLASS_SIZE))
         order = np.argsort(kind, kind="stable")
-        ends = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            rows = order[ends[c] : ends[c + 1]]
-            if len(rows):
-                logits = h[rows] @ self.p["word"][c] + self.p["word_bias"][c]
-                result[rows] += logits[np.arange(len(rows)), place[rows]] - np.log(np.exp(logits).sum(axis=1))
+        rows, kind, place = np.take(h, order, axis=0), kind[order], place[order]
+        logits, numbers = rows @ self.p["class"], np.arange(len(rows))
+        found = logits[numbers, kind]
+        sums = np.exp(logits, out=logits) @ ONES
+        ends = np.searchsorted(kind, np.arange(CLASSES + 1, dtype=np.int16))
+        for c in np.flatnonzero(np.diff(ends)):
+            own = slice(ends[c], ends[c + 1])
+            logits = rows[own] @ self.p["word"][c]
+            found[own] += logits[numbers[: len(logits)], place[own]]
+            sums[own] *= np.exp(logits, out=logits) @ ONES
+        result = np.empty_like(found)
+        result[order] = found - np.log(sums)
         return result
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Natural log-probability of each text (word numbers that end with 0), read side by side."""
-        sizes = np.array([len(text) for text in texts])
-        order = np.argsort(-sizes, kind="stable")
-        flat, starts = np.concatenate([texts[k] for k in order]), np.r_[0, np.cumsum(sizes[order])[:-1]]
-        totals, h = np.zeros(len(texts)), np.zeros((len(texts), UNITS), np.float32)
-        active = np.searchsorted(-sizes[order], -np.arange(sizes.max()), side="left")  # texts longer than t
-        for begin in range(0, int(sizes.max()), WINDOW):
-            states, words = [], []
-            for t in range(begin, min(begin + WINDOW, int(sizes.max()))):
-                n = active[t]
-                word = flat[starts[:n] + t]
-                states.append(h[:n])
-                words.append(word)
-                h = self.step(h[:n], word)[0]
-            found = self.log_probabilities(np.concatenate(states), np.concatenate(words))
-            at = 0
-            for word in words:
-                totals[: len(word)] += found[at : at + len(word)]
-                at += len(word)
-        result = np.empty(len(texts))
-        result[order] = totals
+        """Natural log-probability of each text (word numbers that end with 0)."""
+        order, result = np.argsort([-len(text) for text in texts], kind="stable"), np.empty(len(texts))
+        for begin in range(0, len(texts), SIDE_BY_SIDE):
+            group = order[begin : begin + SIDE_BY_SIDE]
+            result[group] = self.score_together([texts[k] for k in group])
         return result
 
-    def gradients(self, h: np.ndarray, words: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-        """Gradients of the mean loss over one window (words: steps x streams), and the state after it."""
-        p, steps = self.p, []
-        g = {name: np.zeros_like(value) for name, value in p.items()}
-        for word in words:
-            after, z, r, new, u = self.step(h, word)
-            after = np.where((word == 0)[:, None], 0, after).astype(np.float32)  # a new text starts from nothing
-            steps.append((h, word, z, r, new, u))
-            h = after
-        order = np.argsort(words.reshape(-1) // CLASS_SIZE, kind="stable")
-        states, targets = np.concatenate([s[0] for s in steps])[order], words.reshape(-1)[order]
-        kind, place = np.divmod(targets, CLASS_SIZE)
-        rows, scale = np.arange(len(targets)), np.float32(1 / len(targets))
-        d = np.exp(states @ p["class"] + p["class_bias"])
-        d /= d.sum(axis=1, keepdims=True)
-        d[rows, kind] -= 1
-        d *= scale
-        g["class"], g["class_bias"], up = states.T @ d, d.sum(axis=0), d @ p["class"].T
-        ends = np.searchsorted(kind, np.arange(CLASSES + 1))
-        for c in np.flatnonzero(np.diff(ends)):
-            own = slice(ends[c], ends[c + 1])
-            d = np.exp(states[own] @ p["word"][c] + p["word_bias"][c])
-            d /= d.sum(axis=1, keepdims=True)
-            d[rows[: len(d)], place[own]] -= 1
-            d *= scale
-            g["word"][c], g["word_bias"][c] = states[own].T @ d, d.sum(axis=0)
-            up[own] += d @ p["word"][c].T
-        unsorted = np.empty_like(up)
-        unsorted[order] = up
-        up = unsorted.reshape(len(words), -1, UNITS)
-        back, inputs = np.zeros_like(h), []
-        for t in range(len(words) - 1, -1, -1):
-            before, word, z, r, new, u = steps[t]
-            back = np.where((word == 0)[:, None], 0, back)
-            d_new = back * (1 - z) * (1 - new * new)
-            d_z, d_r = back * (before - new) * z * (1 - z), d_new * u * r * (1 - r)
-            d_u = np.hstack([d_z, d_r, d_new * r])
-            inputs.append(np.hstack([d_z, d_r, d_new]))
-            g["state"] += before.T @ d_u
-            back = back * z + d_u @ p["state"].T + up[t]
-        read = words[::-1].reshape(-1)
-        order = np.argsort(read, kind="stable")
-        found, starts = np.unique(read[order], return_index=True)
-        g["words"][found] = np.add.reduceat(np.concatenate(inputs)[order], starts)
-        return g, h
+    def score_together(self, texts: list[np.ndarray]) -> np.ndarray:
+        """As :meth:`score` for texts that are read side by side, the longest first."""
+        sizes = np.array([len(text) for text in texts])
+        flat, starts = np.concatenate(texts), np.r_[0, np.cumsum(sizes)[:-1]]
+        totals, h = np.zeros(len(texts)), np.zeros((len(texts), UNITS), np.float32)
+        active = np.searchsorted(-sizes, -np.arange(sizes.max()), side="left")  # texts longer than t
+        begin = 0
+        while begin < len(active):
+            counts = active[begin : begin + max(1, CACHED_ROWS // active[begin])]
+            ends = np.r_[0, np.cumsum(counts)]
+            states, words = np.ones((ends[-1], UNITS + 1), np.float32), np.empty(ends[-1], np.int32)
+            for t, n in enumerate(counts):
+                own = slice(ends[t], ends[t + 1])
+                h = h[:n]
+                states[own, :UNITS] = h
+                words[own] = flat[starts[:n] + (begin + t)]
+                h = self.step(h, words[own])
+            found = self.log_probabilities(states, words)
+            for t, n in enumerate(counts):
+                totals[:n] += found[ends[t] : ends[t + 1]]
+            begin += len(counts)
+        return totals
+
+    def output_gradients(self, states: np.ndarray, blocks: Blocks, g: dict[str, np.ndarray]) -> np.ndarray:
+        """Gradients of the mean loss after ``states`` (rows that end with 1): those of the softmaxes go to ``g``, those of the states are returned."""
+        p, scale = self.p, np.float32(1 / len(states))
+        d = np.exp(states @ p["class"])
+        d /= (d @ ONES)[:, None]
+        d[np.arange(len(d)), blocks.kind] -= 1
+        g["class"][:] = states.T @ d * scale
+        up = d @ p["class"][:UNITS].T
+        rows = blocks.filled(states)
+        d = rows @ p["word"][blocks.owner]
+        np.exp(d, out=d)
+        d *= (rows[:, :, UNITS] / (d @ ONES))[:, :, None]  # nothing for places that stay empty
+        d -= blocks.hot
+        g["word"][:] = blocks.sums(rows.transpose(0, 2, 1) @ d) * scale
+        back = np.ascontiguousarray(p["word"][:, :UNITS].transpose(0, 2, 1))[blocks.owner]
+        up += np.take((d @ back).reshape(-1, UNITS), blocks.slot, axis=0)
+        up *= scale
+        return up
+
+    def gradients(self, h: np.ndarray, words: np.ndarray, g: dict[str, np.ndarray]) -> np.ndarray:
+        """Put the gradients of the mean loss over one window (words: steps x streams) into ``g``; the state after it."""
+        p, (steps, streams) = self.p, words.shape
+        shape = steps, UNITS, streams
+        inputs = np.ascontiguousarray(np.take(p["words"], words, axis=0).transpose(0, 2, 1))
+        mixing = p["state"].T.copy()
+        inputs[:, : 2 * UNITS] *= 0.5  # sigmoid(x) is tanh(x / 2) / 2 + 1 / 2
+        mixing[: 2 * UNITS] *= 0.5
+        goes_on = (words != 0).astype(np.float32)[:, None]  # a new text starts from nothing
+        states, gates, new = np.empty((steps + 1, *shape[1:]), np.float32), np.empty((steps, 2 * UNITS, streams), np.float32), np.empty(shape, np.float32)
+        mixed = np.empty((steps, 3 * UNITS, streams), np.float32)
+        states[0] = h
+        for before, after, x, u, gate, n, on in zip(states, states[1:], inputs, mixed, gates, new, goes_on):
+            np.matmul(mixing, before, out=u)
+            np.add(x[: 2 * UNITS], u[: 2 * UNITS], out=gate)
+            np.tanh(gate, out=gate)
+            gate *= 0.5
+            gate += 0.5
+            np.multiply(gate[UNITS:], u[2 * UNITS :], out=n)
+            n += x[2 * UNITS :]
+            np.tanh(n, out=n)
+            np.subtract(before, n, out=after)
+            after *= gate[:UNITS]
+            after += n
+            after *= on
+        before, z, r = states[:-1], gates[:, :UNITS], gates[:, UNITS:]
+        rows = np.ones((steps, streams, UNITS + 1), np.float32)
+        rows[:, :, :UNITS] = before.transpose(0, 2, 1)
+        blocks = Blocks(words.reshape(-1))
+        up = self.output_gradients(rows.reshape(-1, UNITS + 1), blocks, g)
+        up = np.ascontiguousarray(up.reshape(steps, streams, UNITS).transpose(0, 2, 1))
+
+        # all that a step passes back is in proportion to what reaches its state
+        slope = (1 - z) * (1 - new * new)
+        factors = np.empty((steps, 3, UNITS, streams), np.float32)
+        factors[:, 0] = (before - new) * z * (1 - z)
+        factors[:, 2] = slope * r
+        factors[:, 1] = factors[:, 2] * (1 - r) * mixed[:, 2 * UNITS :]
+        reached, deltas, back = np.empty(shape, np.float32), np.empty_like(factors), np.zeros(shape[1:], np.float32)
+        flat = deltas.reshape(steps, 3 * UNITS, streams)
+        for t in range(steps - 1, -1, -1):
+            own = np.multiply(back, goes_on[t], out=reached[t])
+            np.multiply(own, factors[t], out=deltas[t])
+            back = p["state"] @ flat[t]
+            back += own * z[t]
+            back += up[t]
+        g["state"][:] = (before @ flat.transpose(0, 2, 1)).sum(axis=0)
+        np.multiply(reached, slope, out=deltas[:, 2])
+        rows = blocks.filled(flat.transpose(0, 2, 1).reshape(-1, 3 * UNITS))
+        g["words"][:] = blocks.sums(blocks.hot.transpose(0, 2, 1) @ rows).reshape(-1, 3 * UNITS)
+        return states[-1]
 
     def fit(self, texts: list[np.ndarray], epoch: int) -> None:
         """One pass of truncated backpropagation over texts laid end to end in parallel streams, with Adam steps."""
         flat = np.concatenate(texts)
         streams = max(1, min(STREAMS, len(flat) // (100 * WINDOW)))  # few texts still give enough steps
         steps = len(flat) // streams
-        lanes = flat[: steps * streams].reshape(streams, steps).T
-        mean = {name: np.zeros_like(value) for name, value in self.p.items()}
-        spread = {name: np.zeros_like(value) for name, value in self.p.items()}
-        windows, h = -(-steps // WINDOW), np.zeros((streams, UNITS), np.float32)
+        lanes = np.ascontiguousarray(flat[: steps * streams].reshape(streams, steps).T)
+        mean, spread, g, change = np.zeros((4, len(self.flat)), np.float32)
+        parts = named(g)
+        windows, h = -(-steps // WINDOW), np.zeros((UNITS, streams), np.float32)
         for count in range(1, windows + 1):
-            g, h = self.gradients(h, lanes[(count - 1) * WINDOW : count * WINDOW])
+            h = self.gradients(h, lanes[(count - 1) * WINDOW : count * WINDOW], parts)
             rate = RATE * (1 - 0.9 * (epoch + count / windows) / EPOCHS)
-            for name, value in g.items():
-                mean[name] += 0.1 * (value - mean[name])
-                spread[name] += 0.01 * (value * value - spread[name])
-                self.p[name] -= rate * (mean[name] / (1 - 0.9**count)) / (np.sqrt(spread[name] / (1 - 0.99**count)) + 1e-6)
+            mean *= 0.9
+            mean += np.multiply(g, 0.1, out=change)
+            spread *= 0.99
+            g *= g
+            g *= 0.01
+            spread += g
+            np.sqrt(spread, out=change)
+            change *= 1 / np.sqrt(1 - 0.99**count)
+            change += 1e-6
+            np.divide(mean, change, out=change)
+            change *= rate / (1 - 0.9**count)
+            self.flat -= change
 
     def weights(self) -> np.ndarray:
         """All weights in one row."""
-        return np.concatenate([value.reshape(-1) for value in self.p.values()])
+        return self.flat.copy()
 
     def load(self, weights: np.ndarray) -> None:
         """Take over weights as :meth:`weights` gives them."""
-        ends = np.cumsum([value.size for value in self.p.values()])[:-1]
-        parts = np.split(weights.astype(np.float32), ends)
-        self.p = {name: part.reshape(value.shape) for (name, value), part in zip(self.p.items(), parts, strict=True)}
+        self.flat = weights.astype(np.float32)
+        self.p = named(self.flat)
 
 
 def fit_in_shards(texts: DataFrame, shards: int, output_counts: np.ndarray) -> np.ndarray:
