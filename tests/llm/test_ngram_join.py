@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from functools import partial
 
 import pytest
 
-from transitlake.llm import ngramjoin, tables
+from transitlake.llm import ngramjoin, prefixes, tables
 
 COLUMNS = "doc_id long, text string, n_chars long, component_id string, shingle long"
 
@@ -100,3 +101,20 @@ def test_groups_beyond_the_broadcast_bound(spark, tmp_path):
     expected = sorted(map(tuple, rows.join(groups, "key").collect()))
     assert sorted(map(tuple, tables.join_groups(rows, groups, "key", most=4).collect())) == expected
     assert len(expected) == 70
+
+
+def test_rare_shingles_are_shuffled_once(spark, monkeypatch):
+    plans = {}
+
+    class Watched(tables.Workspace):
+        def store(self, frame, name):
+            plans[name] = frame._jdf.queryExecution().executedPlan().toString()
+            return super().store(frame, name)
+
+    monkeypatch.setattr(prefixes, "join_groups", partial(tables.join_groups, most=4))
+    rows = [(k, 9, 1, [k, k + 1, 1000 + k, 5000], 3) for k in range(30)]  # the last shingle of each is common
+    indexed = spark.createDataFrame(rows, "id long, n_shingles long, matches long, shingles array<long>, rare long")
+    found = prefixes.posting_lists(indexed, Watched(spark, "test")).select("id", "shingle", "k", "n").collect()
+    shared = [(k, k, 0, 2) for k in range(1, 30)] + [(k, k + 1, 1, 2) for k in range(29)]
+    assert sorted(map(tuple, found)) == sorted(shared + [(k, 5000, 3, 30) for k in range(30)])
+    assert plans["postings"].count("Exchange hashpartitioning(shingle") == 1

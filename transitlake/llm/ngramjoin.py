@@ -105,12 +105,11 @@ def ngram_join(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     crowded = work.store(single.where("matches is null"), "crowded")
     high = crowded.select(F.explode("shingles").alias("shingle")).where((F.col("shingle") < 0) | (F.col("shingle") >= int(LOW_HASHES)))
-    indexed = single.where("matches is not null").union(completed(crowded, common.joined(common_shingles(high, work)), PERCENT))
-    postings = posting_lists(indexed, work)
-
-    leader = F.min(F.struct((F.col("k") / F.col("n_shingles")).alias("rarer"), *SIDE)).alias("other")
-    leaders = work.store(postings.groupBy("shingle").agg(leader, F.count("*").alias("n")), "leaders")
-    stars = join_groups(postings.select("shingle", F.struct(*SIDE).alias("one")), leaders, "shingle")
+    plain = single.where("matches is not null").withColumn("rare", F.size("shingles").cast("long"))  # no common shingle in the prefix
+    indexed = plain.drop("set_key").unionByName(completed(crowded, common.joined(common_shingles(high, work)), PERCENT))
+    leader = F.min(F.struct((F.col("k") / F.col("n_shingles")).alias("rarer"), *SIDE))
+    postings = posting_lists(indexed, work, other=leader)
+    stars = postings.select(F.struct(*SIDE).alias("one"), "other")
     pairs = work.store(matched_pairs(stars.where(may_share_enough(PERCENT) & F.expr("one.id <> other.id"))), "pairs")
     links = work.store(similar_pairs(pairs, docs, id_col, text_col, PERCENT), "similar")
     labels = work.store(components(links, work), "components")

@@ -11,8 +11,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from transitlake.llm.batches import slices
 from transitlake.llm.tables import Workspace, join_groups, small_enough
@@ -77,7 +78,7 @@ def prefix(shingles: np.ndarray, common: Commonness, percent: int, growth: float
 
 
 def completed(whole: DataFrame, common: Commonness, percent: int, growth: float = COST_GROWTH) -> DataFrame:
-    """The rows of ``whole`` (with whole sets in ``shingles``) with their prefixes."""
+    """The rows of ``whole`` (with whole sets in ``shingles``) with their prefixes, ``rare`` members of which are not common."""
     held = whole.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,10 +88,12 @@ def completed(whole: DataFrame, common: Commonness, percent: int, growth: float
             made = [prefix(s, common, percent, growth) for s in sets]
             matches = pa.array([m for m, _, _ in made], pa.int64())
             first = pa.array([s.view(np.int64) for _, s, _ in made], pa.list_(pa.int64()))
-            yield batch.set_column(batch.schema.get_field_index("matches"), "matches", matches).set_column(
-                batch.schema.get_field_index("shingles"), "shingles", first)
+            rare = pa.array([np.count_nonzero(counts == 0) for _, _, counts in made], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_shingles"), matches, first, rare], names=columns)
 
-    return whole.mapInArrow(run, whole.schema)
+    columns = ["id", "n_shingles", "matches", "shingles", "rare"]
+    whole = whole.select(*columns[:-1])
+    return whole.mapInArrow(run, StructType([*whole.schema, StructField("rare", LongType())]))
 
 
 def may_share_enough(percent: int) -> Column:
@@ -110,11 +113,19 @@ def matched_pairs(matches: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("n"), F.min("demand").alias("demand")).where("n >= demand").select("a", "b")
 
 
-def posting_lists(indexed: DataFrame, work: Workspace) -> DataFrame:
-    """One stored row for each shingle in a prefix that another prefix has too."""
-    postings = indexed.select("id", "n_shingles", "matches", F.posexplode("shingles").alias("k", "shingle"))
-    met = work.store(postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"), "met")
-    return work.store(join_groups(postings, met, "shingle"), "postings")
+def posting_lists(indexed: DataFrame, work: Workspace, **of_list: Column) -> DataFrame:
+    """One stored row for each shingle in a prefix that another prefix has too, with the aggregates ``of_list`` of all rows of that shingle.
+
+    Most shingles are in one prefix only. The lists of those that are not common are short, so each is put
+    together in one place, by one shuffle. Common shingles may be in any share of all prefixes; their rows are joined to their lists.
+    """
+    rows = lambda prefixes: prefixes.select("id", "n_shingles", "matches", "rare", F.posexplode("shingles").alias("k", "shingle"))
+    rare = rows(indexed).where("k < rare").drop("rare").repartition("shingle")  # before the aggregates add columns
+    common = work.store(rows(indexed.where("rare < size(shingles)")).where("k >= rare").drop("rare"), "common")
+    of_list, whole = {"n": F.count("*"), **of_list}, Window.partitionBy("shingle")
+    short = rare.withColumns({name: value.over(whole) for name, value in of_list.items()}).where("n > 1")
+    met = work.store(common.groupBy("shingle").agg(*(value.alias(name) for name, value in of_list.items())).where("n > 1"), "met")
+    return work.store(short.unionByName(join_groups(common, met, "shingle")), "postings")
 
 
 def matched_across(postings: DataFrame, labels: DataFrame, percent: int, work: Workspace) -> DataFrame:
