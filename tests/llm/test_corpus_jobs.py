@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -258,3 +259,23 @@ def test_network_gradients_equal_measured_slopes():
             losses.append(-network.score([text])[0] / len(text))
         network.flat[k] = start
         assert abs((losses[0] - losses[1]) / 0.04 - found[k]) < 2e-4 + 0.01 * abs(found[k])
+
+
+def test_more_text_makes_larger_steps_not_more(monkeypatch):
+    monkeypatch.setattr(recurrent, "STREAMS", 4)
+    monkeypatch.setattr(recurrent, "STEPS", 100)
+    rng, steps = np.random.default_rng(4), []
+    network = recurrent.GatedNetwork(np.ones(recurrent.CLASSES * recurrent.CLASS_SIZE))
+    gradients = network.gradients
+    monkeypatch.setattr(network, "gradients", lambda h, words, g: steps.append(words.size) or gradients(h, words, g))
+    for tokens in (20_000, 80_000):
+        steps.clear()
+        network.fit([rng.integers(0, 1000, tokens)], 0)  # word numbers made up for the test
+        assert 100 <= len(steps) <= 110 and sum(steps) > 0.99 * tokens
+
+
+def test_words_are_runs_without_ascii_white_space():
+    texts = ["x", "  A b\tc\x0bd\x0ce\x1cf g ", None, "", " \n", "É x  Ab", "Z"]  # made up for the test
+    words, ends = recurrent.words_of(pa.array(texts)[1:])
+    found = [words[begin:end].to_pylist() for begin, end in zip(ends[:-1], ends[1:])]
+    assert found == [(text or "").encode().lower().split() for text in texts[1:]]

@@ -12,11 +12,11 @@ It then reads each document from start to end, carrying its state from window to
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +31,19 @@ GROUPS = 64
 UNITS = 16
 WINDOW = 16
 #: Tokens, on average, that one copy of the network learns from in a pass; more text makes more copies.
-SHARD_TOKENS = 1_000_000
-STREAMS, EPOCHS, RATE = 96, 3, 0.008
+SHARD_TOKENS = 3_000_000
+EPOCHS, RATE = 3, 0.008
+#: Streams read side by side in training; more text makes more of them, so that a pass has about STEPS windows.
+STREAMS, STEPS = 96, 650
 #: Words whose counts every task holds; the counts of all others are joined.
 HELD_WORDS = 200_000
 SMOOTHING = 0.1
 END = b""
-COUNTED_WORDS = 500_000
+#: Documents whose words are looked up together, and most that are scored at once.
+READ_TOGETHER = 2048
 BATCH_TOKENS, BATCH_DOCUMENTS = 5_000_000, 10_000
-#: Texts read side by side and words scored together, few enough for a processor's cache; rows in a block of one class.
-SIDE_BY_SIDE, CACHED_ROWS, BLOCK = 512, 8192, 32
+#: Texts read side by side and words scored together, few enough for a processor's cache.
+SIDE_BY_SIDE, CACHED_ROWS = 512, 8192
 ONES = np.ones(CLASS_SIZE, np.float32)
 
 
@@ -48,6 +51,20 @@ def group_of(word: bytes) -> int:
     return 1 + zlib.crc32(word[:2]) % GROUPS
 
 
+def groups_of(words: pa.Array) -> np.ndarray:
+    """:func:`group_of` each of the words."""
+    starts = pc.binary_slice(words, 0, 2).dictionary_encode()
+    return np.array([group_of(start) for start in starts.dictionary.to_pylist()], np.int32)[starts.indices.to_numpy()]
+
+
+def words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of all texts in one row, and where each text's words begin and the last one's end."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words, ends = lists.flatten().cast(pa.binary()), np.r_[0, np.cumsum(pc.list_value_length(lists).to_numpy())]
+    real = pc.greater(pc.binary_length(words), 0)  # white space at either end of a text leaves an empty piece
+    return words.filter(real), np.r_[0, np.cumsum(real.to_numpy(zero_copy_only=False))][ends]
+
+
 def is_held_out(id_column: Column) -> Column:
     """Documents the model does not learn from: a tenth, by the checksum of the id."""
     return F.coalesce(F.pmod(F.crc32(id_column.cast("string").cast("binary")), F.lit(10)) == 0, F.lit(False))
@@ -66,29 +83,15 @@ def named(flat: np.ndarray) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), np.split(flat, ends), strict=True)}
 
 
-class Blocks:
-    """Places for one row per word in blocks of one class each, so that one product serves all classes."""
+class Places:
+    """Words in the order of their classes, so that the rows of one class lie together."""
 
     def __init__(self, words: np.ndarray):
         self.kind, place = np.divmod(words.astype(np.int16), np.int16(CLASS_SIZE))
-        sizes = np.bincount(self.kind, minlength=CLASSES)
-        blocks = -(-sizes // BLOCK)
-        skipped = (np.cumsum(blocks) - blocks) * BLOCK - np.cumsum(sizes) + sizes
-        self.owner, self.slot = np.repeat(np.arange(CLASSES), blocks), np.empty(len(words), np.int64)
-        self.slot[np.argsort(self.kind, kind="stable")] = np.arange(len(words)) + np.repeat(skipped, sizes)
-        self.members = (np.arange(CLASSES)[:, None] == self.owner).astype(np.float32)
-        self.hot = np.zeros((len(self.owner), BLOCK, CLASS_SIZE), np.float32)
-        self.hot.reshape(-1)[self.slot * CLASS_SIZE + place] = 1
-
-    def filled(self, rows: np.ndarray) -> np.ndarray:
-        """The rows in their places; the other places are zero."""
-        result = np.zeros((len(self.owner), BLOCK, rows.shape[1]), np.float32)
-        result.reshape(-1, rows.shape[1])[self.slot] = rows
-        return result
-
-    def sums(self, parts: np.ndarray) -> np.ndarray:
-        """The sum of each class over its blocks."""
-        return (self.members @ parts.reshape(len(parts), -1)).reshape(CLASSES, *parts.shape[1:])
+        self.order = np.argsort(self.kind, kind="stable")
+        ends = np.r_[0, np.cumsum(np.bincount(self.kind, minlength=CLASSES))]
+        self.of_class = [slice(*pair) for pair in zip(ends[:-1], ends[1:])]
+        self.hot = np.arange(len(words)) * CLASS_SIZE + place[self.order]  # where each word is in the rows of its class
 
 
 class GatedNetwork:
@@ -174,23 +177,25 @@ class GatedNetwork:
             begin += len(counts)
         return totals
 
-    def output_gradients(self, states: np.ndarray, blocks: Blocks, g: dict[str, np.ndarray]) -> np.ndarray:
+    def output_gradients(self, states: np.ndarray, places: Places, g: dict[str, np.ndarray]) -> np.ndarray:
         """Gradients of the mean loss after ``states`` (rows that end with 1): those of the softmaxes go to ``g``, those of the states are returned."""
         p, scale = self.p, np.float32(1 / len(states))
-        d = np.exp(states @ p["class"])
-        d /= (d @ ONES)[:, None]
-        d[np.arange(len(d)), blocks.kind] -= 1
-        g["class"][:] = states.T @ d * scale
+        d = states @ p["class"]
+        np.exp(d, out=d)
+        d *= (scale / (d @ ONES))[:, None]
+        d.reshape(-1)[np.arange(len(d)) * CLASSES + places.kind] -= scale
+        np.matmul(states.T, d, out=g["class"])
         up = d @ p["class"][:UNITS].T
-        rows = blocks.filled(states)
-        d = rows @ p["word"][blocks.owner]
+        rows, inner = np.take(states, places.order, axis=0), np.empty_like(up)
+        for own, weights in zip(places.of_class, p["word"]):
+            np.matmul(rows[own], weights, out=d[own])
         np.exp(d, out=d)
-        d *= (rows[:, :, UNITS] / (d @ ONES))[:, :, None]  # nothing for places that stay empty
-        d -= blocks.hot
-        g["word"][:] = blocks.sums(rows.transpose(0, 2, 1) @ d) * scale
-        back = np.ascontiguousarray(p["word"][:, :UNITS].transpose(0, 2, 1))[blocks.owner]
-        up += np.take((d @ back).reshape(-1, UNITS), blocks.slot, axis=0)
-        up *= scale
+        d *= (scale / (d @ ONES))[:, None]
+        d.reshape(-1)[places.hot] -= scale
+        for own, weights, change in zip(places.of_class, p["word"], g["word"]):
+            np.matmul(rows[own].T, d[own], out=change)
+            np.matmul(d[own], weights[:UNITS].T, out=inner[own])
+        up[places.order] += inner
         return up
 
     def gradients(self, h: np.ndarray, words: np.ndarray, g: dict[str, np.ndarray]) -> np.ndarray:
@@ -221,8 +226,8 @@ class GatedNetwork:
         before, z, r = states[:-1], gates[:, :UNITS], gates[:, UNITS:]
         rows = np.ones((steps, streams, UNITS + 1), np.float32)
         rows[:, :, :UNITS] = before.transpose(0, 2, 1)
-        blocks = Blocks(words.reshape(-1))
-        up = self.output_gradients(rows.reshape(-1, UNITS + 1), blocks, g)
+        places = Places(words.reshape(-1))
+        up = self.output_gradients(rows.reshape(-1, UNITS + 1), places, g)
         up = np.ascontiguousarray(up.reshape(steps, streams, UNITS).transpose(0, 2, 1))
 
         # all that a step passes back is in proportion to what reaches its state
@@ -241,14 +246,18 @@ class GatedNetwork:
             back += up[t]
         g["state"][:] = (before @ flat.transpose(0, 2, 1)).sum(axis=0)
         np.multiply(reached, slope, out=deltas[:, 2])
-        rows = blocks.filled(flat.transpose(0, 2, 1).reshape(-1, 3 * UNITS))
-        g["words"][:] = blocks.sums(blocks.hot.transpose(0, 2, 1) @ rows).reshape(-1, 3 * UNITS)
+        rows = np.take(flat.transpose(0, 2, 1).reshape(-1, 3 * UNITS), places.order, axis=0)
+        hot = np.zeros((len(rows), CLASS_SIZE), np.float32)
+        hot.reshape(-1)[places.hot] = 1
+        for own, change in zip(places.of_class, g["words"].reshape(CLASSES, CLASS_SIZE, 3 * UNITS)):
+            np.matmul(hot[own].T, rows[own], out=change)
         return states[-1]
 
     def fit(self, texts: list[np.ndarray], epoch: int) -> None:
         """One pass of truncated backpropagation over texts laid end to end in parallel streams, with Adam steps."""
         flat = np.concatenate(texts)
-        streams = max(1, min(STREAMS, len(flat) // (100 * WINDOW)))  # few texts still give enough steps
+        streams = max(STREAMS, len(flat) // (STEPS * WINDOW))
+        streams = max(1, min(streams, len(flat) // (100 * WINDOW)))  # few texts still give enough steps
         steps = len(flat) // streams
         lanes = np.ascontiguousarray(flat[: steps * streams].reshape(streams, steps).T)
         mean, spread, g, change = np.zeros((4, len(self.flat)), np.float32)
@@ -311,17 +320,10 @@ def count_words(docs: DataFrame) -> DataFrame:
     """How often each token occurs in ``docs`` (a column text): word, n. Every text ends with the empty word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
-        give = lambda: pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
-        for batch in slices(batches):
-            for text in column(batch, "text"):
-                counts.update((text or "").encode().lower().split())
-            counts[END] += batch.num_rows
-            if len(counts) > COUNTED_WORDS:
-                yield give()
-                counts.clear()
-        if counts:
-            yield give()
+        for batch in slices(batches, READ_TOGETHER):
+            counts = pc.value_counts(words_of(batch.column(0))[0])
+            ends = pa.array([END], pa.binary()), pa.array([batch.num_rows], pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.concat_arrays(pair) for pair in zip(counts.flatten(), ends)], names=["word", "n"])
 
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -377,20 +379,20 @@ def document_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     base = np.log10((held_counts + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
     shared = spark.sparkContext.broadcast((words, numbers, inner, base, held_counts > 0))  # bounded by HELD_WORDS
 
-    def read(text: str | None, places: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Places of a text's tokens among the held words (-1: not held), the network's word numbers, and the tokens not held."""
-        tokens = (text or "").encode().lower().split()
-        at = np.fromiter((places.get(token, -1) for token in tokens), np.int64, len(tokens))
-        other = [tokens[k] for k in np.flatnonzero(at < 0)]
-        number = np.r_[shared.value[1][at], 0].astype(np.int32)
-        number[:-1][at < 0] = [group_of(word) for word in other]
-        return at, number, other
+    def read(texts: pa.Array, held_words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+        """The words of all texts: their places among the held words (-1: not held), the network's numbers, where each text begins, and the words not held."""
+        tokens, ends = words_of(texts)
+        at = pc.fill_null(pc.index_in(tokens, value_set=held_words), -1).to_numpy()
+        number, other = shared.value[1][at], tokens.filter(pa.array(at < 0))
+        number[at < 0] = groups_of(other)
+        return at, number, ends, other
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places = {word: k for k, word in enumerate(shared.value[0])}
-        for batch in slices(batches):
-            numbers = [read(text, places)[1].astype("<u2").tobytes() for text in column(batch, "text")]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(numbers, pa.binary())], names=["place", "numbers"])
+        held_words = pa.array(shared.value[0], pa.binary())
+        for batch in slices(batches, READ_TOGETHER):
+            _, number, ends, _ = read(batch.column(1), held_words)
+            numbers = np.split(np.insert(number, ends[1:], 0).astype("<u2"), (ends + np.arange(len(ends)))[1:-1])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([own.tobytes() for own in numbers], pa.binary())], names=["place", "numbers"])
 
     shards = max(1, round(total / SHARD_TOKENS))
     encoded = training.select(F.xxhash64("id", "text").alias("place"), "text").mapInArrow(encode, "place long, numbers binary")
@@ -398,30 +400,32 @@ def document_likelihood(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     weights = fit_in_shards(encoded, shards, output_counts)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, held_words = GatedNetwork(output_counts), shared.value
+        network, (held, _, inner, base, known) = GatedNetwork(output_counts), shared.value
         network.load(weights)
-        places = {word: k for k, word in enumerate(held_words[0])}
-        end_base = base[places[END]] if END in places else base[-1]
-        row, ids, texts, made, held_tokens = TaskContext.get().partitionId() << 33, [], [], [], 0
+        held_words = pa.array(held, pa.binary())
+        end = held.index(END) if END in held else -1
+        row, parts, texts, held_tokens = TaskContext.get().partitionId() << 33, [], [], 0
 
         def give() -> pa.RecordBatch:
-            likely = network.score(texts) / np.log(10)
-            fields = [pa.array(values) for values in list(zip(*made))[:4]] + [pa.array([m[4] for m in made], pa.list_(pa.binary()))]
-            scored = pa.array(likely + np.array([m[5] for m in made]))
-            return pa.RecordBatch.from_arrays([pa.concat_arrays(ids), *fields, scored], names=["id", "row", "n_tokens", "n_known", "base_score", "rare", "score"])
-
-        for batch in slices(batches):
-            ids.append(batch.column(0))
-            for text in column(batch, "text"):
-                at, number, other = read(text, places)
-                found = at[at >= 0]
-                inside = held_words[2][found].sum() - sum(group_size[group_of(word)] for word in other)
-                made.append((row, len(number), len(found) + int(END in places), float(held_words[3][found].sum() + end_base), other, float(inside)))
-                texts.append(number)
-                row, held_tokens = row + 1, held_tokens + len(number)
+            whole = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+            return whole.set_column(6, "score", pa.array(whole.column(6).to_numpy() + network.score(texts) / np.log(10)))
+
+        for batch in slices(batches, READ_TOGETHER):
+            at, number, ends, other = read(batch.column(1), held_words)
+            sizes, rare = np.diff(ends), at < 0
+            of_text = np.repeat(np.arange(len(sizes)), sizes)
+            total_of = lambda values: np.bincount(of_text, values, len(sizes))
+            parts.append(pa.RecordBatch.from_arrays([
+                batch.column(0), pa.array(np.arange(row, row + len(sizes))), pa.array(sizes + 1), pa.array(total_of(~rare).astype(np.int64) + int(known[end])),
+                pa.array(total_of(np.where(rare, 0, base[at])) + base[end]),
+                pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(rare)][ends], pa.int32()), other),
+                pa.array(total_of(np.where(rare, -group_size[number], inner[at]))),
+            ], names=["id", "row", "n_tokens", "n_known", "base_score", "rare", "score"]))
+            texts += np.split(np.insert(number, ends[1:], 0), (ends + np.arange(len(ends)))[1:-1])
+            row, held_tokens = row + len(sizes), held_tokens + len(number)
             if held_tokens > BATCH_TOKENS or len(texts) >= BATCH_DOCUMENTS:
                 yield give()
-                ids, texts, made, held_tokens = [], [], [], 0
+                parts, texts, held_tokens = [], [], 0
         if texts:
             yield give()
 
