@@ -60,6 +60,22 @@ def test_near_duplicates_equal_brute_force(spark):
     assert kept.count() == len(set(component))
 
 
+@pytest.mark.parametrize("paired", [1, 128])
+def test_a_shared_passage_hides_no_links(spark, monkeypatch, paired):
+    shared, looked_up, whole_sets = prose(1, 80), [], neardup.whole_sets
+    texts = [f"{shared} {prose(100 + k // 2, 40)} {prose(200 + k, 1)}" for k in range(24)]  # half alike, but two by two nearly equal
+
+    def counted(docs, ids, *columns):
+        looked_up.append(ids.count())
+        return whole_sets(docs, ids, *columns)
+
+    monkeypatch.setattr(neardup, "whole_sets", counted)
+    monkeypatch.setattr(neardup, "PAIRED", paired, raising=False)
+    found = {row["doc_id"]: row["component_id"] for row in neardup.near_duplicates(documents(spark, texts)).collect()}
+    assert found == {k: k - k % 2 for k in range(24)}
+    assert (looked_up[0] > 0) == (paired == 1)  # small groups need no index of shingles
+
+
 def test_links_reach_a_common_smallest_id(spark, scratch):
     chain = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(100, 101), (101, 100)], "a long, b long")
     found = dict(neardup.components(chain, Workspace(spark, "test")).collect())
@@ -104,6 +120,14 @@ def test_tokens_equal_the_library_and_decode_back():
         assert codec.decode(ids) == text
 
 
+def test_words_are_remembered_once_and_for_one_task():
+    codec = bpe.load_codec(bpe.vocabulary_path())
+    before, own = (len(codec.words), len(codec.spaced)), codec.for_task()
+    own.encode("unheard-of words, only remembered here")
+    assert (len(codec.words), len(codec.spaced)) == before
+    assert own.spaced and not own.words.keys() & {" " + part for part in own.spaced}
+
+
 def test_passages_are_found_and_cut(spark):
     passage = prose(5, 14)
     texts = [prose(6, 30) + "! " + passage.upper() + ", " + prose(7, 5), prose(8, 40), None, "", "so short indeed", " ".join(passage.split()[:9])]

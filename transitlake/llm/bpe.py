@@ -9,6 +9,7 @@ would take quadratic time, the same merges are taken from a heap.
 
 from __future__ import annotations
 
+import copy
 import hashlib
 import heapq
 import json
@@ -70,6 +71,12 @@ class BytePairCodec:
         self.words: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
 
+    def for_task(self) -> BytePairCodec:
+        """The same codec with its own memory of words, which ends with the task that fills it."""
+        own = copy.copy(self)
+        own.words, own.spaced = {}, {}
+        return own
+
     def merge_short(self, parts: list[int]) -> list[int]:
         """Merge by repeated scans over the flat list of adjacent ranks."""
         known, merged_id = self.rank_of.get, self.merged_id
@@ -104,16 +111,21 @@ class BytePairCodec:
                     heapq.heappush(heap, (rank, a, parts[a], parts[b]))
         return [part for part in parts if part >= 0]
 
-    def encode_word(self, word: str) -> bytes:
+    def merge_word(self, word: str) -> bytes:
         """Ids of one word of the pattern."""
         parts = [self.byte_ids[b] for b in word.encode()]
         merged = self.merge_short(parts) if len(parts) <= LONG_WORD_BYTES else self.merge_long(parts)
-        return self.keep(self.words, word, b"".join([self.id_bytes[part] for part in merged]))
+        return b"".join([self.id_bytes[part] for part in merged])
+
+    def encode_word(self, word: str) -> bytes:
+        """The same, remembered."""
+        return self.keep(self.words, word, self.merge_word(word))
 
     def encode_spaced(self, part: str) -> bytes:
-        """Ids of a space and the text up to the next one."""
-        known = self.words.get
-        ids = b"".join([known(word) or self.encode_word(word) for word in self.find_words(" " + part)])
+        """Ids of a space and the text up to the next one, remembered once if they are one word."""
+        known, words = self.words.get, self.find_words(" " + part)
+        encode = self.merge_word if len(words) == 1 else self.encode_word
+        ids = b"".join([known(word) or encode(word) for word in words])
         return self.keep(self.spaced, part, ids)
 
     @staticmethod
@@ -165,7 +177,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
     """
 
     def make() -> Callable[[str], tuple]:
-        codec = load_codec(vocabulary)
+        codec = load_codec(vocabulary).for_task()
 
         def encode(text: str) -> tuple:
             ids = codec.encode(text)
@@ -185,7 +197,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     """
 
     def make() -> Callable[[str], tuple]:
-        codec = load_codec(vocabulary)
+        codec = load_codec(vocabulary).for_task()
 
         def digests(text: str) -> tuple:
             ids = codec.encode(text)

@@ -11,9 +11,11 @@
    that shares its bands with the most others.
    Links are confirmed on the full shingle sets, and linked documents get a
    common component.
-4. Documents of bands that still hold several components are looked up once more by
-   their rarest shingles, for links between different components. So no link is
-   lost, yet the members of a large group are never paired with each other.
+4. The other documents of a band may still be of several components. In a band of up
+   to 128 of them, the sketches of all pairs across components are compared. Those of
+   larger bands are looked up by their rarest shingles, for links between different
+   components. So no link is lost, yet the members of a large group are never paired
+   with each other.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ SKETCH_BITS = 2048
 BIN_BITS = 10
 #: How far two sketches may exceed the difference expected at similarity 0.75; its standard deviation is about 6 %.
 SKETCH_MARGIN = 1.22
+#: Most documents of a band that are compared pair by pair; each then meets a bounded number of others.
+PAIRED = 128
 
 
 def odd_sketch(shingles: np.ndarray) -> tuple[int, np.ndarray]:
@@ -146,6 +150,13 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str,
     return sides.mapInArrow(confirm, pairs.select("a", "b").schema)
 
 
+def pairs_across(members: DataFrame) -> DataFrame:
+    """Pairs (a > b) of one band with similar sketches but different components, from ``members`` (band, id, component, sketch)."""
+    one = members.select("band", F.col("id").alias("a"), F.col("component").alias("inner"), F.col("sketch").alias("one"))
+    other = members.select("band", F.col("id").alias("b"), F.col("component").alias("outer"), F.col("sketch").alias("other"))
+    return one.join(other, "band").where(F.expr("a > b and inner <> outer") & maybe_similar("one", "other")).select("a", "b").distinct()
+
+
 def components(links: DataFrame, work: Workspace) -> DataFrame:
     """Smallest reachable id of every id in ``links`` (a, b): columns id, component.
 
@@ -192,25 +203,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     company = buckets.groupBy("id").agg(F.sum("n").alias("company"))
     leader = F.max_by("id", F.struct("company", "id")).alias("leader")
     leaders = work.store(buckets.join(company, "id").groupBy("band").agg(leader, F.count("*").alias("n")), "leaders")
-    buckets = buckets.drop("n")
+    followers = work.store(join_groups(buckets.drop("n"), leaders, "band").where("id <> leader").select("band", "id", "leader"), "followers")
     leader_sketches = single.select(F.col("id").alias("leader"), F.col("sketch").alias("leader_sketch"))
-    stars = join_groups(buckets, leaders, "band").where("id <> leader").select("id", "leader").distinct().join(sketches, "id").join(leader_sketches, "leader")
+    stars = followers.select("id", "leader").distinct().join(sketches, "id").join(leader_sketches, "leader")
     pairs = stars.where(maybe_similar("sketch", "leader_sketch")).select(F.greatest("id", "leader").alias("a"), F.least("id", "leader").alias("b")).distinct()
 
     pairs = work.store(pairs, "pairs")
     links = work.store(similar_pairs(pairs, docs, id_col, text_col), "similar")
     labels = work.store(components(links, work), "components")
 
-    # documents of bands that still hold several components: pairs across them by their rarest shingles
-    labelled = buckets.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
+    # all were compared with their leaders; what is left are pairs of others whose components differ
+    labelled = followers.join(labels, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     of_band = labelled.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"))
     mixed_bands = work.store(of_band.where("least <> most").select("band", "n"), "mixed")
-    open_ids = work.store(join_groups(buckets, mixed_bands, "band").select("id").distinct(), "open")
+    members = work.store(join_groups(labelled, mixed_bands.where(F.col("n") <= PAIRED), "band").drop("n").join(sketches, "id"), "members")
+    within = pairs_across(members)
+
+    # in large bands, pairs across components by their rarest shingles
+    open_ids = work.store(join_groups(followers, mixed_bands.where(F.col("n") > PAIRED), "band").select("id").distinct(), "open")
     sets = work.store(whole_sets(docs, open_ids, id_col, text_col), "sets")
     common = common_shingles(sets.select(F.explode("shingles").alias("shingle")), work)
-    across = matched_across(posting_lists(completed(sets, common, PERCENT, math.inf), work), labels, PERCENT, work).join(pairs, ["a", "b"], "left_anti")
-    sides = across.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("one")), "a").join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("other")), "b")
-    across = work.store(sides.where(maybe_similar("one", "other")).select("a", "b"), "pairs")
+    matched = matched_across(posting_lists(completed(sets, common, PERCENT, math.inf), work), labels, PERCENT, work)
+    sides = matched.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("one")), "a").join(sketches.select(F.col("id").alias("b"), F.col("sketch").alias("other")), "b")
+    across = within.union(sides.where(maybe_similar("one", "other")).select("a", "b")).distinct()
+    across = work.store(across.join(pairs, ["a", "b"], "left_anti"), "pairs")
     links = links.union(work.store(similar_pairs(across, docs, id_col, text_col), "similar"))
     labels = work.store(components(links, work), "components")
 
